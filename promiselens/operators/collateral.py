@@ -219,3 +219,17 @@ def collateral_it(lines: DataFrame, cfg: PromiseConfig) -> DataFrame:
         "store", "order_no", "order_date", "reservation_type", "article", "container_no",
         "container_uid", "collateral_it",
     ).distinct()
+
+
+# Over the CTEs of plans/promise_fact.sql.
+SIBLING_PAIRS_SQL = """
+SELECT DISTINCT store, order_no, order_date, c_line_no AS culprit_line_no, c_article AS culprit_article,
+       c_container_no AS culprit_container_no, c_container_uid AS culprit_container_uid,
+       v_line_no AS victim_line_no, v_article AS victim_article, v_container_no AS victim_container_no,
+       v_container_uid AS victim_container_uid
+FROM pairs
+"""
+
+COLLATERAL_STOCKOUT_SQL = "SELECT * FROM stock_flags"
+
+COLLATERAL_IT_SQL = "SELECT * FROM it_flags"

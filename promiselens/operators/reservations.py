@@ -184,3 +184,51 @@ def first_reservation(allocations: DataFrame, items: DataFrame, orders: DataFram
 def first_reservation_of(scoped: DataFrame) -> DataFrame:
     """:func:`first_reservation` over already scoped allocation rows."""
     return _decode_first(_first_rows(scoped))
+
+
+# Plain-SQL statements of the jobs above (DuckDB, over the raw tables or the
+# CTEs of plans/promise_fact.sql), used by the tests as a second formulation.
+ORDER_REF_DECODE_SQL = """
+SELECT order_id, order_ref, business_unit, snapshot_date,
+       substring(order_ref, 1, 3) AS unit_code, substring(order_ref, 5, 3) AS store_code,
+       CASE WHEN regexp_full_match(substring(order_ref, 5, 3), '[+-]?[0-9]+')
+            THEN TRY_CAST(substring(order_ref, 5, 3) AS BIGINT) END AS store_no,
+       CASE WHEN regexp_full_match(substring(order_ref, 9), '[+-]?[0-9]+')
+            THEN TRY_CAST(substring(order_ref, 9) AS BIGINT) END AS order_no
+FROM order_snapshots
+"""
+
+LINE_REF_DECODE_SQL = r"""
+SELECT *,
+       CASE WHEN regexp_full_match(line_ref, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+            THEN TRY_CAST(round(TRY_CAST(line_ref AS DECIMAL(38, 9)), 0) AS BIGINT) END AS line_no,
+       CASE WHEN regexp_full_match(sku, '[+-]?[0-9]+') THEN TRY_CAST(sku AS BIGINT) END AS article
+FROM order_line_snapshots
+"""
+
+ALLOCATION_JOIN_SQL = """
+SELECT i.order_id, i.item_id, h.order_ref, h.business_unit, i.line_ref, i.sku, i.created_at,
+       a.reservation_id, a.reserved_at, a.snapshot_date AS allocation_snapshot_date,
+       i.snapshot_date AS line_snapshot_date, h.snapshot_date AS order_snapshot_date
+FROM allocation_snapshots a
+JOIN order_line_snapshots i
+  ON (CASE WHEN regexp_full_match(a.order_id, '[+-]?[0-9]+') THEN TRY_CAST(a.order_id AS BIGINT) END) = i.order_id
+ AND (CASE WHEN regexp_full_match(a.item_id, '[+-]?[0-9]+') THEN TRY_CAST(a.item_id AS BIGINT) END) = i.item_id
+JOIN order_snapshots h ON i.order_id = h.order_id
+WHERE a.snapshot_date >= DATE '2020-01-01' AND i.snapshot_date >= DATE '2020-01-01'
+  AND h.snapshot_date >= DATE '2020-01-01'
+"""
+
+ORDER_SCOPE_FILTER_SQL = """
+SELECT * FROM (""" + ALLOCATION_JOIN_SQL + """)
+WHERE reservation_id IS NOT NULL AND business_unit = '001' AND substring(order_ref, 5, 3) = '380'
+  AND NOT starts_with(substring(order_ref, 9), 'SIMU') AND NOT starts_with(substring(order_ref, 9), 'LS')
+  AND NOT contains(line_ref, ':')
+"""
+
+SNAPSHOT_SCAN_SQL = """
+SELECT * FROM allocation_snapshots WHERE snapshot_date >= DATE '2020-01-01'
+"""
+
+# Over the CTEs of plans/promise_fact.sql.
+FIRST_RESERVATION_SQL = "SELECT * FROM first_res"

@@ -161,3 +161,30 @@ def supply_delay_signals(lines: DataFrame, cfg: PromiseConfig) -> DataFrame:
         "store", "order_no", "order_date", "line_no", "article", "container_uid",
         *[c.alias(n) for n, c in sig.items()],
     )
+
+
+DELIVERY_CADENCE_SQL = """
+SELECT store_no, supplier, hour_mon, hour_tue, hour_wed, hour_thu, hour_fri,
+       CAST((CASE WHEN hour_mon <> 0 THEN 1 ELSE 0 END) + (CASE WHEN hour_tue <> 0 THEN 1 ELSE 0 END)
+          + (CASE WHEN hour_wed <> 0 THEN 1 ELSE 0 END) + (CASE WHEN hour_thu <> 0 THEN 1 ELSE 0 END)
+          + (CASE WHEN hour_fri <> 0 THEN 1 ELSE 0 END) AS BIGINT) AS weekly_deliveries
+FROM supplier_cadence WHERE flow = 'CC'
+"""
+
+# Over the CTEs of plans/promise_fact.sql.
+LINE_ENRICHMENT_SQL = "SELECT * FROM enriched"
+
+RESERVATION_LAG_SQL = """
+SELECT store, order_no, order_date, line_no, article, container_uid, reserved_at, reservation_lag
+FROM lagged
+"""
+
+PO_DELAY_CAUSE_SQL = "SELECT * FROM po"
+
+SUPPLY_DELAY_SIGNALS_SQL = """
+SELECT store, order_no, order_date, line_no, article, container_uid, recv, plan,
+       CAST(CASE WHEN plan >= promised_date THEN 1 ELSE 0 END AS BIGINT) AS planned_after_promise,
+       CAST(CASE WHEN recv > plan THEN 1 ELSE 0 END AS BIGINT) AS receipt_late,
+       CAST(CASE WHEN overrun THEN 1 ELSE 0 END AS BIGINT) AS blocked_overrun
+FROM lines_s
+"""

@@ -124,3 +124,13 @@ def with_fact_ids(fact: DataFrame) -> DataFrame:
         "late_order_id": F.when(late, F.col("order_uid")),
         "late_container_id": F.when(late, F.col("container_uid")),
     })
+
+
+# Over the CTEs of plans/promise_fact.sql.
+LABELLED_LINES_SQL = """
+SELECT store, order_no, order_date, line_no, article, container_uid, promised_date, lines_in_order,
+       collateral_it, collateral_stockout, reservation_lag, po_delay_cause, responsibility
+FROM labelled
+"""
+
+PROMISE_FACT_SQL = "SELECT " + ", ".join(FACT_VIEW_COLUMNS) + " FROM fact"
