@@ -1,0 +1,22 @@
+"""Entry points of the learned jobs, as functions of a Spark session and a data folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from promiselens.models import forecast, lateness
+from promiselens.plans.jobs import plan_for
+
+
+def late_line_classifier(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Probability of lateness for every staged line, from a model trained on all labelled lines."""
+    plan = plan_for(spark, data_dir)
+    return lateness.late_line_classifier(plan.inputs.lines, seed)
+
+
+def reservation_lag_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-supplier forecast of the wait for a first reservation, in business days."""
+    plan = plan_for(spark, data_dir)
+    waits = forecast.observed_waits(plan.inputs.lines, plan.first_reservation, plan.cadence,
+                                    plan.calendar, plan.cfg)
+    return forecast.reservation_lag_forecast(waits)

@@ -131,27 +131,13 @@ def _decode_first(df: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def scoped_allocations(allocations: DataFrame, items: DataFrame, orders: DataFrame,
-                       cfg: PromiseConfig) -> DataFrame:
-    """In-scope allocations joined to their line and order, one row per distinct fact.
+def scoped_items(items: DataFrame, orders: DataFrame, cfg: PromiseConfig) -> DataFrame:
+    """In-scope order lines joined to their order header, one row per distinct line version.
 
-    Same rows as :func:`order_scope_filter` over :func:`allocation_join`, less
-    the snapshot dates and without the copies repeated snapshots create: each
-    input is filtered and deduplicated before the joins, which keeps repeated
-    snapshots from multiplying through them.
+    Each snapshot table is filtered and deduplicated before the join, which
+    keeps repeated snapshots from multiplying through it.
     """
-    headers, lines, allocs = _scope_predicates(cfg)
-    a = (
-        snapshot_scan(allocations, cfg.snapshot_floor)
-        .where(allocs)
-        .select(
-            integer_text("order_id").alias("a_order_id"),
-            integer_text("item_id").alias("a_item_id"),
-            "reservation_id", "reserved_at",
-        )
-        .where(F.col("a_order_id").isNotNull() & F.col("a_item_id").isNotNull())
-        .distinct()
-    )
+    headers, lines, _ = _scope_predicates(cfg)
     i = (
         snapshot_scan(items, cfg.snapshot_floor)
         .where(lines & F.col("order_id").isNotNull() & F.col("item_id").isNotNull())
@@ -164,11 +150,41 @@ def scoped_allocations(allocations: DataFrame, items: DataFrame, orders: DataFra
         .select(F.col("order_id").alias("h_order_id"), "order_ref")
         .distinct()
     )
-    return (
-        a.join(i, (a.a_order_id == i.order_id) & (a.a_item_id == i.item_id), "inner")
-        .join(h, i.order_id == h.h_order_id, "inner")
-        .select("order_ref", "line_ref", "sku", "created_at", "reservation_id", "reserved_at")
+    return i.join(h, i.order_id == h.h_order_id, "inner").select(
+        "order_id", "item_id", "order_ref", "line_ref", "sku", "created_at")
+
+
+def allocations_on(allocations: DataFrame, lines: DataFrame, cfg: PromiseConfig) -> DataFrame:
+    """Allocations with a reservation id attached to in-scope lines (see :func:`scoped_items`)."""
+    _, _, allocs = _scope_predicates(cfg)
+    a = (
+        snapshot_scan(allocations, cfg.snapshot_floor)
+        .where(allocs)
+        .select(
+            integer_text("order_id").alias("a_order_id"),
+            integer_text("item_id").alias("a_item_id"),
+            "reservation_id", "reserved_at",
+        )
+        .where(F.col("a_order_id").isNotNull() & F.col("a_item_id").isNotNull())
+        .distinct()
     )
+    return a.join(lines, (a.a_order_id == lines.order_id) & (a.a_item_id == lines.item_id), "inner").select(
+        "order_ref", "line_ref", "sku", "created_at", "reservation_id", "reserved_at")
+
+
+def scoped_allocations(allocations: DataFrame, items: DataFrame, orders: DataFrame,
+                       cfg: PromiseConfig) -> DataFrame:
+    """In-scope allocations joined to their line and order, one row per distinct fact.
+
+    Same rows as :func:`order_scope_filter` over :func:`allocation_join`, less
+    the snapshot dates and the copies repeated snapshots create.
+    """
+    return allocations_on(allocations, scoped_items(items, orders, cfg), cfg)
+
+
+def first_rows(df: DataFrame) -> DataFrame:
+    """Public name of the earliest-reservation filter, for incremental use."""
+    return _first_rows(df)
 
 
 def first_reservation(allocations: DataFrame, items: DataFrame, orders: DataFrame,
@@ -181,9 +197,9 @@ def first_reservation(allocations: DataFrame, items: DataFrame, orders: DataFram
     return _decode_first(_first_rows(scoped_allocations(allocations, items, orders, cfg)))
 
 
-def first_reservation_of(scoped: DataFrame) -> DataFrame:
-    """:func:`first_reservation` over already scoped allocation rows."""
-    return _decode_first(_first_rows(scoped))
+def first_reservation_of(first: DataFrame) -> DataFrame:
+    """Decoded distinct output rows of already selected earliest reservations."""
+    return _decode_first(first)
 
 
 # Plain-SQL statements of the jobs above (DuckDB, over the raw tables or the

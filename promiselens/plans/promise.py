@@ -35,9 +35,13 @@ FLAG_COLUMNS = ["store", "order_no", "order_date", "article", "container_no", "c
 class PromisePlan:
     """Every step of one promise-fact run over fixed inputs and settings."""
 
-    def __init__(self, inputs: Inputs, cfg: PromiseConfig):
+    def __init__(self, inputs: Inputs, cfg: PromiseConfig,
+                 first_reservation: DataFrame | None = None):
         self.inputs = inputs
         self.cfg = cfg
+        if first_reservation is not None:
+            # A first-reservation table computed once and reused (incremental runs).
+            self.__dict__["first_reservation"] = first_reservation
 
     # -- reference data
     @cached_property
