@@ -1,12 +1,17 @@
 """Business-day arithmetic.
 
 A business day is a Monday to Friday that is not a public holiday.  The count
-of business days in ``[start, end)`` is computed in closed form: weekdays come
-from the day numbers of both ends, and the holidays to subtract from a small
-array carried by every row (see
-:func:`promiselens.operators.calendar.holiday_calendar`).  No day series is
-generated, nothing leaves the JVM, and a reversed, empty or null range counts
-0.
+of business days in ``[start, end)`` is computed in closed form:
+
+    bd(start, end) = W(end) - W(start) - (H(end) - H(start))   when end > start, else 0
+
+where ``W(d)`` counts weekdays before ``d`` from the day number of ``d``, and
+``H(d)`` counts weekday holidays before ``d``.  ``H`` is read from a
+cumulative index carried by the one-row calendar (see
+:func:`promiselens.operators.calendar.calendar_index`): one array lookup per
+row, so the whole count is a handful of generated-code arithmetic and no day
+series or per-holiday loop runs per line.  A reversed, empty or null range
+counts 0.
 """
 
 from __future__ import annotations
@@ -14,6 +19,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Columns of the indexed calendar row.
+CAL_START = "_cal_start"
+CAL_CUMULATIVE = "_cal_cumulative"
+CAL_TOTAL = "_cal_total"
+
 
 def _monday() -> Column:
     """1900-01-01, a Monday: day numbers from it give the weekday directly."""
@@ -34,12 +44,31 @@ def is_weekday(d) -> Column:
     return F.dayofweek(_col(d)).between(2, 6)
 
 
-def business_days(start, end, holidays) -> Column:
+def holidays_before(d) -> Column:
+    """Weekday holidays strictly before ``d``, from the indexed calendar columns."""
+    d = _col(d)
+    start, cum, total = F.col(CAL_START), F.col(CAL_CUMULATIVE), F.col(CAL_TOTAL)
+    offset = F.datediff(d, start)
+    return (
+        F.when(start.isNull() | (offset <= 0), F.lit(0))
+        .when(offset >= F.size(cum), total)
+        .otherwise(cum[offset])
+    )
+
+
+def business_days(start, end) -> Column:
     """Business days ``d`` with ``start <= d < end``; 0 when ``end <= start`` or a bound is null.
 
-    ``holidays`` is an array of dates; repeated, null and weekend dates in it
-    change nothing.
+    Needs the indexed calendar columns on the row.
     """
+    start, end = _col(start), _col(end)
+    raw = (weekdays_before(end) - weekdays_before(start)
+           - (holidays_before(end) - holidays_before(start)))
+    return F.when(end > start, raw).otherwise(F.lit(0)).cast("bigint")
+
+
+def business_days_scan(start, end, holidays) -> Column:
+    """The same count by scanning a holiday array per row (reference formulation for tests)."""
     start, end, holidays = _col(start), _col(end), _col(holidays)
     in_range = F.filter(
         F.array_distinct(holidays),

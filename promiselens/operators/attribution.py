@@ -105,40 +105,65 @@ def warehouse_delay_signals(lines: DataFrame, cfg: PromiseConfig) -> DataFrame:
 
 # ---------------------------------------------------------------- attaching causes
 
+def row_key_causes(po_rows: DataFrame, flags: DataFrame) -> DataFrame:
+    """Per non-null row key: the sets of (lag, code) pairs and of each collateral flag value.
+
+    One aggregation over both inputs replaces three separate joins.  The sets
+    are small by construction (a flag set holds at most 0 and 1; a lag set one
+    pair per distinct lag), so the grouped rows stay bounded even for a
+    dominant key.
+    """
+    keep = None
+    for k in ROW_KEY:
+        c = F.col(k).isNotNull()
+        keep = c if keep is None else keep & c
+    null_long = F.lit(None).cast("bigint")
+    p = po_rows.where(keep).select(
+        *ROW_KEY,
+        F.struct(F.col("reservation_lag").alias("lag"), F.col("po_delay_cause").alias("code")).alias("_p"),
+        null_long.alias("_s"), null_long.alias("_i"),
+    )
+    f = flags.where(keep).select(
+        *ROW_KEY,
+        F.lit(None).cast("struct<lag:bigint,code:bigint>").alias("_p"),
+        F.col("collateral_stockout").alias("_s"), F.col("collateral_it").alias("_i"),
+    )
+    return p.unionByName(f).groupBy(*ROW_KEY).agg(
+        F.collect_set("_p").alias("_p_set"),
+        F.collect_set("_s").alias("_s_set"),
+        F.collect_set("_i").alias("_i_set"),
+    )
+
+
 def attach_causes(lines: DataFrame, po_rows: DataFrame, flags: DataFrame) -> DataFrame:
     """Every staged line with its reservation lag, delay code and collateral flags.
 
     ``po_rows`` holds (row key, lag, code) and ``flags`` (row key, both
     collateral flags) per line.  All match on the row key with plain
     equality, so a null container id gets nulls rather than 0.  A row key
-    with several values multiplies the line, and exact copies collapse.
+    with several values gives one row per combination, and exact copies
+    collapse.  The row-key join partitions the lines by row key, which the
+    final distinct reuses without another shuffle.
     """
-    not_null = [F.col(k).isNotNull() for k in ROW_KEY]
-    keep = not_null[0]
-    for c in not_null[1:]:
-        keep = keep & c
-
-    def keyed(df: DataFrame, cols: list[str], tag: str) -> DataFrame:
-        return df.where(keep).select(*[F.col(k).alias(f"{tag}_{k}") for k in ROW_KEY], *cols).distinct()
-
-    def cond(left: DataFrame, right: DataFrame, tag: str) -> Column:
-        out = None
-        for k in ROW_KEY:
-            c = left[k] == right[f"{tag}_{k}"]
-            out = c if out is None else out & c
-        return out
-
-    p = keyed(po_rows, ["reservation_lag", "po_delay_cause"], "p")
-    s = keyed(flags, ["collateral_stockout"], "s")
-    i = keyed(flags, ["collateral_it"], "i")
+    causes = row_key_causes(po_rows, flags)
+    c = causes.select(*[F.col(k).alias(f"c_{k}") for k in ROW_KEY], "_p_set", "_s_set", "_i_set")
     base = lines.select(*LINE_COLUMNS)
-    out = base.join(p, cond(base, p, "p"), "left")
-    out = out.join(s, cond(out, s, "s"), "left")
-    out = out.join(i, cond(out, i, "i"), "left")
-    return out.select(
+    cond = None
+    for k in ROW_KEY:
+        e = base[k] == c[f"c_{k}"]
+        cond = e if cond is None else cond & e
+    joined = base.join(c, cond, "left")
+    exploded = (
+        joined.withColumn("_p", F.explode_outer("_p_set"))
+        .withColumn("collateral_stockout", F.explode_outer("_s_set"))
+        .withColumn("collateral_it", F.explode_outer("_i_set"))
+    )
+    return exploded.select(
         *LINE_COLUMNS,
         F.col("order_line_count").alias("lines_in_order"),
-        "reservation_lag", "po_delay_cause", "collateral_stockout", "collateral_it",
+        F.col("_p.lag").alias("reservation_lag"),
+        F.col("_p.code").alias("po_delay_cause"),
+        "collateral_stockout", "collateral_it",
     ).distinct()
 
 

@@ -5,9 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promiselens.functions.calendar import business_days
+from promiselens.functions.calendar import (
+    CAL_CUMULATIVE,
+    CAL_START,
+    CAL_TOTAL,
+    business_days,
+    is_weekday,
+)
 
 CALENDAR_COLUMN = "holidays"
+# Longest span of holiday dates the cumulative index accepts (about 200 years).
+MAX_CALENDAR_DAYS = 73_100
 
 
 def holiday_calendar(holidays: DataFrame, max_size: int = 100_000) -> DataFrame:
@@ -25,8 +33,36 @@ def holiday_calendar(holidays: DataFrame, max_size: int = 100_000) -> DataFrame:
     return holidays.agg(checked.alias(CALENDAR_COLUMN))
 
 
+def calendar_index(calendar: DataFrame, max_days: int = MAX_CALENDAR_DAYS) -> DataFrame:
+    """Add a cumulative weekday-holiday index to the one-row calendar.
+
+    ``_cal_cumulative[i]`` is the number of weekday holidays before
+    ``_cal_start + i`` over the span of the holiday dates, so business-day
+    counts need one array lookup per row.  Built once, on one row; its length
+    is the span in days, checked against ``max_days``.
+    """
+    hols = F.col(CALENDAR_COLUMN)
+    weekday_hols = F.filter(hols, lambda h: is_weekday(h))
+    start = F.element_at(hols, 1)
+    span = F.datediff(F.element_at(hols, -1), start)
+    checked_span = F.when(
+        span > F.lit(max_days),
+        F.raise_error(F.lit(f"holiday dates span more than {max_days} days")),
+    ).otherwise(span)
+    cumulative = F.transform(
+        F.sequence(F.lit(0), checked_span),
+        lambda i: F.size(F.filter(weekday_hols, lambda h: h < F.date_add(start, i))),
+    )
+    return calendar.select(
+        CALENDAR_COLUMN,
+        start.alias(CAL_START),
+        F.when(start.isNull(), F.array().cast("array<int>")).otherwise(cumulative).alias(CAL_CUMULATIVE),
+        F.size(weekday_hols).alias(CAL_TOTAL),
+    )
+
+
 def with_calendar(df: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Attach the one-row calendar to every row (a broadcast of one row, no shuffle)."""
+    """Attach the one-row indexed calendar to every row (a broadcast of one row, no shuffle)."""
     return df.crossJoin(F.broadcast(calendar))
 
 
@@ -34,7 +70,7 @@ def business_day_diff(lines: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each staged line's promise horizon: business days from order date to promised date."""
     return with_calendar(lines, calendar).select(
         "store", "order_no", "line_no", "container_uid", "order_date", "promised_date",
-        business_days("order_date", "promised_date", CALENDAR_COLUMN).alias("business_days"),
+        business_days("order_date", "promised_date").alias("business_days"),
     )
 
 

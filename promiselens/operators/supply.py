@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from promiselens.config import PromiseConfig
 from promiselens.functions.calendar import business_days
 from promiselens.functions.parsing import integer_text
-from promiselens.operators.calendar import CALENDAR_COLUMN, with_calendar
+from promiselens.operators.calendar import with_calendar
 from promiselens.sources.tables import lit_date
 
 WEEKDAY_HOURS = ["hour_mon", "hour_tue", "hour_wed", "hour_thu", "hour_fri"]
@@ -71,7 +71,7 @@ def line_enrichment(lines: DataFrame, reservations: DataFrame, cadence: DataFram
     return with_cad.select(*cols, "reserved_at", "reservation_id", "weekly_deliveries")
 
 
-def reservation_lag_column(cfg: PromiseConfig, calendar_col: str = CALENDAR_COLUMN) -> Column:
+def reservation_lag_column(cfg: PromiseConfig) -> Column:
     """Business days from order date to first reservation, or to today when there is none.
 
     A reservation made in the early hour counts one day less, which can give -1.
@@ -80,8 +80,8 @@ def reservation_lag_column(cfg: PromiseConfig, calendar_col: str = CALENDAR_COLU
     until = F.coalesce(reserved_day, lit_date(cfg.as_of_date))
     early = F.hour("reserved_at") == F.lit(cfg.early_reservation_hour)
     return F.when(
-        early, business_days("order_date", reserved_day, calendar_col) - 1
-    ).otherwise(business_days("order_date", until, calendar_col)).cast("bigint")
+        early, business_days("order_date", reserved_day) - 1
+    ).otherwise(business_days("order_date", until)).cast("bigint")
 
 
 def po_delay_code(cfg: PromiseConfig, lag: Column, weekly: Column) -> Column:

@@ -57,9 +57,17 @@ def run_config(spark: SparkSession, as_of=None, window_months=None) -> PromiseCo
     return PromiseConfig(as_of=clock, window_months=int(window_months))
 
 
-def plan_for(spark: SparkSession, data_dir: str, as_of=None, window_months=None) -> PromisePlan:
+def plan_for(spark: SparkSession, data_dir: str, as_of=None, window_months=None,
+             stored: bool = True) -> PromisePlan:
+    """The load over ``data_dir``; with ``stored`` its shared intermediates go to a run folder.
+
+    The run folder lies under the session's shared checkpoint folder, so every
+    executor (and a retried task) reads the same stored intermediates.
+    """
     configure(spark)
-    return PromisePlan(read_inputs(spark, data_dir), run_config(spark, as_of, window_months))
+    store = f"{checkpoint_dir(spark).rstrip('/')}/promise-run-{uuid.uuid4().hex}" if stored else None
+    return PromisePlan(read_inputs(spark, data_dir), run_config(spark, as_of, window_months),
+                       store=store)
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> Inputs:

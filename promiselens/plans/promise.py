@@ -33,20 +33,37 @@ FLAG_COLUMNS = ["store", "order_no", "order_date", "article", "container_no", "c
 
 
 class PromisePlan:
-    """Every step of one promise-fact run over fixed inputs and settings."""
+    """Every step of one promise-fact run over fixed inputs and settings.
+
+    With a ``store`` folder, the two results read by several later steps
+    (the per-line delay codes and the labelled lines) are written there once
+    as Parquet and read back, which cuts their lineage: later steps and
+    retries after a lost executor start from the stored table instead of
+    recomputing the snapshot joins and sibling search.  Without one the plan
+    stays a single lazy DataFrame.
+    """
 
     def __init__(self, inputs: Inputs, cfg: PromiseConfig,
-                 first_reservation: DataFrame | None = None):
+                 first_reservation: DataFrame | None = None, store: str | None = None):
         self.inputs = inputs
         self.cfg = cfg
+        self.store = store.rstrip("/") if store else None
         if first_reservation is not None:
             # A first-reservation table computed once and reused (incremental runs).
             self.__dict__["first_reservation"] = first_reservation
 
+    def _stored(self, name: str, df: DataFrame) -> DataFrame:
+        if self.store is None:
+            return df
+        path = f"{self.store}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
     # -- reference data
     @cached_property
     def calendar(self) -> DataFrame:
-        return calendar.holiday_calendar(self.inputs.holidays, self.cfg.max_holidays)
+        return calendar.calendar_index(
+            calendar.holiday_calendar(self.inputs.holidays, self.cfg.max_holidays))
 
     @cached_property
     def cadence(self) -> DataFrame:
@@ -65,7 +82,7 @@ class PromisePlan:
 
     @cached_property
     def po_rows(self) -> DataFrame:
-        return supply.po_delay_cause(self.enriched, self.calendar, self.cfg)
+        return self._stored("po_rows", supply.po_delay_cause(self.enriched, self.calendar, self.cfg))
 
     # -- collateral
     @cached_property
@@ -83,9 +100,17 @@ class PromisePlan:
 
     @cached_property
     def labelled(self) -> DataFrame:
-        """Attached lines in the look-back window with their responsibility code."""
-        windowed = orders.rolling_window(self.attached, self.cfg)
-        return windowed.withColumn("responsibility", attribution.responsibility_column(self.cfg))
+        """Attached lines in the look-back window with their responsibility code.
+
+        The window applies to a line's own promised date, so it filters the
+        lines before the attach join and distinct; the sibling search above
+        still sees every line.
+        """
+        windowed = orders.rolling_window(self.inputs.lines, self.cfg)
+        attached = attribution.attach_causes(windowed, self.po_rows, self.flags)
+        return self._stored(
+            "labelled",
+            attached.withColumn("responsibility", attribution.responsibility_column(self.cfg)))
 
     @cached_property
     def late_orders(self) -> DataFrame:
