@@ -43,8 +43,8 @@ def calendar_index(calendar: DataFrame, max_days: int = MAX_CALENDAR_DAYS) -> Da
     """
     hols = F.col(CALENDAR_COLUMN)
     weekday_hols = F.filter(hols, lambda h: is_weekday(h))
-    start = F.element_at(hols, 1)
-    span = F.datediff(F.element_at(hols, -1), start)
+    start = F.try_element_at(hols, F.lit(1))
+    span = F.datediff(F.try_element_at(hols, F.lit(-1)), start)
     checked_span = F.when(
         span > F.lit(max_days),
         F.raise_error(F.lit(f"holiday dates span more than {max_days} days")),
