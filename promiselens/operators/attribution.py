@@ -142,12 +142,17 @@ def attach_causes(lines: DataFrame, po_rows: DataFrame, flags: DataFrame) -> Dat
     collateral flags) per line.  All match on the row key with plain
     equality, so a null container id gets nulls rather than 0.  A row key
     with several values gives one row per combination, and exact copies
-    collapse.  The row-key join partitions the lines by row key, which the
-    final distinct reuses without another shuffle.
+    collapse.
+
+    Copies are removed from the staged lines before the join: the cause sets
+    per row key hold distinct values, so each distinct line expands into
+    distinct rows and no distinct is needed after the join.  The join then
+    has no consumer that needs its row-key partitioning, which leaves
+    adaptive execution free to split the partition of a dominant row key.
     """
     causes = row_key_causes(po_rows, flags)
     c = causes.select(*[F.col(k).alias(f"c_{k}") for k in ROW_KEY], "_p_set", "_s_set", "_i_set")
-    base = lines.select(*LINE_COLUMNS)
+    base = lines.select(*LINE_COLUMNS).distinct()
     cond = None
     for k in ROW_KEY:
         e = base[k] == c[f"c_{k}"]
@@ -164,7 +169,7 @@ def attach_causes(lines: DataFrame, po_rows: DataFrame, flags: DataFrame) -> Dat
         F.col("_p.lag").alias("reservation_lag"),
         F.col("_p.code").alias("po_delay_cause"),
         "collateral_stockout", "collateral_it",
-    ).distinct()
+    )
 
 
 # ---------------------------------------------------------------- rules
