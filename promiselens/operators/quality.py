@@ -9,6 +9,7 @@ table and reason and can keep the rows themselves in a quarantine table.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -65,18 +66,20 @@ def raw_input_validation(inputs: Inputs, quarantine_path: str | None = None,
     """Rejected rows counted per table and reason; none when the inputs are clean.
 
     Reading the inputs already failed on a missing or mistyped column.  With
-    ``quarantine_path`` the rejected rows are first appended there (stamped
-    with the run time) and the counts are read back from what was written.
+    ``quarantine_path`` the rejected rows are first appended there, stamped
+    with a run id and time, and the counts are read back from what was written.
     """
     rejected = rejected_rows(inputs, since)
     if quarantine_path is None:
         return count_rejections(rejected)
-    stamp = dt.datetime.now().replace(microsecond=0)
-    (rejected.withColumn("quarantined_at", F.lit(stamp).cast("timestamp_ntz"))
-     .write.mode("append").parquet(quarantine_path))
-    written = rejected.sparkSession.read.parquet(quarantine_path)
-    this_run = written.where(F.col("quarantined_at") == F.lit(stamp).cast("timestamp_ntz"))
-    return count_rejections(this_run)
+    run_id = uuid.uuid4().hex
+    stamped = rejected.withColumns({
+        "run_id": F.lit(run_id),
+        "quarantined_at": F.lit(dt.datetime.now().replace(microsecond=0)).cast("timestamp_ntz"),
+    })
+    stamped.write.mode("append").parquet(quarantine_path)
+    written = rejected.sparkSession.read.schema(stamped.schema).parquet(quarantine_path)
+    return count_rejections(written.where(F.col("run_id") == F.lit(run_id)))
 
 
 RAW_INPUT_VALIDATION_SQL = """

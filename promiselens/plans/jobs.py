@@ -263,9 +263,18 @@ def tag_late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.tag_columns(plan_for(spark, data_dir).tagged)
 
 
-def promise_fact(spark: SparkSession, data_dir: str, as_of=None, window_months=None) -> DataFrame:
-    """The flagship load: promise fact rows of the look-back window."""
-    return plan_for(spark, data_dir, as_of, window_months).fact
+def promise_fact(spark: SparkSession, data_dir: str, as_of=None, window_months=None,
+                 target: str | None = None) -> DataFrame:
+    """The flagship load: build the window's promise fact rows and append them to ``target``.
+
+    The full 71-column rows are appended (one all-or-nothing run) to the fact
+    table at ``target``, or to a fresh table under the session's checkpoint
+    folder; the run's rows are returned in the fact's returned columns.
+    """
+    plan = plan_for(spark, data_dir, as_of, window_months)
+    table = fact_store.FactTable(spark, target or _fresh_target(spark, "promise_fact"))
+    run_id = fact_store.append(table, plan.fact_rows)
+    return table.read_run(run_id).select(*FACT_VIEW_COLUMNS)
 
 
 def late_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,7 +294,9 @@ def fact_row_multiplication(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_input_validation(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    return quality.raw_input_validation(_inputs(spark, data_dir), quarantine_path)
+    """Rejected input rows counted per table and reason; the rows go to a quarantine table."""
+    inputs = _inputs(spark, data_dir)
+    return quality.raw_input_validation(inputs, quarantine_path or _fresh_target(spark, "quarantine"))
 
 
 # ---------------------------------------------------------------- reports

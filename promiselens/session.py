@@ -46,12 +46,16 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local run or a test), a fresh folder is
-    made under the system temporary directory and recorded in the session.
+    When a local session names none (a single-machine run or a test), a fresh
+    folder is made under the system temporary directory and recorded in the
+    session.  A cluster session must name a shared folder: a machine-local
+    one would not be seen by other executors.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     path = tempfile.mkdtemp(prefix="promiselens-ckpt-")
     spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)

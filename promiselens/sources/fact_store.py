@@ -95,6 +95,13 @@ class FactTable:
         df = self.spark.read.schema(schema).option("basePath", self.data_path).parquet(self.data_path)
         return df.where(self._visibility(commits)).select(*FACT_COLUMNS)
 
+    def read_run(self, run_id: str) -> DataFrame:
+        """The rows one committed run wrote, whatever later runs hid."""
+        if not self.has_run(run_id):
+            raise ValueError(f"run {run_id} has not committed")
+        return self.spark.read.schema(self._empty_schema()).parquet(
+            f"{self.data_path}/run_id={run_id}").select(*FACT_COLUMNS)
+
     def _empty_schema(self) -> T.StructType:
         from promiselens.sources.schemas import DERIVED_COLUMNS, PROMISE_LINES
         derived = {"responsibility": T.StringType(), "order_uid": T.StringType(),

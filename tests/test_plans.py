@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import types as T
 
@@ -65,3 +67,22 @@ def test_mistyped_column_fails(spark):
     df = spark.createDataFrame([("1",)], "order_id string")
     with pytest.raises(SchemaMismatch, match="order_id is string, expected bigint"):
         check_schema(df, T.StructType([T.StructField("order_id", T.LongType())]), "order_snapshots")
+
+
+def test_validation_counts_and_quarantines_bad_text(spark, scratch):
+    from promiselens.operators.quality import raw_input_validation
+    from tests import builders
+    # Made-up rows: two bad stores, one bad clock time, one bad sku, one bad allocation id.
+    inputs = builders.inputs(
+        spark,
+        [{"store": "38O"}, {"store": " 380"}, {"order_time": "25:00:00"}, {"store": None}],
+        items=[{"order_id": 1, "item_id": 1, "line_ref": "3:1", "sku": "12a",
+                "snapshot_date": dt.date(2022, 1, 1)}],
+        allocations=[{"order_id": "1x", "item_id": "2", "snapshot_date": dt.date(2022, 1, 1)},
+                     {"order_id": "1x", "item_id": "2", "snapshot_date": dt.date(2019, 1, 1)}],
+    )
+    got = {(r.table_name, r.reason): r.bad_rows
+           for r in raw_input_validation(inputs, scratch + "/quarantine").collect()}
+    assert got == {("promise_lines", "store"): 2, ("promise_lines", "order_time"): 1,
+                   ("order_line_snapshots", "sku"): 1, ("allocation_snapshots", "allocation_id"): 1}
+    assert spark.read.parquet(scratch + "/quarantine").count() == 5
