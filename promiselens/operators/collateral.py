@@ -233,3 +233,68 @@ FROM pairs
 COLLATERAL_STOCKOUT_SQL = "SELECT * FROM stock_flags"
 
 COLLATERAL_IT_SQL = "SELECT * FROM it_flags"
+
+
+def collateral_culprits(lines: DataFrame, po_rows: DataFrame, cfg: PromiseConfig) -> DataFrame:
+    """Late future-stock lines that held up siblings, with how many lines each held up.
+
+    Per distinct culprit (order, line number, article, warehouse, dispatch
+    day): ``held_lines`` = distinct victim line numbers in its group other
+    than its own, ``supply_problem`` and ``systems_problem`` as in the two
+    collateral flags (the systems test here uses the culprit's own flags
+    only).  Counted from per-group aggregates, so no pair of lines is ever
+    materialised.
+    """
+    victims = _victims(lines).select(*GROUP, "line_no").distinct()
+    per_group = victims.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("_victim_lines"))
+    same_line = victims.select(*[F.col(k).alias(f"s_{k}") for k in GROUP],
+                               F.col("line_no").alias("s_line_no"), F.lit(1).alias("_own"))
+    coded = _coded_articles(po_rows)
+    culprits = _culprits(lines).join(coded, ["store", "order_no", "order_date", "article"], "left")
+    supply = F.coalesce(_supply_culprit(cfg, F.coalesce(F.col("_coded"), F.lit(False))), F.lit(False))
+    systems = F.coalesce(_systems_flag(), F.lit(False))
+    c = culprits.groupBy(*GROUP, "line_no", "article").agg(
+        F.max(supply).alias("supply_problem"), F.max(systems).alias("systems_problem"))
+    g = per_group.select(*[F.col(k).alias(f"g_{k}") for k in GROUP], "_victim_lines")
+    joined = c.join(
+        g,
+        (c.store == g.g_store) & (c.order_no == g.g_order_no) & (c.order_date == g.g_order_date)
+        & (c.warehouse == g.g_warehouse) & c.dispatch_date.eqNullSafe(g.g_dispatch_date),
+        "inner",
+    )
+    joined = joined.join(
+        same_line,
+        (joined.store == same_line.s_store) & (joined.order_no == same_line.s_order_no)
+        & (joined.order_date == same_line.s_order_date) & (joined.warehouse == same_line.s_warehouse)
+        & joined.dispatch_date.eqNullSafe(same_line.s_dispatch_date)
+        & (joined.line_no == same_line.s_line_no),
+        "left",
+    )
+    held = (F.col("_victim_lines") - F.coalesce(F.col("_own"), F.lit(0))).cast("bigint")
+    return joined.select(
+        "store", "order_no", "order_date", "warehouse", "dispatch_date",
+        F.col("line_no").alias("culprit_line_no"), F.col("article").alias("culprit_article"),
+        held.alias("held_lines"), "supply_problem", "systems_problem",
+    ).where(F.col("held_lines") > 0)
+
+
+# Over the CTEs of plans/promise_fact.sql.
+COLLATERAL_CULPRITS_SQL = """
+SELECT c.store, c.order_no, c.order_date, c.warehouse, c.dispatch_date, c.line_no AS culprit_line_no,
+       c.article AS culprit_article,
+       CAST(count(DISTINCT v.line_no) AS BIGINT) AS held_lines,
+       bool_or(COALESCE(c.warehouse_category = 'Autres'
+                        OR EXISTS (SELECT 1 FROM po WHERE po.store = c.store AND po.order_no = c.order_no
+                                   AND po.order_date = c.order_date AND po.article = c.article
+                                   AND po.po_delay_cause >= 1)
+                        OR c.plan >= c.promised_date OR c.recv > c.plan OR c.overrun
+                        OR c.dispatch_late = 1, false)) AS supply_problem,
+       bool_or(COALESCE(c.promise_date_error = 1 OR c.stuck_sourced = 1 OR c.back_ordered = 1
+                        OR c.stock_supply_issue = 1, false)) AS systems_problem
+FROM lines_s c JOIN lines_s v
+  ON c.store = v.store AND c.order_no = v.order_no AND c.order_date = v.order_date
+ AND c.warehouse = v.warehouse AND c.reservation_type <> v.reservation_type AND c.line_no <> v.line_no
+ AND (c.dispatch_date = v.dispatch_date OR (c.dispatch_date IS NULL AND v.dispatch_date IS NULL))
+ AND v.dispatch_late = 1 AND c.reservation_type = 'PO (stock futur)' AND c.late_active = 1
+GROUP BY c.store, c.order_no, c.order_date, c.warehouse, c.dispatch_date, c.line_no, c.article
+"""

@@ -188,3 +188,29 @@ SELECT store, order_no, order_date, line_no, article, container_uid, recv, plan,
        CAST(CASE WHEN overrun THEN 1 ELSE 0 END AS BIGINT) AS blocked_overrun
 FROM lines_s
 """
+
+
+def supplier_schedule_conflicts(cadence: DataFrame, flow: str = "CC") -> DataFrame:
+    """Store and supplier pairs with several customer-order schedule rows.
+
+    Each repeat attaches again to every late line of the pair and multiplies
+    it in the load; differing rows also disagree on the weekly deliveries.
+    One row per repeated pair: rows, distinct weekday-hour schedules, and the
+    smallest and largest weekly delivery count among them.
+    """
+    sched = delivery_cadence(cadence, flow)
+    agg = sched.groupBy("store_no", "supplier").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(F.struct(*WEEKDAY_HOURS)).alias("schedules"),
+        F.min("weekly_deliveries").alias("min_weekly_deliveries"),
+        F.max("weekly_deliveries").alias("max_weekly_deliveries"),
+    )
+    return agg.where(F.col("rows") > 1)
+
+
+SUPPLIER_SCHEDULE_CONFLICTS_SQL = """
+SELECT store_no, supplier, count(*) AS rows,
+       count(DISTINCT (hour_mon, hour_tue, hour_wed, hour_thu, hour_fri)) AS schedules,
+       min(weekly_deliveries) AS min_weekly_deliveries, max(weekly_deliveries) AS max_weekly_deliveries
+FROM cadence GROUP BY store_no, supplier HAVING count(*) > 1
+"""

@@ -215,6 +215,15 @@ def collateral_it(spark: SparkSession, data_dir: str) -> DataFrame:
     return collateral.collateral_it(plan.inputs.lines, plan.cfg)
 
 
+def collateral_culprits(spark: SparkSession, data_dir: str) -> DataFrame:
+    plan = plan_for(spark, data_dir)
+    return collateral.collateral_culprits(plan.inputs.lines, plan.po_rows, plan.cfg)
+
+
+def supplier_schedule_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return supply.supplier_schedule_conflicts(read_table(spark, data_dir, "supplier_cadence"))
+
+
 # ---------------------------------------------------------------- attribution
 
 def attach_causes(spark: SparkSession, data_dir: str) -> DataFrame:

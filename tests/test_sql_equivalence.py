@@ -95,6 +95,9 @@ CASES = {
     "late_order_rate_by_month": (jobs.late_order_rate_by_month, reports.LATE_ORDER_RATE_BY_MONTH_SQL),
     "kpi_day_buckets_by_store": (jobs.kpi_day_buckets_by_store, reports.KPI_DAY_BUCKETS_BY_STORE_SQL),
     "heavy_hitter_suppliers": (jobs.heavy_hitter_suppliers, approx.HEAVY_HITTER_SUPPLIERS_SQL),
+    "collateral_culprits": (jobs.collateral_culprits, collateral.COLLATERAL_CULPRITS_SQL),
+    "supplier_schedule_conflicts": (jobs.supplier_schedule_conflicts,
+                                    supply.SUPPLIER_SCHEDULE_CONFLICTS_SQL),
 }
 
 
