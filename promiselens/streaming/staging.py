@@ -32,7 +32,14 @@ from promiselens.config import PromiseConfig
 from promiselens.plans.promise import PromisePlan
 from promiselens.sources.schemas import ORDER_KEY, PROMISE_LINES
 from promiselens.sources.tables import Inputs, check_schema
-from promiselens.streaming.changelog import KeyedChangelog, null_safe_match
+from promiselens.streaming.changelog import (
+    PART,
+    KeyedChangelog,
+    month_part,
+    null_safe_match,
+    part_filter,
+    touched_parts,
+)
 
 OutputBuilder = Callable[[PromisePlan], DataFrame]
 
@@ -54,7 +61,12 @@ class StagingStream:
         self.tables = {}
         for name, build in outputs.items():
             schema = build(self._plan(empty)).schema
-            self.tables[name] = KeyedChangelog(spark, f"{self.folder}/{name}", ORDER_KEY, schema)
+            self.tables[name] = KeyedChangelog(spark, f"{self.folder}/{name}", ORDER_KEY, schema,
+                                               self.part)
+
+    # Staged rows and outputs are laid out by order month: a batch mostly
+    # touches recent orders, so it reads back only a few months of history.
+    part = staticmethod(month_part("order_date"))
 
     def _plan(self, lines: DataFrame) -> PromisePlan:
         return PromisePlan(self.reference.with_lines(lines), self.cfg, self.first_reservation)
@@ -63,18 +75,24 @@ class StagingStream:
     def staged_path(self) -> str:
         return f"{self.folder}/staged"
 
-    def staged(self) -> DataFrame:
-        schema = T.StructType(list(PROMISE_LINES.fields) + [T.StructField("batch", T.LongType())])
-        return (self.spark.read.schema(schema).option("basePath", self.staged_path)
-                .parquet(self.staged_path).drop("batch"))
+    def staged(self, parts: list | None = None) -> DataFrame:
+        """Stored staged rows, of the given order months only when ``parts`` is given."""
+        schema = T.StructType(list(PROMISE_LINES.fields) + [
+            T.StructField(PART, T.StringType()), T.StructField("batch", T.LongType())])
+        df = (self.spark.read.schema(schema).option("basePath", self.staged_path)
+              .parquet(self.staged_path))
+        if parts is not None:
+            df = df.where(part_filter(parts))
+        return df.drop(PART, "batch")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         check_schema(batch, PROMISE_LINES, "promise_lines")
-        batch.select(*PROMISE_LINES.fieldNames()).write.mode("overwrite").parquet(
-            f"{self.staged_path}/batch={batch_id}")
+        (batch.select(*PROMISE_LINES.fieldNames()).withColumn(PART, self.part())
+         .write.mode("overwrite").partitionBy(PART).parquet(f"{self.staged_path}/batch={batch_id}"))
         touched = batch.select(*ORDER_KEY).distinct()
+        parts = touched_parts(touched, self.part)
         wanted = touched.select(*[F.col(k).alias(f"w_{k}") for k in ORDER_KEY])
-        staged = self.staged()
+        staged = self.staged(parts)
         rows = staged.join(wanted, null_safe_match(staged, wanted, ORDER_KEY, "w_"), "left_semi")
         plan = self._plan(rows)
         for name, build in self.outputs.items():
