@@ -17,7 +17,6 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from promiselens.config import PromiseConfig, parse_as_of
 from promiselens.operators import (
@@ -40,7 +39,7 @@ from promiselens.plans.promise import (
 )
 from promiselens.session import checkpoint_dir, configure
 from promiselens.sources import fact_store
-from promiselens.sources.schemas import FACT_VIEW_COLUMNS, LINE_COLUMNS, LINE_ID
+from promiselens.sources.schemas import FACT_VIEW_COLUMNS, LINE_COLUMNS
 from promiselens.sources.tables import Inputs, read_inputs, read_table, snapshot_scan
 
 DEFAULT_WINDOW_MONTHS = 24

@@ -20,7 +20,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from promiselens.config import PromiseConfig
 from promiselens.operators import attribution, calendar, collateral, orders, reservations, supply
@@ -146,15 +145,6 @@ def responsibility_view(plan: PromisePlan) -> DataFrame:
     return attribution.responsibility(plan.attached, plan.cfg)
 
 
-def with_fact_ids(fact: DataFrame) -> DataFrame:
-    """Fact rows with the late order and late container ids used in audits."""
-    late = F.col("late_kpi") > 0
-    return fact.withColumns({
-        "late_order_id": F.when(late, F.col("order_uid")),
-        "late_container_id": F.when(late, F.col("container_uid")),
-    })
-
-
 # Over the CTEs of plans/promise_fact.sql.
 LABELLED_LINES_SQL = """
 SELECT store, order_no, order_date, line_no, article, container_uid, promised_date, lines_in_order,
