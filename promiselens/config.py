@@ -10,6 +10,9 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # Reservation type of a line served from stock that has not arrived yet.
 PO_RESERVATION = "PO (stock futur)"
 # Warehouse category of partner warehouses.
@@ -73,6 +76,11 @@ class PromiseConfig:
         raise ValueError("unreachable")
 
 
+def as_of_literal(cfg: PromiseConfig) -> Column:
+    """The run's clock as a zoneless timestamp literal, independent of any time zone."""
+    return F.lit(cfg.as_of.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def parse_as_of(value) -> dt.datetime:
     """Accept a datetime, a date or an ISO text as the run's clock."""
     if isinstance(value, dt.datetime):

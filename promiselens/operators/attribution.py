@@ -19,6 +19,7 @@ from promiselens.config import (
     PARTNER_WAREHOUSE,
     STORE_CHANNEL,
     PromiseConfig,
+    as_of_literal,
 )
 from promiselens.functions.parsing import date_at_clock
 from promiselens.functions.timeparts import hour_boundaries, minute_boundaries
@@ -55,7 +56,7 @@ def first_match(rules: list[Rule], otherwise: Column | None = None) -> Column:
 
 def hold_minutes(cfg: PromiseConfig) -> Column:
     """Minute boundaries from order validation to first allocation (now when missing)."""
-    alloc = F.coalesce(F.col("allocated_at"), F.lit(cfg.as_of).cast("timestamp_ntz"))
+    alloc = F.coalesce(F.col("allocated_at"), as_of_literal(cfg))
     return minute_boundaries(F.col("validated_at"), alloc)
 
 
@@ -153,9 +154,12 @@ def attach_causes(lines: DataFrame, po_rows: DataFrame, flags: DataFrame) -> Dat
     causes = row_key_causes(po_rows, flags)
     c = causes.select(*[F.col(k).alias(f"c_{k}") for k in ROW_KEY], "_p_set", "_s_set", "_i_set")
     base = lines.select(*LINE_COLUMNS).distinct()
+    # The cause sets hold no null key part, so null-safe equality matches
+    # exactly what plain equality would; it also gives the aggregated side
+    # its own shuffle, which adaptive execution needs to split a hot key.
     cond = None
     for k in ROW_KEY:
-        e = base[k] == c[f"c_{k}"]
+        e = base[k].eqNullSafe(c[f"c_{k}"])
         cond = e if cond is None else cond & e
     joined = base.join(c, cond, "left")
     exploded = (

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promiselens.config import PARTNER_WAREHOUSE, PO_RESERVATION, PromiseConfig
+from promiselens.config import PARTNER_WAREHOUSE, PO_RESERVATION, PromiseConfig, as_of_literal
 from promiselens.functions.parsing import date_at_clock
 from promiselens.functions.timeparts import hour_index
 from promiselens.operators.supply import supply_signal_columns
@@ -106,7 +106,7 @@ def _systems_flag() -> Column:
 def _hours(cfg: PromiseConfig) -> tuple[Column, Column]:
     """Hour indexes of the order time and of the allocation (now when missing)."""
     ordered = hour_index(date_at_clock("order_date", "order_time"))
-    alloc = hour_index(F.coalesce(F.col("allocated_at"), F.lit(cfg.as_of).cast("timestamp_ntz")))
+    alloc = hour_index(F.coalesce(F.col("allocated_at"), as_of_literal(cfg)))
     return ordered, alloc
 
 

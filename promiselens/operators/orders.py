@@ -65,14 +65,18 @@ def tag_late_orders(labelled: DataFrame, late: DataFrame | None = None) -> DataF
     """Every labelled line with its order id, and a copy of it when the order is late.
 
     The late orders are joined back on the order key; a null part never
-    matches.  Adaptive execution splits the partition of a very large order
-    across tasks.
+    matches.  The late orders carry no null key part, so the join can use
+    null-safe equality without changing any match; that gives the small side
+    its own shuffle, which lets adaptive execution split the partition of a
+    very large order across tasks.
     """
     late = late_orders(labelled) if late is None else late
-    tags = late.select(*[F.col(k).alias(f"t_{k}") for k in ORDER_KEY], F.lit(True).alias("_late_order"))
+    tags = late.where(
+        F.col("store").isNotNull() & F.col("order_no").isNotNull() & F.col("order_date").isNotNull()
+    ).select(*[F.col(k).alias(f"t_{k}") for k in ORDER_KEY], F.lit(True).alias("_late_order"))
     cond = None
     for k in ORDER_KEY:
-        c = labelled[k] == tags[f"t_{k}"]
+        c = labelled[k].eqNullSafe(tags[f"t_{k}"])
         cond = c if cond is None else cond & c
     uid = order_uid()
     return labelled.join(tags, cond, "left").drop(*[f"t_{k}" for k in ORDER_KEY]).withColumns({

@@ -7,9 +7,12 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-# Settings every run needs: zoneless clock arithmetic in UTC, adaptive
-# execution with skew splitting for very large orders.
-REQUIRED_CONF = {
+# Settings the jobs are planned for: adaptive execution, which coalesces
+# small shuffle partitions and splits the partition of a very large order or
+# key across tasks.  They are Spark's defaults; the jobs never override a
+# session's own choice, and all clock arithmetic works on zoneless
+# timestamps, so the session time zone does not change any result.
+RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -17,13 +20,6 @@ REQUIRED_CONF = {
 }
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings the jobs need to an existing session."""
-    for key, value in REQUIRED_CONF.items():
-        spark.conf.set(key, value)
-    return spark
-
-
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
                   app_name: str = "promiselens") -> SparkSession:
     """A local session for tests and single-machine runs (no web UI)."""
@@ -36,7 +32,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
         .config("spark.driver.memory", os.environ.get("PROMISELENS_DRIVER_MEMORY", "8g"))
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
-    for key, value in REQUIRED_CONF.items():
+    for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
