@@ -20,8 +20,10 @@ and any Hadoop-compatible file system.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import time
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,19 +31,68 @@ from pyspark.sql import types as T
 
 from promiselens.sources.schemas import FACT_COLUMNS
 
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("run_id", T.StringType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("window_start", T.DateType()),
-    T.StructField("seq", T.LongType()),
-])
+@dataclass(frozen=True)
+class Commit:
+    """The commit record of one run: its id, kind, window start and commit order."""
 
+    run_id: str
+    kind: str
+    window_start: dt.date | None
+    seq: int
 
-def _exists(spark: SparkSession, path: str) -> bool:
+    def to_json(self) -> str:
+        start = self.window_start.isoformat() if self.window_start else None
+        return json.dumps({"run_id": self.run_id, "kind": self.kind, "window_start": start,
+                           "seq": self.seq})
+
+    @staticmethod
+    def from_json(text: str) -> "Commit":
+        d = json.loads(text)
+        start = dt.date.fromisoformat(d["window_start"]) if d["window_start"] else None
+        return Commit(d["run_id"], d["kind"], start, int(d["seq"]))
+
+
+def _fs(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` and the path object."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    return p.getFileSystem(conf), p
+
+
+def _write_small(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file atomically: to a hidden temporary name, then rename."""
+    fs, final = _fs(spark, path)
+    tmp = final.getParent().suffix(f"/_tmp-{uuid.uuid4().hex}")
+    out = fs.create(tmp, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if fs.exists(final):
+        fs.delete(final, False)
+    if not fs.rename(tmp, final):
+        raise OSError(f"could not commit {path}")
+
+
+def _read_small(spark: SparkSession, folder: str) -> list[str]:
+    """The contents of the committed small files of ``folder`` (hidden names skipped)."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    texts = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith("_") or name.startswith("."):
+            continue
+        stream = fs.open(status.getPath())
+        try:
+            reader = spark.sparkContext._jvm.java.io.BufferedReader(
+                spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            texts.append(reader.readLine())
+        finally:
+            stream.close()
+    return texts
 
 
 class FactTable:
@@ -59,13 +110,10 @@ class FactTable:
     def commits_path(self) -> str:
         return f"{self.path}/_commits"
 
-    def commits(self) -> list:
-        """Committed runs in commit order (one small record per run)."""
-        if not _exists(self.spark, self.commits_path):
-            return []
-        rows = (self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
-                .json(self.commits_path).collect())
-        return sorted(rows, key=lambda r: r.seq)
+    def commits(self) -> list[Commit]:
+        """Committed runs in commit order (one small record per run, read by the driver)."""
+        records = [Commit.from_json(t) for t in _read_small(self.spark, self.commits_path)]
+        return sorted(records, key=lambda r: r.seq)
 
     def has_run(self, run_id: str) -> bool:
         return any(r.run_id == run_id for r in self.commits())
@@ -118,9 +166,8 @@ class FactTable:
             raise ValueError(f"unknown run kind {kind}")
         (rows.select(*FACT_COLUMNS).write.mode("overwrite")
          .parquet(f"{self.data_path}/run_id={run_id}"))
-        record = self.spark.createDataFrame(
-            [(run_id, kind, window_start, time.time_ns() // 1000)], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("overwrite").json(f"{self.commits_path}/{run_id}")
+        record = Commit(run_id, kind, window_start, time.time_ns() // 1000)
+        _write_small(self.spark, f"{self.commits_path}/{run_id}.json", record.to_json())
 
 
 def append(table: FactTable, rows: DataFrame) -> str:
