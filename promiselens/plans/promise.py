@@ -55,7 +55,7 @@ class PromisePlan:
         if self.store is None:
             return df
         path = f"{self.store}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         return df.sparkSession.read.schema(df.schema).parquet(path)
 
     # -- reference data

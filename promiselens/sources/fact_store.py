@@ -69,9 +69,7 @@ def _write_small(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(final):
-        fs.delete(final, False)
-    if not fs.rename(tmp, final):
+    if fs.exists(final) or not fs.rename(tmp, final):
         raise OSError(f"could not commit {path}")
 
 

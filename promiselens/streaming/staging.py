@@ -21,6 +21,8 @@ whole table.
 
 from __future__ import annotations
 
+import uuid
+
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,8 +56,8 @@ class StagingStream:
         self.reference = reference
         self.cfg = cfg
         self.outputs = outputs
-        first_path = f"{self.folder}/first_reservation"
-        PromisePlan(reference, cfg).first_reservation.write.mode("overwrite").parquet(first_path)
+        first_path = f"{self.folder}/first_reservation-{uuid.uuid4().hex}"
+        PromisePlan(reference, cfg).first_reservation.write.parquet(first_path)
         self.first_reservation = spark.read.parquet(first_path)
         empty = spark.createDataFrame([], PROMISE_LINES)
         self.tables = {}
