@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promiselens.session import checkpoint_dir
+from promiselens.llm.rows import stored
+
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -17,9 +18,7 @@ def components(links: DataFrame) -> DataFrame:
     never makes more links than there were, and nodes with very many links are
     aggregated before they are shuffled.
     """
-    checkpoint_dir(links.sparkSession)
-    stars = (links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-             .distinct().checkpoint())
+    stars = stored(links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct())
     before = None
     while True:
         now = stars.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
@@ -32,5 +31,5 @@ def components(links: DataFrame) -> DataFrame:
                   .select(F.col("other").alias("node"), F.col("least").alias("root")).distinct())
         least = larger.groupBy("node").agg(F.min("root").alias("least"))
         smaller = larger.join(least, "node")
-        stars = (smaller.where("root <> least").select(F.col("root").alias("node"), F.col("least").alias("root"))
-                 .union(least.select("node", "least")).distinct().checkpoint())
+        stars = stored(smaller.where("root <> least").select(F.col("root").alias("node"), F.col("least").alias("root"))
+                       .union(least.select("node", "least")).distinct())

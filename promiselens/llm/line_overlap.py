@@ -24,9 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promiselens.llm.rows import per_text, read_table
+from promiselens.llm.rows import per_text, read_table, stored
 from promiselens.llm.texts import SPACED, SpanHash, flat, mix, spans
-from promiselens.session import checkpoint_dir
 
 LEAST_WORDS = 20
 
@@ -125,10 +124,9 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
             gone = [[r["numbers"][k] for k in common_lines(r["earlier_lines"], r["lines"], r["words"], least_words)] for r in rows]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(gone, pa.list_(pa.int32()))], names=["doc_id", "gone"])
 
-    checkpoint_dir(docs.sparkSession)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    lines = per_text(docs, "lines array<bigint>, words array<int>, numbers array<int>, runs array<bigint>",
-                     lambda texts: _lines(texts, least_words)).checkpoint()
+    lines = stored(per_text(docs, "lines array<bigint>, words array<int>, numbers array<int>, runs array<bigint>",
+                     lambda texts: _lines(texts, least_words)))
     runs = lines.select("doc_id", F.explode(F.array_distinct("runs")).alias("run"))
     first = runs.groupBy("run").agg(F.min("doc_id").alias("earlier"), F.count("*").alias("n")).where("n > 1").drop("n")
     pairs = runs.join(first, "run").where("earlier < doc_id").select("doc_id", "earlier").distinct()

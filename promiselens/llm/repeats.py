@@ -26,10 +26,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promiselens.llm.rows import read_table
+from promiselens.llm.rows import read_table, stored
 from promiselens.llm.suffix_array import PAD, common_prefix_reaches, eight_bytes, suffix_array
 from promiselens.llm.texts import SpanHash, flat, slices, spans, totals
-from promiselens.session import checkpoint_dir
 
 LENGTH = 100
 #: Bytes of the short strings that anchors are chosen from.
@@ -192,15 +191,14 @@ def _meet(surroundings: DataFrame, keys: list[str], length: int) -> DataFrame:
 
 def repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id`` and ``runs``, the byte ranges that repeat (they may overlap), for documents that have any."""
-    checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text"))
     places = _find_anchors(docs, length)
     repeated = places.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
     parts = F.ceil(F.col("n") / PART)
     part = F.when(parts > 1, F.pmod(F.xxhash64("doc_id"), parts)).otherwise(-1).cast("int").alias("part")
-    chosen = (places.join(repeated, "anchor").select("doc_id", F.struct("at", "anchor", part).alias("place"))
-              .groupBy("doc_id").agg(F.collect_list("place").alias("places")).checkpoint())
-    met = _meet(_surroundings(docs.join(chosen, "doc_id"), length), ["anchor", "part"], length).checkpoint()
+    chosen = stored(places.join(repeated, "anchor").select("doc_id", F.struct("at", "anchor", part).alias("place"))
+                    .groupBy("doc_id").agg(F.collect_list("place").alias("places")))
+    met = stored(_meet(_surroundings(docs.join(chosen, "doc_id"), length), ["anchor", "part"], length))
     again = _meet(met.where("text is not null").drop("last"), ["anchor"], length)
     runs = met.where("text is null").union(again)
     return runs.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("runs"))

@@ -11,12 +11,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from promiselens.llm.texts import slices
+from promiselens.session import checkpoint_dir
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """A copy of the rows in the checkpoint folder, which cuts lineage.
+
+    The shuffle files that led to the rows are deleted at once instead of when
+    the driver happens to collect its garbage; for that, a setting of the
+    session changes while the rows are written.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    clean = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(clean, "false")
+    spark.conf.set(clean, "true")
+    try:
+        return df.checkpoint()
+    finally:
+        spark.conf.set(clean, before)
+
+
 def per_text(docs: DataFrame, result: str, f: Callable[[pa.Array], list], *,
              id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per text: its id and the columns that ``f`` returns for a slice of texts.

@@ -28,9 +28,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promiselens.llm.components import components
-from promiselens.llm.rows import per_text, read_table
+from promiselens.llm.rows import per_text, read_table, stored
 from promiselens.llm.texts import LOWER, SPACED, cut, flat, spans
-from promiselens.session import checkpoint_dir
 
 SHINGLE_WORDS = 4
 RADIUS = 4
@@ -155,8 +154,7 @@ def links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
 
 def group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """``doc_id``, ``fingerprint`` (as a long) and ``component_id``, the smallest id in the document's group."""
-    checkpoint_dir(docs.sparkSession)
-    prints = per_text(docs, "fingerprint bigint", lambda texts: [fingerprints(texts, shingle_words).view(np.int64)]).checkpoint()
+    prints = stored(per_text(docs, "fingerprint bigint", lambda texts: [fingerprints(texts, shingle_words).view(np.int64)]))
     roots = components(links(prints, radius))
     first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     rooted = first.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(

@@ -25,9 +25,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promiselens.llm.rows import read_table
+from promiselens.llm.rows import read_table, stored
 from promiselens.llm.texts import LOWER, SPACED, SpanHash, flat, slices, spans, totals
-from promiselens.session import checkpoint_dir
 
 #: Words that travel to every task, and those of them that are clustered.
 FREQUENT_WORDS = 200_000
@@ -186,8 +185,7 @@ class ClassModel:
 
 def fit(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
     """The model of all texts of ``docs``, and the counts of all their words."""
-    checkpoint_dir(docs.sparkSession)
-    vocabulary = count_words(docs).checkpoint()
+    vocabulary = stored(count_words(docs))
     by_ending = vocabulary.groupBy("ending").agg(F.sum("n"), F.count("*")).collect()
     top = vocabulary.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow().to_pandas()
     chosen = top.head(CLUSTERED_WORDS).sort_values("word")
