@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from promiselens.llm.rows import read_table, stored
 from promiselens.llm.suffix_array import PAD, common_prefix_reaches, eight_bytes, suffix_array
-from promiselens.llm.texts import SpanHash, flat, slices, spans, totals
+from promiselens.llm.texts import SpanHash, flat, mix, slices, spans, totals
 
 LENGTH = 100
 #: Bytes of the short strings that anchors are chosen from.
@@ -36,6 +36,8 @@ ANCHOR = 32
 #: Occurrences of one anchor that meet in one part, and surroundings that one suffix array holds at least.
 PART = 10_000
 POOL = 16_384
+#: Factor that keeps a place and its anchor's number of parts in one number.
+PARTS = 1 << 31
 
 _U = np.uint64
 
@@ -83,16 +85,19 @@ def _surroundings(docs: DataFrame, length: int) -> DataFrame:
         for part in slices(batches):
             data, offsets = flat(part.column("text"))
             lists = part.column("places")
-            found, sizes = lists.flatten(), np.diff(lists.offsets.to_numpy())
+            found, sizes = lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy())
             owner = np.repeat(np.arange(len(sizes)), sizes)
-            at = found.field("at").to_numpy() + offsets[owner]
+            at = found // PARTS + offsets[owner]
+            ids = part.column("doc_id").take(pa.array(owner))
+            parts = found % PARTS
+            dealt = np.where(parts > 1, (mix(ids.to_numpy().astype(_U)) % np.maximum(parts, 1).astype(_U)).astype(np.int64), -1)
             start = np.maximum(at - (length - ANCHOR), offsets[owner])
             end = np.minimum(at + length, offsets[owner + 1])
             edges = np.append(0, np.cumsum(end - start))
             index = np.arange(edges[-1]) + np.repeat(start - edges[:-1], end - start)
             text = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(data[index])])
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").take(pa.array(owner)), found.field("anchor"), found.field("part"),
+                [ids, pa.array(SpanHash(data)(at, at + ANCHOR).view(np.int64)), pa.array(dealt.astype(np.int32)),
                  pa.array((start - offsets[owner]).astype(np.int32)), text], names=["doc_id", "anchor", "part", "first", "text"])
 
     return docs.mapInArrow(run, "doc_id bigint, anchor bigint, part int, first int, text binary")
@@ -195,8 +200,8 @@ def repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     places = _find_anchors(docs, length)
     repeated = places.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
     parts = F.ceil(F.col("n") / PART)
-    part = F.when(parts > 1, F.pmod(F.xxhash64("doc_id"), parts)).otherwise(-1).cast("int").alias("part")
-    chosen = stored(places.join(repeated, "anchor").select("doc_id", F.struct("at", "anchor", part).alias("place"))
+    place = (F.col("at").cast("long") * PARTS + F.least(parts, F.lit(PARTS - 1))).alias("place")
+    chosen = stored(places.join(repeated, "anchor").select("doc_id", place)
                     .groupBy("doc_id").agg(F.collect_list("place").alias("places")))
     met = stored(_meet(_surroundings(docs.join(chosen, "doc_id"), length), ["anchor", "part"], length))
     again = _meet(met.where("text is not null").drop("last"), ["anchor"], length)

@@ -31,7 +31,7 @@ def stored(df: DataFrame) -> DataFrame:
     before = spark.conf.get(clean, "false")
     spark.conf.set(clean, "true")
     try:
-        return df.checkpoint()
+        return df.select("*").checkpoint()  # a new plan, as the setting counts when a plan is made
     finally:
         spark.conf.set(clean, before)
 
