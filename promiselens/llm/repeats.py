@@ -110,8 +110,10 @@ def repeated_runs(doc: np.ndarray, anchor: np.ndarray, first: np.ndarray, texts:
     Surroundings with the same anchor must all be given.
     """
     data, offsets = flat(texts)
-    hashes = SpanHash(data)(offsets[:-1], offsets[1:])
-    order = np.lexsort((first, doc, hashes, anchor))
+    hashes_of = SpanHash(data)
+    hashes = mix(hashes_of(offsets[:-1], offsets[1:]) + anchor.view(_U))
+    order = np.lexsort((first, doc, hashes))
+    order = order[np.argsort(anchor[order], kind="stable")]
     new = np.ones(len(order), bool)
     new[1:] = (hashes[order][1:] != hashes[order][:-1]) | (anchor[order][1:] != anchor[order][:-1])
     copies, kept = order[~new], order[new]
@@ -121,6 +123,7 @@ def repeated_runs(doc: np.ndarray, anchor: np.ndarray, first: np.ndarray, texts:
     alone[:-1] &= ~same
     sizes = np.diff(offsets)
     held = kept[~alone]
+    held = held[_may_repeat(hashes_of, offsets[held], sizes[held], first[held], anchor[held], length)]
     if not len(held):
         return copies, first[copies], first[copies] + sizes[copies], kept
 
@@ -153,6 +156,27 @@ def repeated_runs(doc: np.ndarray, anchor: np.ndarray, first: np.ndarray, texts:
             np.concatenate([first[copies] + sizes[copies], ends + shift]), kept)
 
 
+def _may_repeat(hashes_of: SpanHash, begin: np.ndarray, size: np.ndarray, first: np.ndarray, anchor: np.ndarray,
+                length: int) -> np.ndarray:
+    """Leaves out surroundings that share too little with any other of their anchor.
+
+    Strings that repeat have more in common than the anchor: at least half of
+    the remaining bytes lie on one side of it.  Surroundings cut off by the
+    beginning or end of a document are always kept.
+    """
+    rest = length - ANCHOR
+    half = rest // 2
+    whole = (first > 0) & (size == rest + length)
+    found = ~whole
+    at = np.where(whole, begin + rest, 0)
+    for start, end in ((at - half, at), (at + ANCHOR, at + ANCHOR + half)):
+        side = mix(hashes_of(np.where(whole, start, 0), np.where(whole, end, 0)) + anchor.view(_U))
+        _, which, n = np.unique(side, return_inverse=True, return_counts=True)
+        found |= n[which] > 1
+    # one that was cut off may repeat any other of its anchor
+    return found | np.isin(anchor, anchor[~whole])
+
+
 def _meet(surroundings: DataFrame, keys: list[str], length: int) -> DataFrame:
     """Repeated runs (with ``text`` null), and the new surroundings of anchors that were dealt in parts."""
     def solved(rows: pa.Table) -> pa.RecordBatch:
