@@ -34,8 +34,8 @@ LENGTH = 100
 #: Bytes of the short strings that anchors are chosen from.
 ANCHOR = 32
 #: Occurrences of one anchor that meet in one part, and surroundings that one suffix array holds at least.
-PART = 10_000
-POOL = 16_384
+PART = 5_000
+POOL = 4_096
 #: Factor that keeps a place and its anchor's number of parts in one number.
 PARTS = 1 << 31
 
