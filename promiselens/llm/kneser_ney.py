@@ -64,22 +64,28 @@ class KneserNey:
     unseen: float
 
     @classmethod
-    def fit(cls, symbols: np.ndarray, place: np.ndarray, label: np.ndarray,
+    def fit(cls, symbols: np.ndarray, place: np.ndarray, label: np.ndarray, times: np.ndarray,
             classes: int, order: int) -> KneserNey:
-        """Counts the n-grams of all symbols; ``label`` is each symbol's class number."""
+        """Counts the n-grams of all symbols.
+
+        ``label`` is each symbol's class number, and ``times`` how often its
+        sequence occurs.
+        """
         grams, contexts = _hashes(symbols, place, order)
         alphas, gammas = [[] for _ in range(order)], [[] for _ in range(order)]
         for c in range(classes):
             held = np.flatnonzero(label == c)
             for o in reversed(range(order)):
-                keys, first, n = np.unique(grams[o][held], return_index=True, return_counts=True)
+                keys, first, which = np.unique(grams[o][held], return_index=True, return_inverse=True)
+                n = np.bincount(which, times[held] if o == order - 1 else None, len(keys))
                 held = held[first]
                 known, which = np.unique(contexts[o][held], return_inverse=True)
                 total = np.bincount(which, n, len(known))
                 alphas[o].append((keys, (n - DISCOUNT) / total[which]))
                 gammas[o].append((known, DISCOUNT * np.bincount(which, minlength=len(known)) / total))
-        keys, n = np.unique(grams[0], return_counts=True)
-        scale = len(symbols) + len(keys) + 1
+        keys, which = np.unique(grams[0], return_inverse=True)
+        n = np.bincount(which, times, len(keys))
+        scale = times.sum() + len(keys) + 1
         return cls([_joined(a, 0) for a in alphas], [_joined(g, 1) for g in gammas],
                    (keys, ((n + 1) / scale)[:, None].astype(np.float32)), 1 / scale)
 

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 from promiselens.llm.kneser_ney import KneserNey
-from promiselens.llm.texts import SPACED, SpanHash, cut, flat, spans, totals
+from promiselens.llm.texts import SPACED, SpanHash, cut, flat, slices, spans, totals
 
 
 @dataclass(frozen=True)
@@ -44,12 +44,17 @@ class Words:
 
 def fit(texts: pa.Array, label: np.ndarray, classes: int, order: int) -> KneserNey:
     """A character model per class from labelled texts; every occurrence of a word counts."""
-    words = words_of(texts)
-    owner = np.repeat(label, np.diff(words.firsts))
-    sizes = np.diff(words.edges)[words.which]
-    after = np.cumsum(sizes)
-    index = np.arange(sizes.sum()) + np.repeat(words.edges[:-1][words.which] - (after - sizes), sizes)
-    return KneserNey.fit(words.symbols[index], words.place[index], np.repeat(owner, sizes), classes, order)
+    parts = []
+    for rows in slices([pa.record_batch([texts, pa.array(label)], names=["text", "label"])]):
+        words = words_of(rows.column("text"))
+        owner = np.repeat(rows.column("label").to_numpy(), np.diff(words.firsts))
+        pairs, times = np.unique(words.which * classes + owner, return_counts=True)
+        word, owner = np.divmod(pairs, classes)
+        sizes = np.diff(words.edges)[word]
+        index = np.arange(sizes.sum()) + np.repeat(words.edges[:-1][word] - (np.cumsum(sizes) - sizes), sizes)
+        parts.append((words.symbols[index], words.place[index], np.repeat(owner, sizes), np.repeat(times, sizes)))
+    symbols, place, owner, times = (np.concatenate(x) for x in zip(*parts, strict=True))
+    return KneserNey.fit(symbols, place, owner, times, classes, order)
 
 
 def words_of(column: pa.Array) -> Words:
