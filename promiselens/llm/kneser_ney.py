@@ -12,6 +12,7 @@ contexts, each with one row of numbers per hash and one column per class.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,19 +23,19 @@ _U = np.uint64
 DISCOUNT = 0.75
 
 
-def _hashes(symbols: np.ndarray, place: np.ndarray, order: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Per order, the hashes of each position's n-gram and of its context.
+def _hashes(symbols: np.ndarray, place: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each order up to ``order``, the hashes of each position's n-gram and of its context.
 
     ``place`` is the symbol's number in its sequence; contexts reach back to
     the start of the sequence and hold a start mark before it.
     """
-    contexts = [np.zeros(len(symbols), _U)]
-    for k in range(1, order):
+    context = np.zeros(len(symbols), _U)
+    for k in range(1, order + 1):
+        yield mix(context + symbols * _U(0x2545F4914F6CDD1D)), context
         earlier = np.zeros(len(symbols), _U)
         earlier[k:] = symbols[:-k]
         earlier[place < k] = _U(0x5851F42D4C957F2D)
-        contexts.append(mix(contexts[-1] * _U(0xD1342543DE82EF95) + earlier + _U(k)))
-    return [mix(c + symbols * _U(0x2545F4914F6CDD1D)) for c in contexts], contexts
+        context = mix(context * _U(0xD1342543DE82EF95) + earlier + _U(k))
 
 
 def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
@@ -71,28 +72,30 @@ class KneserNey:
         ``label`` is each symbol's class number, and ``times`` how often its
         sequence occurs.
         """
-        grams, contexts = _hashes(symbols, place, order)
-        alphas, gammas = [[] for _ in range(order)], [[] for _ in range(order)]
-        for c in range(classes):
-            held = np.flatnonzero(label == c)
-            for o in reversed(range(order)):
-                keys, first, which = np.unique(grams[o][held], return_index=True, return_inverse=True)
-                n = np.bincount(which, times[held] if o == order - 1 else None, len(keys))
-                held = held[first]
-                known, which = np.unique(contexts[o][held], return_inverse=True)
+        alphas, gammas = [], []
+        held = [np.flatnonzero(label == c) for c in range(classes)]
+        for o in range(order, 0, -1):
+            *_, (grams, contexts) = _hashes(symbols, place, o)
+            parts = []
+            for c in range(classes):
+                keys, first, which = np.unique(grams[held[c]], return_index=True, return_inverse=True)
+                n = np.bincount(which, times[held[c]] if o == order else None, len(keys))
+                held[c] = held[c][first]
+                known, which = np.unique(contexts[held[c]], return_inverse=True)
                 total = np.bincount(which, n, len(known))
-                alphas[o].append((keys, (n - DISCOUNT) / total[which]))
-                gammas[o].append((known, DISCOUNT * np.bincount(which, minlength=len(known)) / total))
-        keys, which = np.unique(grams[0], return_inverse=True)
+                parts.append(((keys, (n - DISCOUNT) / total[which]),
+                              (known, DISCOUNT * np.bincount(which, minlength=len(known)) / total)))
+            alphas.insert(0, _joined([a for a, _ in parts], 0))
+            gammas.insert(0, _joined([g for _, g in parts], 1))
+        keys, which = np.unique(grams, return_inverse=True)
         n = np.bincount(which, times, len(keys))
         scale = times.sum() + len(keys) + 1
-        return cls([_joined(a, 0) for a in alphas], [_joined(g, 1) for g in gammas],
-                   (keys, ((n + 1) / scale)[:, None].astype(np.float32)), 1 / scale)
+        return cls(alphas, gammas, (keys, ((n + 1) / scale)[:, None].astype(np.float32)), 1 / scale)
 
     def log_probability(self, symbols: np.ndarray, place: np.ndarray) -> np.ndarray:
         """Natural log probability of each symbol in its context, one column per class."""
-        grams, contexts = _hashes(symbols, place, len(self.grams))
-        p = _find(*self.shared, grams[0], self.unseen)
-        for o, (alpha, gamma) in enumerate(zip(self.grams, self.contexts, strict=True)):
-            p = _find(*alpha, grams[o], 0) + _find(*gamma, contexts[o], 1) * p
+        p = None
+        for (grams, contexts), alpha, gamma in zip(_hashes(symbols, place, len(self.grams)), self.grams, self.contexts, strict=True):
+            p = _find(*self.shared, grams, self.unseen) if p is None else p
+            p = _find(*alpha, grams, 0) + _find(*gamma, contexts, 1) * p
         return np.log(p)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from promiselens.llm import letters
 from promiselens.llm.kneser_ney import KneserNey
 from promiselens.llm.rows import labelled_sample, one_array, per_text, read_table
-from promiselens.llm.texts import slices, totals
+from promiselens.llm.texts import SLICE_BYTES, slices, totals
 
 #: The models learn from at most so many labelled texts of each language.
 SAMPLE_PER_LANGUAGE = 600
@@ -74,7 +74,7 @@ def fit(texts: pa.Array, languages: list[str]) -> LanguageModel:
     limits = np.full(len(names), np.inf)
     if (turn == 3).any():
         parts = [_cross_entropy(model, rows.column("text")) for rows in
-                 slices([pa.record_batch([texts.filter(pa.array(turn == 3))], names=["text"])])]
+                 slices([pa.record_batch([texts.filter(pa.array(turn == 3))], names=["text"])], limit=SLICE_BYTES // 8)]
         entropy, known = (np.concatenate(x) for x in zip(*parts, strict=True))
         for c in range(len(names)):
             own = entropy[known & (label[turn == 3] == c), c]

@@ -6,13 +6,14 @@ word of a slice once and texts add up the scores of their words.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
 from promiselens.llm.kneser_ney import KneserNey
-from promiselens.llm.texts import SPACED, SpanHash, cut, flat, slices, spans, totals
+from promiselens.llm.texts import SLICE_BYTES, SPACED, SpanHash, cut, flat, slices, spans, totals
 
 
 @dataclass(frozen=True)
@@ -44,16 +45,19 @@ class Words:
 
 def fit(texts: pa.Array, label: np.ndarray, classes: int, order: int) -> KneserNey:
     """A character model per class from labelled texts; every occurrence of a word counts."""
-    parts = []
-    for rows in slices([pa.record_batch([texts, pa.array(label)], names=["text", "label"])]):
+    found: Counter[tuple[str, int]] = Counter()
+    for rows in slices([pa.record_batch([texts, pa.array(label)], names=["text", "label"])], limit=SLICE_BYTES // 8):
         words = words_of(rows.column("text"))
+        spelled = words.symbols.astype(np.uint32).tobytes().decode("utf-32-le").split("\n")
         owner = np.repeat(rows.column("label").to_numpy(), np.diff(words.firsts))
         pairs, times = np.unique(words.which * classes + owner, return_counts=True)
-        word, owner = np.divmod(pairs, classes)
-        sizes = np.diff(words.edges)[word]
-        index = np.arange(sizes.sum()) + np.repeat(words.edges[:-1][word] - (np.cumsum(sizes) - sizes), sizes)
-        parts.append((words.symbols[index], words.place[index], np.repeat(owner, sizes), np.repeat(times, sizes)))
-    symbols, place, owner, times = (np.concatenate(x) for x in zip(*parts, strict=True))
+        for pair, n in zip(pairs.tolist(), times.tolist(), strict=True):
+            found[spelled[pair // classes], pair % classes] += n
+    joined = "".join(word + "\n" for word, _ in found)
+    symbols = np.frombuffer(joined.encode("utf-32-le"), np.uint32).astype(np.uint64)
+    sizes = np.diff(np.flatnonzero(symbols == 10), prepend=-1)
+    place = np.arange(len(symbols)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    owner, times = (np.repeat(np.array(x, np.int64), sizes) for x in ([c for _, c in found], list(found.values())))
     return KneserNey.fit(symbols, place, owner, times, classes, order)
 
 

@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from promiselens.llm import letters
 from promiselens.llm.kneser_ney import KneserNey
 from promiselens.llm.rows import labelled_sample, one_array, per_text, read_table, where_text
-from promiselens.llm.texts import slices
+from promiselens.llm.texts import SLICE_BYTES, slices
 
 #: The models learn from at most so many labelled texts of each class.
-SAMPLE_PER_CLASS = 1500
+SAMPLE_PER_CLASS = 1000
 ORDER = 5
 WINDOW_WORDS = 8
 REJECT_AT = 0.5
@@ -82,7 +82,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, share: float) -> ToxicityModel:
     learned = ~kept_out if not kept_out.all() else kept_out
     model = letters.fit(texts.filter(pa.array(learned)), toxic[learned], 2, ORDER)
     parts = [worst_passage(model, rows.column("text")) for rows in
-             slices([pa.record_batch([texts.filter(pa.array(kept_out))], names=["text"])])]
+             slices([pa.record_batch([texts.filter(pa.array(kept_out))], names=["text"])], limit=SLICE_BYTES // 8)]
     worst, known = (np.concatenate(x) for x in zip(*parts, strict=True))
     slope, shift = _logistic(worst[known], toxic[kept_out][known], share)
     return ToxicityModel(model, slope, shift, share)
