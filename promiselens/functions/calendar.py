@@ -6,11 +6,10 @@ of business days in ``[start, end)`` is computed in closed form:
     bd(start, end) = W(end) - W(start) - (H(end) - H(start))   when end > start, else 0
 
 where ``W(d)`` counts weekdays before ``d`` from the day number of ``d``, and
-``H(d)`` counts weekday holidays before ``d``.  ``H`` is read from a
-cumulative index carried by the one-row calendar (see
-:func:`promiselens.operators.calendar.calendar_index`): one array lookup per
-row, so the whole count is a handful of generated-code arithmetic and no day
-series or per-holiday loop runs per line.  A reversed, empty or null range
+``H(d)`` counts weekday holidays before ``d``.  ``H`` is read from the one-row
+calendar (see :func:`promiselens.operators.calendar.calendar_index`), which
+holds for every year the holidays before it and its own ones: a row looks up
+one year and compares its few holidays.  A reversed, empty or null range
 counts 0.
 """
 
@@ -20,8 +19,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Columns of the indexed calendar row.
-CAL_START = "_cal_start"
-CAL_CUMULATIVE = "_cal_cumulative"
+CAL_FIRST_YEAR = "_cal_first_year"
+CAL_YEARS = "_cal_years"
 CAL_TOTAL = "_cal_total"
 
 
@@ -47,12 +46,13 @@ def is_weekday(d) -> Column:
 def holidays_before(d) -> Column:
     """Weekday holidays strictly before ``d``, from the indexed calendar columns."""
     d = _col(d)
-    start, cum, total = F.col(CAL_START), F.col(CAL_CUMULATIVE), F.col(CAL_TOTAL)
-    offset = F.datediff(d, start)
+    first, years = F.col(CAL_FIRST_YEAR), F.col(CAL_YEARS)
+    year = F.get(years, F.year(d) - first)
+    within = F.size(F.filter(year["days"], lambda h: h < d))
     return (
-        F.when(start.isNull() | (offset <= 0), F.lit(0))
-        .when(offset >= F.size(cum), total)
-        .otherwise(cum[offset])
+        F.when(first.isNull() | (F.year(d) < first), F.lit(0))
+        .when(year.isNull(), F.col(CAL_TOTAL))
+        .otherwise(year["before"] + within)
     )
 
 
@@ -65,14 +65,3 @@ def business_days(start, end) -> Column:
     raw = (weekdays_before(end) - weekdays_before(start)
            - (holidays_before(end) - holidays_before(start)))
     return F.when(end > start, raw).otherwise(F.lit(0)).cast("bigint")
-
-
-def business_days_scan(start, end, holidays) -> Column:
-    """The same count by scanning a holiday array per row (reference formulation for tests)."""
-    start, end, holidays = _col(start), _col(end), _col(holidays)
-    in_range = F.filter(
-        F.array_distinct(holidays),
-        lambda h: h.isNotNull() & (h >= start) & (h < end) & is_weekday(h),
-    )
-    raw = weekdays_before(end) - weekdays_before(start) - F.size(in_range)
-    return F.when(end > start, raw).otherwise(F.lit(0)).cast("bigint")

@@ -3,7 +3,8 @@
 Upstream ids and clock times arrive as text.  The load reads them with strict
 rules; here every rule is a pattern test followed by a ``try_cast``, so a bad
 value becomes null instead of failing the job, and the whole conversion stays
-inside whole-stage code generation.
+inside whole-stage code generation.  Patterns end at the very end of the text
+(``\\z``), so a text with a line break after its last digit is not a number.
 """
 
 from __future__ import annotations
@@ -12,13 +13,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign then digits only.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # Optional sign then 1 to 19 digits (the strict form checked on raw inputs).
-STRICT_INTEGER_TEXT = r"^[+-]?[0-9]{1,19}$"
+STRICT_INTEGER_TEXT = r"^[+-]?[0-9]{1,19}\z"
 # Optional sign, digits with an optional fraction, or a bare fraction.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Clock time hour:minute:second, one or two digits each, within a day.
-CLOCK_TEXT = r"^([01]?[0-9]|2[0-3]):([0-5]?[0-9]):([0-5]?[0-9])$"
+CLOCK_TEXT = r"^([01]?[0-9]|2[0-3]):([0-5]?[0-9]):([0-5]?[0-9])\z"
 
 
 def _col(c) -> Column:

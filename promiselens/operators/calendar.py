@@ -5,59 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pyspark.sql.window import Window
+
 from promiselens.functions.calendar import (
-    CAL_CUMULATIVE,
-    CAL_START,
+    CAL_FIRST_YEAR,
     CAL_TOTAL,
+    CAL_YEARS,
     business_days,
     is_weekday,
 )
 
 CALENDAR_COLUMN = "holidays"
-# Longest span of holiday dates the cumulative index accepts (about 200 years).
-MAX_CALENDAR_DAYS = 73_100
-
 
-def holiday_calendar(holidays: DataFrame, max_size: int = 100_000) -> DataFrame:
-    """One row holding the distinct non-null holiday dates, ascending.
 
-    The row is meant to be broadcast next to every line, so its size is
-    checked inside the plan: a calendar of more than ``max_size`` dates fails
-    the job instead of being shipped to every executor.
-    """
-    dates = F.array_sort(F.collect_set("holiday"))
-    checked = F.when(
-        F.size(dates) > F.lit(max_size),
-        F.raise_error(F.lit(f"holiday calendar holds more than {max_size} dates")),
-    ).otherwise(dates)
-    return holidays.agg(checked.alias(CALENDAR_COLUMN))
+def holiday_calendar(holidays: DataFrame) -> DataFrame:
+    """One row holding the distinct non-null holiday dates, ascending."""
+    return holidays.agg(F.array_sort(F.collect_set("holiday")).alias(CALENDAR_COLUMN))
 
 
-def calendar_index(calendar: DataFrame, max_days: int = MAX_CALENDAR_DAYS) -> DataFrame:
-    """Add a cumulative weekday-holiday index to the one-row calendar.
+def calendar_index(calendar: DataFrame) -> DataFrame:
+    """The one-row calendar indexed by year.
 
-    ``_cal_cumulative[i]`` is the number of weekday holidays before
-    ``_cal_start + i`` over the span of the holiday dates, so business-day
-    counts need one array lookup per row.  Built once, on one row; its length
-    is the span in days, checked against ``max_days``.
+    Entry ``i`` of the index holds the weekday holidays of the year
+    ``first + i`` and how many lie before that year.  A year has at most 262 of
+    them, so the range of valid dates bounds the row's size, whatever the table
+    holds.
     """
-    hols = F.col(CALENDAR_COLUMN)
-    weekday_hols = F.filter(hols, lambda h: is_weekday(h))
-    start = F.try_element_at(hols, F.lit(1))
-    span = F.datediff(F.try_element_at(hols, F.lit(-1)), start)
-    checked_span = F.when(
-        span > F.lit(max_days),
-        F.raise_error(F.lit(f"holiday dates span more than {max_days} days")),
-    ).otherwise(span)
-    cumulative = F.transform(
-        F.sequence(F.lit(0), checked_span),
-        lambda i: F.size(F.filter(weekday_hols, lambda h: h < F.date_add(start, i))),
-    )
-    return calendar.select(
-        CALENDAR_COLUMN,
-        start.alias(CAL_START),
-        F.when(start.isNull(), F.array().cast("array<int>")).otherwise(cumulative).alias(CAL_CUMULATIVE),
-        F.size(weekday_hols).alias(CAL_TOTAL),
+    days = calendar.select(F.explode(CALENDAR_COLUMN).alias("day")).where(is_weekday("day"))
+    years = days.groupBy(F.year("day").alias("year")).agg(F.array_sort(F.collect_set("day")).alias("days"))
+    span = years.agg(F.min("year").alias("first"), F.max("year").alias("last"))
+    every = span.where("first is not null").select(F.explode(F.sequence("first", "last")).alias("year"))
+    filled = every.join(years, "year", "left").withColumn("days", F.coalesce("days", F.array().cast("array<date>")))
+    earlier = Window.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    counted = filled.withColumn("before", F.coalesce(F.sum(F.size("days")).over(earlier), F.lit(0)))
+    indexed = F.array_sort(F.collect_list(F.struct("year", "before", "days")))
+    return counted.agg(
+        F.min("year").alias(CAL_FIRST_YEAR),
+        indexed.alias(CAL_YEARS),
+        F.coalesce(F.sum(F.size("days")), F.lit(0)).alias(CAL_TOTAL),
     )
 
 

@@ -62,7 +62,7 @@ class PromisePlan:
     @cached_property
     def calendar(self) -> DataFrame:
         return calendar.calendar_index(
-            calendar.holiday_calendar(self.inputs.holidays, self.cfg.max_holidays))
+            calendar.holiday_calendar(self.inputs.holidays))
 
     @cached_property
     def cadence(self) -> DataFrame:
