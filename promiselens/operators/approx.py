@@ -1,8 +1,7 @@
 """Approximate answers with bounded error, and a reproducible audit sample.
 
-Distinct counts use HyperLogLog++ sketches at a 0.5% relative standard
-deviation, whose fixed-size registers merge across partitions, so the
-estimate costs one pass and a tiny shuffle whatever the data size.  Quantiles
+Distinct counts use HyperLogLog sketches, which merge across partitions, so the
+estimate costs one pass and a small shuffle whatever the data size.  Quantiles
 use Spark's percentile sketch with a rank error of at most 1/10,000.
 """
 
@@ -14,9 +13,9 @@ from pyspark.sql import functions as F
 from promiselens.operators.reports import late, month_of, ratio
 from promiselens.sources.schemas import FACT_VIEW_COLUMNS
 
-# Relative standard deviation of the distinct-count sketches: 2% is four
-# standard deviations away.
-DISTINCT_RSD = 0.005
+# Size of the distinct-count sketches, as a power of two: small groups are
+# counted exactly, and large ones with a relative standard deviation of 0.4%.
+SKETCH_BITS = 16
 # Rank accuracy of the quantile sketch (rank error at most 1/accuracy).
 QUANTILE_ACCURACY = 10_000
 
@@ -25,8 +24,8 @@ def approx_late_order_count(fact: DataFrame) -> DataFrame:
     """Estimated distinct late orders and late containers (one row, 0 when none)."""
     lt = fact.where(late())
     return lt.agg(
-        F.approx_count_distinct("order_uid", DISTINCT_RSD).cast("double").alias("late_orders"),
-        F.approx_count_distinct("container_uid", DISTINCT_RSD).cast("double").alias("late_containers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("order_uid", SKETCH_BITS)).cast("double").alias("late_orders"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("container_uid", SKETCH_BITS)).cast("double").alias("late_containers"),
     )
 
 
@@ -46,7 +45,7 @@ def approx_distinct_late_articles(fact: DataFrame) -> DataFrame:
     """Per promised month: estimated number of distinct articles with late lines."""
     lt = fact.where(late() & F.col("article").isNotNull())
     return lt.groupBy(month_of("promised_date").alias("month")).agg(
-        F.approx_count_distinct("article", DISTINCT_RSD).cast("double").alias("articles"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("article", SKETCH_BITS)).cast("double").alias("articles"))
 
 
 def heavy_hitter_suppliers(fact_rows: DataFrame, threshold: float = 0.05) -> DataFrame:
@@ -63,15 +62,6 @@ def heavy_hitter_suppliers(fact_rows: DataFrame, threshold: float = 0.05) -> Dat
     return shares.where(F.col("supplier").isNotNull() & (F.col("share") >= threshold))
 
 
-HEAVY_HITTER_SUPPLIERS_SQL = """
-SELECT supplier, share FROM (
-    SELECT supplier, count(*) / sum(count(*)) OVER () AS share
-    FROM fact WHERE late_kpi > 0 AND starts_with(responsibility, 'SUPPLY_')
-    GROUP BY supplier)
-WHERE supplier IS NOT NULL AND share >= 0.05
-"""
-
-
 def stratified_audit_sample(fact: DataFrame, n: int = 5, seed: int = 7) -> DataFrame:
     """``min(n, count)`` fact rows of each responsibility code, the same for the same seed.
 

@@ -289,89 +289,3 @@ def transport_cause(attached: DataFrame, cfg: PromiseConfig) -> DataFrame:
 def responsibility(attached: DataFrame, cfg: PromiseConfig) -> DataFrame:
     """Every attached line with exactly one responsibility code."""
     return attached.select(*LINE_ID, responsibility_column(cfg).alias("responsibility"))
-
-
-# Over the CTEs of plans/promise_fact.sql.
-PAYMENT_HOLD_SQL = """
-SELECT store, order_no, order_date, line_no, article, container_uid, validated_at, allocated_at,
-       date_diff('minute', validated_at, COALESCE(allocated_at, p.as_of)) AS hold_minutes,
-       CAST(CASE WHEN validated_at IS NULL THEN NULL
-                 WHEN date_diff('minute', validated_at, COALESCE(allocated_at, p.as_of)) > 60 THEN 1
-                 ELSE 0 END AS BIGINT) AS payment_hold
-FROM promise_lines CROSS JOIN params p
-"""
-
-WAREHOUSE_DELAY_SIGNALS_SQL = """
-SELECT store, order_no, order_date, line_no, article, container_uid, cutoff_at,
-       CAST(CASE WHEN shipped_at > cutoff_at THEN 1 ELSE 0 END AS BIGINT) AS shipped_after_cutoff,
-       CAST(CASE WHEN picking_started_at IS NOT NULL
-                  AND (date_diff('hour', dispatch_created_at, picking_started_at) > 24
-                       OR picking_started_at > cutoff_at) THEN 1 ELSE 0 END AS BIGINT) AS picking_start_late,
-       CAST(CASE WHEN outbound_late = 1
-                  AND ((block_cause = 'Cause stock bloqué entrepôt' AND blocked_days > 0)
-                       OR (block_cause IS NOT NULL AND blocked_days > 1)) THEN 1 ELSE 0 END AS BIGINT) AS blocked_at_exit
-FROM lines_x
-"""
-
-ATTACH_CAUSES_SQL = """
-SELECT store, order_no, order_date, line_no, article, container_uid, lines_in_order, reservation_lag,
-       po_delay_cause, collateral_stockout, collateral_it
-FROM attached
-"""
-
-SALES_IT_CAUSE_SQL = """
-SELECT store, order_no, order_date, line_no, article, container_uid,
-    CASE WHEN hold_minutes > 60 THEN 'SALES_PAYMENT_HOLD'
-         WHEN promise_date_error = 1 AND channel = 'MAG' AND availability_code IS NOT NULL THEN 'IT_AVAILABILITY_CALL'
-         WHEN promise_date_error = 1 AND channel = 'MAG' AND availability_code IS NULL THEN 'SALES_DATE_FORCED'
-         WHEN promise_date_error = 1 THEN 'IT_PROMISE_CALC'
-         WHEN back_ordered = 1 THEN 'IT_STOCK_MISMATCH'
-         WHEN collateral_it = 1 THEN 'IT_COLLATERAL' END AS sales_it_cause
-FROM attached_s
-"""
-
-SUPPLY_CAUSE_SQL = """
-SELECT store, order_no, order_date, line_no, article, container_uid,
-    CASE WHEN po AND warehouse_category = 'Autres' THEN 'SUPPLY_OTHER_WAREHOUSE'
-         WHEN po AND po_delay_cause >= 1 AND recv > plan THEN 'SUPPLY_PO_LATE'
-         WHEN po AND plan >= promised_date THEN 'SUPPLY_PLAN_AFTER_PROMISE'
-         WHEN po AND recv > plan THEN 'SUPPLY_RECEIPT_LATE'
-         WHEN po AND overrun AND block_cause = 'Cause stock bloqué Appro' THEN 'SUPPLY_BLOCKED_PROCUREMENT'
-         WHEN po AND overrun AND block_cause = 'Cause stock bloqué fournisseur' THEN 'SUPPLY_BLOCKED_SUPPLIER'
-         WHEN po AND dispatch_late = 1 THEN 'SUPPLY_DISPATCH_LATE'
-         WHEN collateral_stockout = 1 THEN 'SUPPLY_COLLATERAL' END AS supply_cause
-FROM attached_s
-"""
-
-WAREHOUSE_CAUSE_SQL = """
-SELECT store, order_no, order_date, line_no, article, container_uid,
-    CASE WHEN dispatch_cancelled = 1 THEN 'WH_DISPATCH_CANCELLED'
-         WHEN inbound_late = 1 THEN 'WH_INBOUND_LATE'
-         WHEN picking_late = 1 THEN 'WH_PICKING_LATE'
-         WHEN outbound_late = 1 AND ((block_cause = 'Cause stock bloqué entrepôt' AND blocked_days > 0)
-                                     OR (block_cause IS NOT NULL AND blocked_days > 1)) THEN 'WH_STOCK_BLOCKED'
-         WHEN picking_start_late AND shipped_late THEN 'WH_PICKING_NOT_STARTED'
-         WHEN shipped_late THEN 'WH_OUTBOUND_LATE' END AS warehouse_cause
-FROM attached_s
-"""
-
-TRANSPORT_CAUSE_SQL = """
-SELECT store, order_no, order_date, line_no, article, container_uid,
-    CASE WHEN shipping_data_missing = 1 THEN 'IT_SHIPPING_DATA_LOST'
-         WHEN flow_desync = 1 THEN 'TPT_FLOW_DESYNC'
-         WHEN handover_issue = 1 THEN 'TPT_HANDOVER_OVER_12H'
-         WHEN handover_issue = 2 THEN 'TPT_EDI_LATE'
-         WHEN handover_issue = 3 THEN 'TPT_EDI_ACK_MISSING'
-         WHEN not_loaded = 1 THEN 'TPT_SCANNED_NOT_LOADED'
-         WHEN pickup_late = 1 THEN 'TPT_PICKUP_LATE'
-         WHEN appointment_late = 1 THEN 'TPT_APPOINTMENT_LATE'
-         WHEN customer_choice = 1 THEN 'TPT_CUSTOMER_CHOICE'
-         WHEN damaged = 1 THEN 'TPT_DAMAGE_OR_LOSS'
-         WHEN carrier = 'En attente' AND warehouse_shipped_at IS NULL THEN 'WH_PICKING_NOT_STARTED'
-         ELSE 'TPT_TRANSIT_LATE' END AS transport_cause
-FROM attached_s
-"""
-
-RESPONSIBILITY_SQL = """
-SELECT store, order_no, order_date, line_no, article, container_uid, responsibility FROM responsible
-"""

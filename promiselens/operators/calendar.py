@@ -64,12 +64,3 @@ SELECT COALESCE(list_sort(list(DISTINCT holiday) FILTER (WHERE holiday IS NOT NU
                 CAST([] AS DATE[])) AS holidays
 FROM public_holidays
 """
-
-# Over the CTEs of plans/promise_fact.sql.
-BUSINESS_DAY_DIFF_SQL = """
-SELECT l.store, l.order_no, l.line_no, l.container_uid, l.order_date, l.promised_date,
-       CAST(CASE WHEN l.promised_date > l.order_date THEN c1.n - c0.n ELSE 0 END AS BIGINT) AS business_days
-FROM promise_lines l
-LEFT JOIN cal c0 ON c0.d = l.order_date
-LEFT JOIN cal c1 ON c1.d = l.promised_date
-"""

@@ -221,20 +221,6 @@ def collateral_it(lines: DataFrame, cfg: PromiseConfig) -> DataFrame:
     ).distinct()
 
 
-# Over the CTEs of plans/promise_fact.sql.
-SIBLING_PAIRS_SQL = """
-SELECT DISTINCT store, order_no, order_date, c_line_no AS culprit_line_no, c_article AS culprit_article,
-       c_container_no AS culprit_container_no, c_container_uid AS culprit_container_uid,
-       v_line_no AS victim_line_no, v_article AS victim_article, v_container_no AS victim_container_no,
-       v_container_uid AS victim_container_uid
-FROM pairs
-"""
-
-COLLATERAL_STOCKOUT_SQL = "SELECT * FROM stock_flags"
-
-COLLATERAL_IT_SQL = "SELECT * FROM it_flags"
-
-
 def collateral_culprits(lines: DataFrame, po_rows: DataFrame, cfg: PromiseConfig) -> DataFrame:
     """Late future-stock lines that held up siblings, with how many lines each held up.
 
@@ -276,25 +262,3 @@ def collateral_culprits(lines: DataFrame, po_rows: DataFrame, cfg: PromiseConfig
         F.col("line_no").alias("culprit_line_no"), F.col("article").alias("culprit_article"),
         held.alias("held_lines"), "supply_problem", "systems_problem",
     ).where(F.col("held_lines") > 0)
-
-
-# Over the CTEs of plans/promise_fact.sql.
-COLLATERAL_CULPRITS_SQL = """
-SELECT c.store, c.order_no, c.order_date, c.warehouse, c.dispatch_date, c.line_no AS culprit_line_no,
-       c.article AS culprit_article,
-       CAST(count(DISTINCT v.line_no) AS BIGINT) AS held_lines,
-       bool_or(COALESCE(c.warehouse_category = 'Autres'
-                        OR EXISTS (SELECT 1 FROM po WHERE po.store = c.store AND po.order_no = c.order_no
-                                   AND po.order_date = c.order_date AND po.article = c.article
-                                   AND po.po_delay_cause >= 1)
-                        OR c.plan >= c.promised_date OR c.recv > c.plan OR c.overrun
-                        OR c.dispatch_late = 1, false)) AS supply_problem,
-       bool_or(COALESCE(c.promise_date_error = 1 OR c.stuck_sourced = 1 OR c.back_ordered = 1
-                        OR c.stock_supply_issue = 1, false)) AS systems_problem
-FROM lines_s c JOIN lines_s v
-  ON c.store = v.store AND c.order_no = v.order_no AND c.order_date = v.order_date
- AND c.warehouse = v.warehouse AND c.reservation_type <> v.reservation_type AND c.line_no <> v.line_no
- AND (c.dispatch_date = v.dispatch_date OR (c.dispatch_date IS NULL AND v.dispatch_date IS NULL))
- AND v.dispatch_late = 1 AND c.reservation_type = 'PO (stock futur)' AND c.late_active = 1
-GROUP BY c.store, c.order_no, c.order_date, c.warehouse, c.dispatch_date, c.line_no, c.article
-"""

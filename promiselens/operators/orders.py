@@ -87,21 +87,3 @@ def tag_late_orders(labelled: DataFrame, late: DataFrame | None = None) -> DataF
 
 def tag_columns(tagged: DataFrame) -> DataFrame:
     return tagged.select(*LINE_ID, "order_uid", "late_order_uid")
-
-
-ROLLING_WINDOW_SQL = """
-SELECT l.* FROM promise_lines l CROSS JOIN params p WHERE l.promised_date >= p.window_start
-"""
-
-# Over the CTEs of plans/promise_fact.sql.
-LATE_ORDERS_SQL = "SELECT * FROM late_orders"
-
-LATENESS_KPIS_SQL = """
-SELECT store, order_no, order_date, line_no, article, container_uid, responsibility, late_kpi,
-       late_kpi_d1, late_kpi_d2, late_kpi_d3, late_kpi_d4, late_kpi_d5
-FROM fact
-"""
-
-TAG_LATE_ORDERS_SQL = """
-SELECT store, order_no, order_date, line_no, article, container_uid, order_uid, late_order_uid FROM fact
-"""

@@ -5,9 +5,6 @@ Each report is a grouped aggregation that Spark runs with partial
 large order) reaches its reducer as a handful of pre-aggregated rows.  Shares
 divide by totals computed on the already aggregated rows, never by a second
 pass over the fact.
-
-Each report has a plain-SQL statement (``*_SQL``) reading the CTEs of
-``plans/promise_fact.sql``; the tests run both and compare.
 """
 
 from __future__ import annotations
@@ -68,17 +65,6 @@ def supplier_reservation_lag_stats(labelled: DataFrame) -> DataFrame:
                       ratio(F.col("coded_lines"), F.col("po_lines")).alias("coded_share"))
 
 
-SUPPLIER_RESERVATION_LAG_STATS_SQL = """
-SELECT supplier, count(*) AS po_lines, avg(reservation_lag) AS mean_lag,
-       max(reservation_lag) AS max_lag,
-       CAST(count(*) FILTER (WHERE po_delay_cause >= 1) AS BIGINT) AS coded_lines,
-       count(*) FILTER (WHERE po_delay_cause >= 1) / count(*) AS coded_share
-FROM labelled
-WHERE reservation_type = 'PO (stock futur)' AND reservation_lag IS NOT NULL
-GROUP BY supplier
-"""
-
-
 def top_late_suppliers(fact_rows: DataFrame, n: int = 20) -> DataFrame:
     """The suppliers with the most late lines blamed on supply."""
     counts = (
@@ -89,15 +75,6 @@ def top_late_suppliers(fact_rows: DataFrame, n: int = 20) -> DataFrame:
     return top_n(counts, "supplier", "late_lines", n)
 
 
-TOP_LATE_SUPPLIERS_SQL = """
-SELECT supplier, late_lines, CAST(row_number() OVER (ORDER BY late_lines DESC, supplier) AS BIGINT) AS rank
-FROM (SELECT supplier, count(*) AS late_lines FROM fact
-      WHERE late_kpi > 0 AND starts_with(responsibility, 'SUPPLY_') AND supplier IS NOT NULL
-      GROUP BY supplier)
-QUALIFY row_number() OVER (ORDER BY late_lines DESC, supplier) <= 20
-"""
-
-
 def top_late_articles(fact: DataFrame, n: int = 20) -> DataFrame:
     """The articles with the most late lines, customer choice excluded by the measure."""
     counts = (
@@ -107,14 +84,6 @@ def top_late_articles(fact: DataFrame, n: int = 20) -> DataFrame:
     return top_n(counts, "article", "late_lines", n)
 
 
-TOP_LATE_ARTICLES_SQL = """
-SELECT article, late_lines, CAST(row_number() OVER (ORDER BY late_lines DESC, article) AS BIGINT) AS rank
-FROM (SELECT article, count(*) AS late_lines FROM fact
-      WHERE late_kpi > 0 AND article IS NOT NULL GROUP BY article)
-QUALIFY row_number() OVER (ORDER BY late_lines DESC, article) <= 20
-"""
-
-
 # ---------------------------------------------------------------- carriers, warehouses, channels
 
 def carrier_lateness(fact_rows: DataFrame) -> DataFrame:
@@ -127,14 +96,6 @@ def carrier_lateness(fact_rows: DataFrame) -> DataFrame:
     )
 
 
-CARRIER_LATENESS_SQL = """
-SELECT carrier, count(*) AS lines, count(shipped_at) AS shipped_lines,
-       CAST(count(*) FILTER (WHERE late_kpi > 0) AS BIGINT) AS late_lines,
-       CAST(count(*) FILTER (WHERE late_kpi > 0 AND starts_with(responsibility, 'TPT_')) AS BIGINT) AS transport_late_lines
-FROM fact GROUP BY carrier
-"""
-
-
 def warehouse_lateness_by_month(fact_rows: DataFrame) -> DataFrame:
     """Per warehouse and promised month: lines, late lines, late lines blamed on the warehouse."""
     return fact_rows.groupBy("warehouse", month_of("promised_date").alias("month")).agg(
@@ -144,14 +105,6 @@ def warehouse_lateness_by_month(fact_rows: DataFrame) -> DataFrame:
     )
 
 
-WAREHOUSE_LATENESS_BY_MONTH_SQL = """
-SELECT warehouse, CAST(date_trunc('month', promised_date) AS DATE) AS month, count(*) AS lines,
-       CAST(count(*) FILTER (WHERE late_kpi > 0) AS BIGINT) AS late_lines,
-       CAST(count(*) FILTER (WHERE late_kpi > 0 AND starts_with(responsibility, 'WH_')) AS BIGINT) AS warehouse_late_lines
-FROM fact GROUP BY ALL
-"""
-
-
 def payment_hold_rate_by_channel(held: DataFrame) -> DataFrame:
     """Per channel: lines in the window, lines held for payment, and their share.
 
@@ -165,16 +118,6 @@ def payment_hold_rate_by_channel(held: DataFrame) -> DataFrame:
     return agg.withColumn("hold_rate", ratio(F.col("held_lines"), F.col("lines")))
 
 
-PAYMENT_HOLD_RATE_BY_CHANNEL_SQL = """
-SELECT channel, count(*) AS lines,
-       CAST(count(*) FILTER (WHERE date_diff('minute', validated_at, COALESCE(allocated_at, p.as_of)) > 60) AS BIGINT) AS held_lines,
-       count(*) FILTER (WHERE date_diff('minute', validated_at, COALESCE(allocated_at, p.as_of)) > 60) / count(*) AS hold_rate
-FROM promise_lines CROSS JOIN params p
-WHERE promised_date >= p.window_start
-GROUP BY channel
-"""
-
-
 # ---------------------------------------------------------------- orders
 
 def order_lateness_summary(fact_rows: DataFrame) -> DataFrame:
@@ -190,17 +133,6 @@ def order_lateness_summary(fact_rows: DataFrame) -> DataFrame:
     )
 
 
-ORDER_LATENESS_SUMMARY_SQL = """
-SELECT store, order_no, order_date, max(order_uid) AS order_uid, count(*) AS lines,
-       CAST(count(*) FILTER (WHERE late = 1) AS BIGINT) AS late_lines,
-       CAST(count(*) FILTER (WHERE cancelled = 1) AS BIGINT) AS cancelled_lines,
-       CAST(count(*) FILTER (WHERE responsibility = 'TPT_CUSTOMER_CHOICE') AS BIGINT) AS choice_lines,
-       count(DISTINCT responsibility) AS codes,
-       CAST(max(CASE WHEN late_order_uid IS NOT NULL THEN 1 ELSE 0 END) AS BIGINT) AS is_late_order
-FROM fact GROUP BY store, order_no, order_date
-"""
-
-
 def collateral_impact_by_order(labelled: DataFrame) -> DataFrame:
     """Orders in the window where a sibling's supply or systems problem held up lines."""
     agg = labelled.groupBy(*ORDER_KEY).agg(
@@ -211,15 +143,6 @@ def collateral_impact_by_order(labelled: DataFrame) -> DataFrame:
     return agg.where((F.col("stockout_lines") > 0) | (F.col("it_lines") > 0))
 
 
-COLLATERAL_IMPACT_BY_ORDER_SQL = """
-SELECT store, order_no, order_date, count(*) AS lines,
-       CAST(count(*) FILTER (WHERE collateral_stockout = 1) AS BIGINT) AS stockout_lines,
-       CAST(count(*) FILTER (WHERE collateral_it = 1) AS BIGINT) AS it_lines
-FROM labelled GROUP BY store, order_no, order_date
-HAVING count(*) FILTER (WHERE collateral_stockout = 1) > 0 OR count(*) FILTER (WHERE collateral_it = 1) > 0
-"""
-
-
 def late_order_rate_by_month(fact: DataFrame) -> DataFrame:
     """Per order month: distinct orders, distinct late orders and their rate."""
     agg = fact.where(F.col("order_date").isNotNull()).groupBy(month_of("order_date").alias("month")).agg(
@@ -229,15 +152,6 @@ def late_order_rate_by_month(fact: DataFrame) -> DataFrame:
     return agg.withColumn("late_order_rate", ratio(F.col("late_orders"), F.col("orders")))
 
 
-LATE_ORDER_RATE_BY_MONTH_SQL = """
-SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, count(DISTINCT order_uid) AS orders,
-       count(DISTINCT late_order_uid) AS late_orders,
-       CASE WHEN count(DISTINCT order_uid) <> 0
-            THEN count(DISTINCT late_order_uid) / count(DISTINCT order_uid) END AS late_order_rate
-FROM fact WHERE order_date IS NOT NULL GROUP BY 1
-"""
-
-
 # ---------------------------------------------------------------- mixes and rates over time
 
 def responsibility_mix_by_month(fact: DataFrame) -> DataFrame:
@@ -250,14 +164,6 @@ def responsibility_mix_by_month(fact: DataFrame) -> DataFrame:
     return agg.withColumn("share", ratio(F.col("lines"), month_total))
 
 
-RESPONSIBILITY_MIX_BY_MONTH_SQL = """
-SELECT month, responsibility, lines, late_lines, lines / sum(lines) OVER (PARTITION BY month) AS share
-FROM (SELECT CAST(date_trunc('month', promised_date) AS DATE) AS month, responsibility, count(*) AS lines,
-             CAST(count(*) FILTER (WHERE late_kpi > 0) AS BIGINT) AS late_lines
-      FROM fact GROUP BY 1, 2)
-"""
-
-
 def late_rate_by_store_week(fact_rows: DataFrame) -> DataFrame:
     """Per store and promised week: lines, late lines and their rate."""
     agg = fact_rows.groupBy("store", week_of("promised_date").alias("week")).agg(
@@ -267,13 +173,6 @@ def late_rate_by_store_week(fact_rows: DataFrame) -> DataFrame:
     return agg.withColumn("late_rate", ratio(F.col("late_lines"), F.col("lines")))
 
 
-LATE_RATE_BY_STORE_WEEK_SQL = """
-SELECT store, CAST(promised_date - CAST(isodow(promised_date) - 1 AS INTEGER) AS DATE) AS week,
-       count(*) AS lines, CAST(count(*) FILTER (WHERE late_active = 1) AS BIGINT) AS late_lines,
-       count(*) FILTER (WHERE late_active = 1) / count(*) AS late_rate
-FROM fact GROUP BY 1, 2
-"""
-
 # Responsibility families by code prefix.
 FAMILY_PREFIXES = [("SALES_", "SALES"), ("IT_", "IT"), ("SUPPLY_", "SUPPLY"), ("WH_", "WAREHOUSE"),
                    ("TPT_", "TRANSPORT")]
@@ -296,20 +195,6 @@ def cause_family_share_by_week(fact: DataFrame) -> DataFrame:
     return agg.withColumn("share", ratio(F.col("late_lines"), week_total))
 
 
-CAUSE_FAMILY_SHARE_BY_WEEK_SQL = """
-SELECT week, family, late_lines, late_lines / sum(late_lines) OVER (PARTITION BY week) AS share
-FROM (SELECT CAST(promised_date - CAST(isodow(promised_date) - 1 AS INTEGER) AS DATE) AS week,
-             CASE WHEN starts_with(responsibility, 'SALES_') THEN 'SALES'
-                  WHEN starts_with(responsibility, 'IT_') THEN 'IT'
-                  WHEN starts_with(responsibility, 'SUPPLY_') THEN 'SUPPLY'
-                  WHEN starts_with(responsibility, 'WH_') THEN 'WAREHOUSE'
-                  WHEN starts_with(responsibility, 'TPT_') THEN 'TRANSPORT'
-                  ELSE 'OTHER' END AS family,
-             count(*) AS late_lines
-      FROM fact WHERE late_kpi > 0 GROUP BY 1, 2)
-"""
-
-
 def kpi_day_buckets_by_store(fact: DataFrame) -> DataFrame:
     """Per store: lines and the sums of the six lateness measures."""
     sums = [F.sum("late_kpi").alias("late")] + [
@@ -318,15 +203,6 @@ def kpi_day_buckets_by_store(fact: DataFrame) -> DataFrame:
     return fact.groupBy("store").agg(F.count(F.lit(1)).alias("lines"), *sums)
 
 
-KPI_DAY_BUCKETS_BY_STORE_SQL = """
-SELECT store, count(*) AS lines, CAST(sum(late_kpi) AS BIGINT) AS late,
-       CAST(sum(late_kpi_d1) AS BIGINT) AS late_d1, CAST(sum(late_kpi_d2) AS BIGINT) AS late_d2,
-       CAST(sum(late_kpi_d3) AS BIGINT) AS late_d3, CAST(sum(late_kpi_d4) AS BIGINT) AS late_d4,
-       CAST(sum(late_kpi_d5) AS BIGINT) AS late_d5
-FROM fact GROUP BY store
-"""
-
-
 def promise_horizon_by_store(horizons: DataFrame) -> DataFrame:
     """Per store and order month: lines and the mean and longest promised horizon in business days."""
     return (
@@ -340,18 +216,6 @@ def promise_horizon_by_store(horizons: DataFrame) -> DataFrame:
     )
 
 
-PROMISE_HORIZON_BY_STORE_SQL = """
-SELECT l.store, CAST(date_trunc('month', l.order_date) AS DATE) AS month, count(*) AS lines,
-       avg(CASE WHEN l.promised_date > l.order_date THEN c1.n - c0.n ELSE 0 END) AS mean_business_days,
-       CAST(max(CASE WHEN l.promised_date > l.order_date THEN c1.n - c0.n ELSE 0 END) AS BIGINT) AS max_business_days
-FROM promise_lines l
-LEFT JOIN cal c0 ON c0.d = l.order_date
-LEFT JOIN cal c1 ON c1.d = l.promised_date
-WHERE l.order_date IS NOT NULL AND l.promised_date IS NOT NULL
-GROUP BY 1, 2
-"""
-
-
 # ---------------------------------------------------------------- audits of the load
 
 def late_counts(fact: DataFrame) -> DataFrame:
@@ -363,12 +227,6 @@ def late_counts(fact: DataFrame) -> DataFrame:
     )
 
 
-LATE_COUNTS_SQL = """
-SELECT count(DISTINCT order_uid) AS late_orders, count(DISTINCT container_uid) AS late_containers
-FROM fact WHERE late_kpi > 0
-"""
-
-
 def order_drilldown(fact: DataFrame, order_uids: list[str] | None = None) -> DataFrame:
     """Fact rows of the chosen orders with their late order and late container ids.
 
@@ -389,16 +247,6 @@ def order_drilldown(fact: DataFrame, order_uids: list[str] | None = None) -> Dat
     })
 
 
-ORDER_DRILLDOWN_LATE_SQL = """
-SELECT store, order_no, order_date, line_no, article, container_uid, promised_date, lines_in_order,
-       collateral_it, collateral_stockout, reservation_lag, po_delay_cause, responsibility, late_kpi,
-       late_kpi_d1, late_kpi_d2, late_kpi_d3, late_kpi_d4, late_kpi_d5, order_uid, late_order_uid,
-       CASE WHEN late_kpi > 0 THEN order_uid END AS late_order_id,
-       CASE WHEN late_kpi > 0 THEN container_uid END AS late_container_id
-FROM fact WHERE order_uid IN (SELECT late_order_uid FROM fact WHERE late_order_uid IS NOT NULL)
-"""
-
-
 def duplicate_staging_rows(lines: DataFrame) -> DataFrame:
     """Staged rows loaded more than once, identical in every column."""
     groups = lines.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
@@ -425,16 +273,6 @@ def fact_row_multiplication(fact: DataFrame) -> DataFrame:
     return groups.where(F.col("rows") > 1)
 
 
-FACT_ROW_MULTIPLICATION_SQL = """
-SELECT store, order_no, order_date, article, container_uid, count(*) AS rows,
-       count(DISTINCT reservation_lag) AS lags, count(DISTINCT po_delay_cause) AS codes
-FROM fact
-WHERE store IS NOT NULL AND order_no IS NOT NULL AND order_date IS NOT NULL
-  AND article IS NOT NULL AND container_uid IS NOT NULL
-GROUP BY ALL HAVING count(*) > 1
-"""
-
-
 def cadence_coverage_gaps(lines: DataFrame, cadence: DataFrame, flow: str = "CC") -> DataFrame:
     """Store and supplier pairs of late lines with no customer-order delivery schedule."""
     sched = cadence.where(F.col("flow") == F.lit(flow)).select(
@@ -481,17 +319,6 @@ def unmatched_reservations(lines: DataFrame, first_res: DataFrame, web_store: st
         F.count(F.lit(1)).alias("rows"))
 
 
-UNMATCHED_RESERVATIONS_SQL = """
-SELECT order_no, order_date, line_no, article, count(*) AS rows
-FROM promise_lines l
-WHERE store = '380'
-  AND NOT EXISTS (SELECT 1 FROM first_res fr
-                  WHERE l.store = lpad(CAST(fr.store_no AS VARCHAR), 3, '0') AND l.order_no = fr.order_no
-                    AND l.line_no = fr.line_no AND l.article = fr.article)
-GROUP BY ALL
-"""
-
-
 def first_reservation_ties(first_res: DataFrame) -> DataFrame:
     """Web-store lines that kept more than one first reservation."""
     groups = first_res.groupBy("store_no", "order_no", "line_no", "article").agg(
@@ -500,10 +327,3 @@ def first_reservation_ties(first_res: DataFrame) -> DataFrame:
         F.count_distinct("created_at").alias("creation_times"),
     )
     return groups.where(F.col("rows") > 1)
-
-
-FIRST_RESERVATION_TIES_SQL = """
-SELECT store_no, order_no, line_no, article, count(*) AS rows,
-       count(DISTINCT reservation_id) AS reservations, count(DISTINCT created_at) AS creation_times
-FROM first_res GROUP BY ALL HAVING count(*) > 1
-"""

@@ -202,8 +202,8 @@ def first_reservation_of(first: DataFrame) -> DataFrame:
     return _decode_first(first)
 
 
-# Plain-SQL statements of the jobs above (DuckDB, over the raw tables or the
-# CTEs of plans/promise_fact.sql), used by the tests as a second formulation.
+# Plain-SQL statements of jobs above (DuckDB, over the raw tables), used by the
+# tests as a second formulation.
 ORDER_REF_DECODE_SQL = """
 SELECT order_id, order_ref, business_unit, snapshot_date,
        substring(order_ref, 1, 3) AS unit_code, substring(order_ref, 5, 3) AS store_code,
@@ -245,6 +245,3 @@ WHERE reservation_id IS NOT NULL AND business_unit = '001' AND substring(order_r
 SNAPSHOT_SCAN_SQL = """
 SELECT * FROM allocation_snapshots WHERE snapshot_date >= DATE '2020-01-01'
 """
-
-# Over the CTEs of plans/promise_fact.sql.
-FIRST_RESERVATION_SQL = "SELECT * FROM first_res"

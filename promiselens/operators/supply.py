@@ -171,24 +171,6 @@ SELECT store_no, supplier, hour_mon, hour_tue, hour_wed, hour_thu, hour_fri,
 FROM supplier_cadence WHERE flow = 'CC'
 """
 
-# Over the CTEs of plans/promise_fact.sql.
-LINE_ENRICHMENT_SQL = "SELECT * FROM enriched"
-
-RESERVATION_LAG_SQL = """
-SELECT store, order_no, order_date, line_no, article, container_uid, reserved_at, reservation_lag
-FROM lagged
-"""
-
-PO_DELAY_CAUSE_SQL = "SELECT * FROM po"
-
-SUPPLY_DELAY_SIGNALS_SQL = """
-SELECT store, order_no, order_date, line_no, article, container_uid, recv, plan,
-       CAST(CASE WHEN plan >= promised_date THEN 1 ELSE 0 END AS BIGINT) AS planned_after_promise,
-       CAST(CASE WHEN recv > plan THEN 1 ELSE 0 END AS BIGINT) AS receipt_late,
-       CAST(CASE WHEN overrun THEN 1 ELSE 0 END AS BIGINT) AS blocked_overrun
-FROM lines_s
-"""
-
 
 def supplier_schedule_conflicts(cadence: DataFrame, flow: str = "CC") -> DataFrame:
     """Store and supplier pairs with several customer-order schedule rows.
@@ -206,11 +188,3 @@ def supplier_schedule_conflicts(cadence: DataFrame, flow: str = "CC") -> DataFra
         F.max("weekly_deliveries").alias("max_weekly_deliveries"),
     )
     return agg.where(F.col("rows") > 1)
-
-
-SUPPLIER_SCHEDULE_CONFLICTS_SQL = """
-SELECT store_no, supplier, count(*) AS rows,
-       count(DISTINCT (hour_mon, hour_tue, hour_wed, hour_thu, hour_fri)) AS schedules,
-       min(weekly_deliveries) AS min_weekly_deliveries, max(weekly_deliveries) AS max_weekly_deliveries
-FROM cadence GROUP BY store_no, supplier HAVING count(*) > 1
-"""

@@ -143,13 +143,3 @@ def attached_view(plan: PromisePlan) -> DataFrame:
 
 def responsibility_view(plan: PromisePlan) -> DataFrame:
     return attribution.responsibility(plan.attached, plan.cfg)
-
-
-# Over the CTEs of plans/promise_fact.sql.
-LABELLED_LINES_SQL = """
-SELECT store, order_no, order_date, line_no, article, container_uid, promised_date, lines_in_order,
-       collateral_it, collateral_stockout, reservation_lag, po_delay_cause, responsibility
-FROM labelled
-"""
-
-PROMISE_FACT_SQL = "SELECT " + ", ".join(FACT_VIEW_COLUMNS) + " FROM fact"

@@ -8,26 +8,11 @@ each job, used by the tests to check the DataFrame code.
 from __future__ import annotations
 
 import datetime as dt
-from functools import lru_cache
-from pathlib import Path
 from string import Template
 
-_HERE = Path(__file__).resolve().parent
-
-
-@lru_cache(maxsize=None)
-def promise_ctes() -> str:
-    """The CTE chain ending in ``fact`` (promise fact rows), as a template."""
-    return (_HERE / "promise_fact.sql").read_text()
-
 
 def render(sql: str, as_of: dt.datetime, window_months: int) -> str:
     """Fill in the run's clock and look-back window."""
     return Template(sql).substitute(
         as_of=as_of.strftime("%Y-%m-%d %H:%M:%S"), window_months=int(window_months)
     )
-
-
-def over_fact(select: str) -> str:
-    """A statement that reads the CTE chain of the promise load."""
-    return promise_ctes() + select

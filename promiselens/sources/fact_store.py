@@ -1,10 +1,10 @@
 """The promise fact table on plain Parquet, with all-or-nothing runs.
 
-Each load run writes its rows under ``data/run_id=<id>/`` and then records a
-small commit entry under ``_commits/``.  Readers only see rows of committed
-runs, so a run that stops half-way is invisible, and re-running the same run
-id overwrites its own folder before committing: the target ends with exactly
-one copy of the run's rows.
+Each attempt of a load run writes its rows to a folder of its own and then
+records a small numbered commit entry under ``_commits/`` that names the folder.
+Readers only see rows of committed attempts, so one that stops half-way is
+invisible.  When several attempts of one run commit, the first one counts and
+the others are ignored; no attempt ever touches the rows of another.
 
 A run is either an *append* (its rows add to the table) or a *replace* with a
 window start: committing it hides every earlier row promised on or after that
@@ -21,7 +21,6 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import time
 import uuid
 from dataclasses import dataclass
 
@@ -33,23 +32,24 @@ from promiselens.sources.schemas import FACT_COLUMNS
 
 @dataclass(frozen=True)
 class Commit:
-    """The commit record of one run: its id, kind, window start and commit order."""
+    """The commit record of one attempt: its run, kind, window start, commit order and folder."""
 
     run_id: str
     kind: str
     window_start: dt.date | None
     seq: int
+    attempt: str
 
     def to_json(self) -> str:
         start = self.window_start.isoformat() if self.window_start else None
         return json.dumps({"run_id": self.run_id, "kind": self.kind, "window_start": start,
-                           "seq": self.seq})
+                           "seq": self.seq, "attempt": self.attempt})
 
     @staticmethod
     def from_json(text: str) -> "Commit":
         d = json.loads(text)
         start = dt.date.fromisoformat(d["window_start"]) if d["window_start"] else None
-        return Commit(d["run_id"], d["kind"], start, int(d["seq"]))
+        return Commit(d["run_id"], d["kind"], start, int(d["seq"]), d["attempt"])
 
 
 def _fs(spark: SparkSession, path: str):
@@ -60,8 +60,8 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p
 
 
-def _write_small(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file atomically: to a hidden temporary name, then rename."""
+def _write_new(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small new file at once: to a hidden temporary name, then rename; false if the name is taken."""
     fs, final = _fs(spark, path)
     tmp = final.getParent().suffix(f"/_tmp-{uuid.uuid4().hex}")
     out = fs.create(tmp, True)
@@ -69,8 +69,10 @@ def _write_small(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(final) or not fs.rename(tmp, final):
-        raise OSError(f"could not commit {path}")
+    if not fs.exists(final) and fs.rename(tmp, final):
+        return True
+    fs.delete(tmp, False)
+    return False
 
 
 def _read_small(spark: SparkSession, folder: str) -> list[str]:
@@ -109,9 +111,14 @@ class FactTable:
         return f"{self.path}/_commits"
 
     def commits(self) -> list[Commit]:
-        """Committed runs in commit order (one small record per run, read by the driver)."""
-        records = [Commit.from_json(t) for t in _read_small(self.spark, self.commits_path)]
-        return sorted(records, key=lambda r: r.seq)
+        """The first commit of every run, in commit order (small records, read by the driver)."""
+        first: dict[str, Commit] = {}
+        for record in sorted(self._records(), key=lambda r: r.seq):
+            first.setdefault(record.run_id, record)
+        return list(first.values())
+
+    def _records(self) -> list[Commit]:
+        return [Commit.from_json(t) for t in _read_small(self.spark, self.commits_path)]
 
     def has_run(self, run_id: str) -> bool:
         return any(r.run_id == run_id for r in self.commits())
@@ -122,10 +129,10 @@ class FactTable:
         for i, run in enumerate(commits):
             later = [c.window_start for c in commits[i + 1:] if c.kind == "replace"]
             cut = min(later) if later else None
-            cuts.setdefault(cut, []).append(run.run_id)
+            cuts.setdefault(cut, []).append(run.attempt)
         cond = None
         for cut, runs in cuts.items():
-            term = F.col("run_id").isin(runs)
+            term = F.col("attempt").isin(runs)
             if cut is not None:
                 pd = F.col("promised_date")
                 term = term & (pd.isNull() | (pd < F.lit(cut.isoformat()).cast("date")))
@@ -137,16 +144,17 @@ class FactTable:
         commits = self.commits()
         if not commits:
             return self.spark.createDataFrame([], self._empty_schema())
-        schema = T.StructType(self._empty_schema().fields + [T.StructField("run_id", T.StringType())])
+        schema = T.StructType(self._empty_schema().fields + [T.StructField("attempt", T.StringType())])
         df = self.spark.read.schema(schema).option("basePath", self.data_path).parquet(self.data_path)
         return df.where(self._visibility(commits)).select(*FACT_COLUMNS)
 
     def read_run(self, run_id: str) -> DataFrame:
         """The rows one committed run wrote, whatever later runs hid."""
-        if not self.has_run(run_id):
+        attempt = next((c.attempt for c in self.commits() if c.run_id == run_id), None)
+        if attempt is None:
             raise ValueError(f"run {run_id} has not committed")
         return self.spark.read.schema(self._empty_schema()).parquet(
-            f"{self.data_path}/run_id={run_id}").select(*FACT_COLUMNS)
+            f"{self.data_path}/attempt={attempt}").select(*FACT_COLUMNS)
 
     def _empty_schema(self) -> T.StructType:
         from promiselens.sources.schemas import DERIVED_COLUMNS, PROMISE_LINES
@@ -158,14 +166,19 @@ class FactTable:
         return T.StructType(fields)
 
     def write_run(self, rows: DataFrame, run_id: str, kind: str = "append",
-                  window_start: dt.date | None = None) -> None:
-        """Write a run's rows then commit them; re-running a run id replaces its uncommitted rows."""
+                  window_start: dt.date | None = None) -> bool:
+        """Write a run's rows, then commit them; false, without effect, if the run has committed before."""
         if kind not in ("append", "replace"):
             raise ValueError(f"unknown run kind {kind}")
-        (rows.select(*FACT_COLUMNS).write.mode("overwrite")
-         .parquet(f"{self.data_path}/run_id={run_id}"))
-        record = Commit(run_id, kind, window_start, time.time_ns() // 1000)
-        _write_small(self.spark, f"{self.commits_path}/{run_id}.json", record.to_json())
+        if self.has_run(run_id):
+            return False
+        attempt = f"a-{uuid.uuid4().hex}"
+        rows.select(*FACT_COLUMNS).write.parquet(f"{self.data_path}/attempt={attempt}")
+        while True:  # another run may take the next number at the same time
+            seq = max((r.seq for r in self._records()), default=0) + 1
+            record = Commit(run_id, kind, window_start, seq, attempt)
+            if _write_new(self.spark, f"{self.commits_path}/{seq:012d}.json", record.to_json()):
+                return any(c.attempt == attempt for c in self.commits())
 
 
 def append(table: FactTable, rows: DataFrame) -> str:
@@ -177,15 +190,13 @@ def append(table: FactTable, rows: DataFrame) -> str:
 
 def append_once(table: FactTable, rows: DataFrame, run_id: str) -> bool:
     """Append a run's rows unless ``run_id`` already committed; True when it wrote."""
-    if table.has_run(run_id):
-        return False
-    table.write_run(rows, run_id, "append")
-    return True
+    return table.write_run(rows, run_id, "append")
 
 
 def replace_window(table: FactTable, rows: DataFrame, window_start: dt.date,
                    run_id: str | None = None) -> str:
     """Replace every row promised on or after ``window_start`` with ``rows`` in one commit."""
     run_id = run_id or uuid.uuid4().hex
-    table.write_run(rows, run_id, "replace", window_start)
+    if not table.write_run(rows, run_id, "replace", window_start):
+        raise ValueError(f"run {run_id} has committed before")
     return run_id

@@ -101,3 +101,10 @@ def test_forecast_shrinks_toward_the_overall_mean(plan):
     for r in forecast.reservation_lag_forecast(waits).collect():
         lo, hi = sorted([r.mean_lag, prior])
         assert lo - 1e-9 <= r.forecast_lag <= hi + 1e-9
+
+
+def test_distinct_estimates_of_small_groups(spark):
+    rows = spark.range(40_000).selectExpr("cast(id as string) value", "id % 1000 as grp")
+    from promiselens.operators.approx import SKETCH_BITS
+    counts = rows.groupBy("grp").agg(F.hll_sketch_estimate(F.hll_sketch_agg("value", SKETCH_BITS)).alias("n"))
+    assert counts.where("abs(n - 40) > 0.8").count() == 0

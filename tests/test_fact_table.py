@@ -35,7 +35,7 @@ def test_unfinished_run_is_invisible(spark, fact_rows, scratch):
     table = fact_store.FactTable(spark, scratch)
     fact_store.append(table, fact_rows)
     # Rows written without their commit entry, as after a stop mid-run.
-    fact_rows.write.parquet(f"{table.data_path}/run_id=stopped")
+    fact_rows.write.parquet(f"{table.data_path}/attempt=stopped")
     assert _count(table.read()) == _count(fact_rows)
 
 
@@ -44,7 +44,7 @@ def test_restart_writes_exactly_once(spark, fact_rows, scratch):
     fact_store.append(table, fact_rows)
     before = _count(table.read())
     # A first attempt stopped after writing part of its rows...
-    fact_rows.limit(3).write.parquet(f"{table.data_path}/run_id=daily-1")
+    fact_rows.limit(3).write.parquet(f"{table.data_path}/attempt=stopped")
     # ...then the run is started again, and again after it completed.
     assert fact_store.append_once(table, fact_rows, "daily-1") is True
     assert fact_store.append_once(table, fact_rows, "daily-1") is False
@@ -60,3 +60,22 @@ def test_upsert_replaces_only_the_window(spark, fact_rows, scratch):
     assert _count(table.read()) == _count(fact_rows)
     old = fact_rows.where(f"promised_date < DATE'{start}'").count()
     assert table.read().where(f"promised_date < DATE'{start}'").count() == old
+
+
+def test_repeated_run_id_changes_nothing(spark, fact_rows, scratch):
+    table = fact_store.FactTable(spark, scratch)
+    start = dt.date(2000, 1, 1)
+    fact_store.replace_window(table, fact_rows, start, "nightly")
+    with pytest.raises(ValueError, match="committed before"):
+        fact_store.replace_window(table, fact_rows.limit(3), start, "nightly")
+    assert _count(table.read()) == _count(fact_rows)
+
+
+def test_first_of_two_overlapping_attempts_counts(spark, fact_rows, scratch, monkeypatch):
+    table = fact_store.FactTable(spark, scratch)
+    # The second attempt starts before the first has committed, so it sees no run yet.
+    other = fact_store.FactTable(spark, scratch)
+    monkeypatch.setattr(other, "has_run", lambda run_id: False)
+    assert fact_store.append_once(table, fact_rows, "nightly") is True
+    assert fact_store.append_once(other, fact_rows.limit(3), "nightly") is False
+    assert _count(table.read()) == _count(fact_rows)

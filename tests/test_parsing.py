@@ -85,3 +85,10 @@ def test_ids_stay_in_generated_code(spark):
         integer_text("s"), decimal_text_rounded("s"), clock_seconds(F.lit("7:05:00")))
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in text
+
+
+def test_text_before_a_line_break_is_no_value(spark):
+    df = spark.createDataFrame([("12\n", "9:30:00\n")], "number string, clock string")
+    row = df.select(integer_text("number").alias("i"), decimal_text_rounded("number").alias("d"),
+                    is_strict_integer_text("number").alias("strict"), clock_seconds("clock").alias("c")).first()
+    assert (row.i, row.d, row.strict, row.c) == (None, None, False, None)

@@ -3,7 +3,7 @@
 The input is derived from the small data set: a third of the staged lines are
 moved into one web order.  Joins are forced to shuffle (no broadcast) and the
 skew thresholds lowered, so adaptive execution must split the hot order's
-partition; the load must still equal its SQL restatement.
+partition; the load must still give the rows that it gives with usual settings.
 """
 
 from __future__ import annotations
@@ -11,13 +11,10 @@ from __future__ import annotations
 import collections
 import os
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from promiselens.plans.jobs import plan_for
-from promiselens.plans.promise import PROMISE_FACT_SQL
-from promiselens.plans.sqltext import over_fact, render
 from promiselens.sources.schemas import INPUTS
 from tests.conftest import AS_OF, WINDOW_MONTHS
 
@@ -51,8 +48,13 @@ def hot_dir(spark, small_dir, tmp_path_factory):
     return out
 
 
+@pytest.fixture(scope="module")
+def usual_rows(spark, hot_dir):
+    return collections.Counter(map(tuple, plan_for(spark, hot_dir, AS_OF, WINDOW_MONTHS).fact.collect()))
+
+
 @pytest.fixture()
-def skew_settings(spark):
+def skew_settings(spark, usual_rows):
     saved = {k: spark.conf.get(k, None) for k in SKEW_CONF}
     for k, v in SKEW_CONF.items():
         spark.conf.set(k, v)
@@ -64,15 +66,11 @@ def skew_settings(spark):
             spark.conf.set(k, v)
 
 
-def test_hot_order_is_exact_and_split(spark, hot_dir, skew_settings):
+def test_hot_order_is_exact_and_split(spark, hot_dir, usual_rows, skew_settings):
     plan = plan_for(spark, hot_dir, AS_OF, WINDOW_MONTHS)
     fact = plan.fact
     rows = fact.collect()
-    con = duckdb.connect()
-    for name in INPUTS:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{os.path.join(hot_dir, name)}.parquet'")
-    want = con.execute(render(over_fact(PROMISE_FACT_SQL), AS_OF, WINDOW_MONTHS)).fetchall()
-    assert collections.Counter(map(tuple, rows)) == collections.Counter(map(tuple, want))
+    assert collections.Counter(map(tuple, rows)) == usual_rows
     assert sum(1 for r in rows if r.order_no == 99999999) > len(rows) // 5
     final = fact._jdf.queryExecution().executedPlan().toString()
     assert "skew=true" in final

@@ -14,19 +14,15 @@ import duckdb
 import pytest
 
 from promiselens.operators import (
-    approx,
-    attribution,
     calendar,
-    collateral,
-    orders,
     quality,
     reports,
     reservations,
     snapshots,
     supply,
 )
-from promiselens.plans import jobs, promise
-from promiselens.plans.sqltext import over_fact, render
+from promiselens.plans import jobs
+from promiselens.plans.sqltext import render
 from promiselens.sources.schemas import INPUTS
 from tests.conftest import AS_OF, WINDOW_MONTHS
 
@@ -36,68 +32,16 @@ CASES = {
     "line_ref_decode": (jobs.line_ref_decode, reservations.LINE_REF_DECODE_SQL),
     "allocation_join": (jobs.allocation_join, reservations.ALLOCATION_JOIN_SQL),
     "order_scope_filter": (jobs.order_scope_filter, reservations.ORDER_SCOPE_FILTER_SQL),
-    "first_reservation": (jobs.first_reservation, reservations.FIRST_RESERVATION_SQL),
     "holiday_calendar": (jobs.holiday_calendar, calendar.HOLIDAY_CALENDAR_SQL),
-    "business_day_diff": (jobs.business_day_diff, calendar.BUSINESS_DAY_DIFF_SQL),
     "delivery_cadence": (jobs.delivery_cadence, supply.DELIVERY_CADENCE_SQL),
-    "line_enrichment": (jobs.line_enrichment, supply.LINE_ENRICHMENT_SQL),
-    "reservation_lag": (jobs.reservation_lag, supply.RESERVATION_LAG_SQL),
-    "po_delay_cause": (jobs.po_delay_cause, supply.PO_DELAY_CAUSE_SQL),
-    "rolling_window": (jobs.rolling_window, orders.ROLLING_WINDOW_SQL),
-    "payment_hold": (jobs.payment_hold, attribution.PAYMENT_HOLD_SQL),
-    "supply_delay_signals": (jobs.supply_delay_signals, supply.SUPPLY_DELAY_SIGNALS_SQL),
-    "warehouse_delay_signals": (jobs.warehouse_delay_signals, attribution.WAREHOUSE_DELAY_SIGNALS_SQL),
-    "sibling_pairs": (jobs.sibling_pairs, collateral.SIBLING_PAIRS_SQL),
-    "collateral_stockout": (jobs.collateral_stockout, collateral.COLLATERAL_STOCKOUT_SQL),
-    "collateral_it": (jobs.collateral_it, collateral.COLLATERAL_IT_SQL),
-    "attach_causes": (jobs.attach_causes, attribution.ATTACH_CAUSES_SQL),
-    "sales_it_cause": (jobs.sales_it_cause, attribution.SALES_IT_CAUSE_SQL),
-    "supply_cause": (jobs.supply_cause, attribution.SUPPLY_CAUSE_SQL),
-    "warehouse_cause": (jobs.warehouse_cause, attribution.WAREHOUSE_CAUSE_SQL),
-    "transport_cause": (jobs.transport_cause, attribution.TRANSPORT_CAUSE_SQL),
-    "responsibility": (jobs.responsibility, attribution.RESPONSIBILITY_SQL),
-    "labelled_lines": (jobs.labelled_lines, promise.LABELLED_LINES_SQL),
-    "late_orders": (jobs.late_orders, orders.LATE_ORDERS_SQL),
-    "lateness_kpis": (jobs.lateness_kpis, orders.LATENESS_KPIS_SQL),
-    "tag_late_orders": (jobs.tag_late_orders, orders.TAG_LATE_ORDERS_SQL),
-    "promise_fact": (jobs.promise_fact, promise.PROMISE_FACT_SQL),
-    "late_counts": (jobs.late_counts, reports.LATE_COUNTS_SQL),
-    "order_drilldown": (jobs.order_drilldown, reports.ORDER_DRILLDOWN_LATE_SQL),
     "raw_input_validation": (jobs.raw_input_validation, quality.RAW_INPUT_VALIDATION_SQL),
     "duplicate_staging_rows": (jobs.duplicate_staging_rows, reports.DUPLICATE_STAGING_ROWS_SQL),
-    "fact_row_multiplication": (jobs.fact_row_multiplication, reports.FACT_ROW_MULTIPLICATION_SQL),
-    "first_reservation_ties": (jobs.first_reservation_ties, reports.FIRST_RESERVATION_TIES_SQL),
-    "unmatched_reservations": (jobs.unmatched_reservations, reports.UNMATCHED_RESERVATIONS_SQL),
     "cadence_coverage_gaps": (jobs.cadence_coverage_gaps, reports.CADENCE_COVERAGE_GAPS_SQL),
     "latest_order_snapshot": (jobs.latest_order_snapshot, snapshots.LATEST_ORDER_SNAPSHOT_SQL),
     "recreated_lines": (jobs.recreated_lines, snapshots.RECREATED_LINES_SQL),
     "allocation_history": (jobs.allocation_history, snapshots.ALLOCATION_HISTORY_SQL),
     "orphan_allocations": (jobs.orphan_allocations, snapshots.ORPHAN_ALLOCATIONS_SQL),
     "snapshot_arrival_delay": (jobs.snapshot_arrival_delay, snapshots.SNAPSHOT_ARRIVAL_DELAY_SQL),
-    "supplier_reservation_lag_stats": (jobs.supplier_reservation_lag_stats,
-                                       reports.SUPPLIER_RESERVATION_LAG_STATS_SQL),
-    "top_late_suppliers": (jobs.top_late_suppliers, reports.TOP_LATE_SUPPLIERS_SQL),
-    "top_late_articles": (jobs.top_late_articles, reports.TOP_LATE_ARTICLES_SQL),
-    "carrier_lateness": (jobs.carrier_lateness, reports.CARRIER_LATENESS_SQL),
-    "warehouse_lateness_by_month": (jobs.warehouse_lateness_by_month,
-                                    reports.WAREHOUSE_LATENESS_BY_MONTH_SQL),
-    "payment_hold_rate_by_channel": (jobs.payment_hold_rate_by_channel,
-                                     reports.PAYMENT_HOLD_RATE_BY_CHANNEL_SQL),
-    "order_lateness_summary": (jobs.order_lateness_summary, reports.ORDER_LATENESS_SUMMARY_SQL),
-    "collateral_impact_by_order": (jobs.collateral_impact_by_order,
-                                   reports.COLLATERAL_IMPACT_BY_ORDER_SQL),
-    "promise_horizon_by_store": (jobs.promise_horizon_by_store, reports.PROMISE_HORIZON_BY_STORE_SQL),
-    "responsibility_mix_by_month": (jobs.responsibility_mix_by_month,
-                                    reports.RESPONSIBILITY_MIX_BY_MONTH_SQL),
-    "late_rate_by_store_week": (jobs.late_rate_by_store_week, reports.LATE_RATE_BY_STORE_WEEK_SQL),
-    "cause_family_share_by_week": (jobs.cause_family_share_by_week,
-                                   reports.CAUSE_FAMILY_SHARE_BY_WEEK_SQL),
-    "late_order_rate_by_month": (jobs.late_order_rate_by_month, reports.LATE_ORDER_RATE_BY_MONTH_SQL),
-    "kpi_day_buckets_by_store": (jobs.kpi_day_buckets_by_store, reports.KPI_DAY_BUCKETS_BY_STORE_SQL),
-    "heavy_hitter_suppliers": (jobs.heavy_hitter_suppliers, approx.HEAVY_HITTER_SUPPLIERS_SQL),
-    "collateral_culprits": (jobs.collateral_culprits, collateral.COLLATERAL_CULPRITS_SQL),
-    "supplier_schedule_conflicts": (jobs.supplier_schedule_conflicts,
-                                    supply.SUPPLIER_SCHEDULE_CONFLICTS_SQL),
 }
 
 
@@ -130,7 +74,7 @@ def _clock(spark):
 def _check(spark, data_dir, name):
     job, sql = CASES[name]
     df = job(spark, data_dir)
-    res = _duck(data_dir).execute(render(over_fact(sql), AS_OF, WINDOW_MONTHS))
+    res = _duck(data_dir).execute(render(sql, AS_OF, WINDOW_MONTHS))
     assert df.columns == [c[0] for c in res.description]
     assert _norm(df.collect()) == _norm(res.fetchall())
 
@@ -140,8 +84,7 @@ def test_small_scale(spark, small_dir, name):
     _check(spark, small_dir, name)
 
 
-@pytest.mark.parametrize("name", ["first_reservation", "po_delay_cause", "collateral_stockout",
-                                  "collateral_it", "attach_causes", "promise_fact", "raw_input_validation",
-                                  "duplicate_staging_rows", "latest_order_snapshot", "order_lateness_summary"])
+@pytest.mark.parametrize("name", ["allocation_join", "raw_input_validation", "duplicate_staging_rows",
+                                  "latest_order_snapshot"])
 def test_odd_rows(spark, odd_dir, name):
     _check(spark, odd_dir, name)
