@@ -137,7 +137,7 @@ def patterns_of(items: list[tuple[str, str | None]], window: int = WINDOW) -> li
     return [Patterns.build(size, texts, hashes) for size, texts in sorted(found.items())]
 
 
-def search(texts: pa.Array, patterns: list[Patterns]) -> tuple[np.ndarray, np.ndarray, list[list[str]], list[list[dict]]]:
+def search(texts: pa.Array, patterns: list[Patterns]) -> tuple[np.ndarray, np.ndarray, pa.Array, pa.Array]:
     """Per text: its words, those inside occurrences, the items found, and the runs of words hit."""
     words = words_of(texts)
     edge = np.zeros(len(words.starts) + 1, np.int64)
@@ -157,7 +157,9 @@ def search(texts: pa.Array, patterns: list[Patterns]) -> tuple[np.ndarray, np.nd
     for text in np.flatnonzero(np.diff(firsts)).tolist():
         runs[text] = [{"first": s - words.firsts[text], "last": e - words.firsts[text]} for s, e in
                       zip(starts[firsts[text]:firsts[text + 1]], ends[firsts[text]:firsts[text + 1]], strict=True)]
-    return np.diff(words.firsts), totals(hit, words.firsts), [sorted(i) for i in items], runs
+    run = pa.struct([("first", pa.int64()), ("last", pa.int64())])
+    return (np.diff(words.firsts), totals(hit, words.firsts), pa.array([sorted(i) for i in items], pa.list_(pa.string())),
+            pa.array(runs, pa.list_(run)))
 
 
 def blocks_of(benchmark: DataFrame, limit: int = BLOCK_BYTES) -> Iterator[list[Patterns]]:

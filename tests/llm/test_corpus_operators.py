@@ -135,6 +135,8 @@ def test_benchmark_passages_match_brute_force(spark, docs, no_docs, texts):
                         owners.add(str(item))
         assert (found[k].n_words, found[k].n_hit, found[k].items) == (len(words), len(hit), sorted(owners)), k
     assert contamination.find(no_docs, benchmark).count() == 0
+    nothing = contamination.find(docs, benchmark.where("item_id = 4")).collect()
+    assert len(nothing) == len(texts) and not any(r.n_hit or r.items or r.runs for r in nothing)
 
 
 def test_word_probabilities(docs, no_docs, texts):
