@@ -7,16 +7,17 @@ warehouse's cutoff and shipping times.  The label is ``late``; lines with a
 null label are not trained on.  Lateness outcomes (``late_active`` and its
 day buckets), cancellation and the upstream cause flags are never features.
 
-The model is a logistic regression over one-hot categories and standardised
+The model is a logistic regression over hashed categories and standardised
 numbers, trained by distributed L-BFGS: deterministic for the same inputs,
-and scoring is a per-row projection with no shuffle.
+and scoring is a per-row projection with no shuffle.  Hashing keeps the model's
+width fixed, however many stores, warehouses and carriers the lines name.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,9 @@ from promiselens.sources.schemas import LINE_ID
 
 CATEGORIES = ["channel", "warehouse_category", "store", "warehouse", "carrier"]
 
+# Slots that the category values are hashed into.
+CATEGORY_SLOTS = 4096
+
 
 def _days(a: str, b: str) -> Column:
     return F.datediff(F.to_date(F.col(b)), F.to_date(F.col(a))).cast("double")
@@ -66,25 +70,23 @@ def features(lines: DataFrame) -> DataFrame:
     return lines.withColumns({**feature_columns(), **cats})
 
 
-def _pipeline(numeric: list[str], seed: int) -> Pipeline:
-    indexers = [StringIndexer(inputCol=f"c_{c}", outputCol=f"i_{c}", handleInvalid="keep",
-                              stringOrderType="alphabetAsc") for c in CATEGORIES]
-    encoder = OneHotEncoder(inputCols=[f"i_{c}" for c in CATEGORIES],
-                            outputCols=[f"o_{c}" for c in CATEGORIES], handleInvalid="keep")
+def _pipeline(numeric: list[str]) -> Pipeline:
+    hasher = FeatureHasher(inputCols=[f"c_{c}" for c in CATEGORIES], outputCol="_categories",
+                           numFeatures=CATEGORY_SLOTS)
     assembler = VectorAssembler(inputCols=numeric, outputCol="_numeric")
     scaler = StandardScaler(inputCol="_numeric", outputCol="_scaled", withMean=True, withStd=True)
-    full = VectorAssembler(inputCols=["_scaled"] + [f"o_{c}" for c in CATEGORIES], outputCol="features")
+    full = VectorAssembler(inputCols=["_scaled", "_categories"], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001,
                             elasticNetParam=0.0)
-    return Pipeline(stages=[*indexers, encoder, assembler, scaler, full, lr])
+    return Pipeline(stages=[hasher, assembler, scaler, full, lr])
 
 
-def fit(lines: DataFrame, seed: int = 42) -> PipelineModel:
+def fit(lines: DataFrame) -> PipelineModel:
     """Train on lines with a non-null ``late`` label."""
     feats = features(lines.where(F.col("late").isNotNull())).withColumn(
         "label", (F.col("late") == 1).cast("double"))
     numeric = sorted(c for c in feats.columns if c.startswith(("f_", "m_")))
-    return _pipeline(numeric, seed).fit(feats)
+    return _pipeline(numeric).fit(feats)
 
 
 def score(model: PipelineModel, lines: DataFrame) -> DataFrame:
@@ -93,6 +95,6 @@ def score(model: PipelineModel, lines: DataFrame) -> DataFrame:
     return scored.select(*LINE_ID, vector_to_array("probability")[1].alias("p_late"))
 
 
-def late_line_classifier(lines: DataFrame, seed: int = 42) -> DataFrame:
+def late_line_classifier(lines: DataFrame) -> DataFrame:
     """Train on every labelled line and score every line, repeated rows kept."""
-    return score(fit(lines, seed), lines)
+    return score(fit(lines), lines)

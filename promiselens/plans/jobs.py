@@ -1,8 +1,13 @@
 """Entry points: every job as a function of a Spark session and a data folder.
 
 Each function reads the inputs it needs from ``data_dir`` (Parquet tables named
-after the inputs) and returns a DataFrame; nothing runs until the caller acts
-on it.  The run's clock and look-back window come from the arguments, else
+after the inputs) and returns a DataFrame.  Jobs that need an intermediate result
+more than once store it as soon as they are called; the others run when the
+caller acts on the result.
+
+Reports on the promise fact read the stored fact table when ``table`` names
+one (all rows that its readers see), and compute the fact rows from
+``data_dir`` otherwise.  The run's clock and look-back window come from the arguments, else
 from the session settings ``spark.promiselens.asOf`` and
 ``spark.promiselens.windowMonths``, else from the environment variables
 ``PROMISELENS_AS_OF`` and ``PROMISELENS_WINDOW_MONTHS``, else "now" and 24
@@ -15,6 +20,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,9 +69,19 @@ def plan_for(spark: SparkSession, data_dir: str, as_of=None, window_months=None,
     The run folder lies under the session's shared checkpoint folder, so every
     executor (and a retried task) reads the same stored intermediates.
     """
-    store = f"{checkpoint_dir(spark).rstrip('/')}/promise-run-{uuid.uuid4().hex}" if stored else None
     return PromisePlan(read_inputs(spark, data_dir), run_config(spark, as_of, window_months),
-                       store=store)
+                       store=checkpoint_dir(spark) if stored else None)
+
+
+def _fact_rows(spark: SparkSession, data_dir: str, as_of, window_months, table: str | None) -> DataFrame:
+    """The rows a fact report is about: those of the stored ``table``, else computed ones."""
+    if table is not None:
+        return fact_store.FactTable(spark, table).read()
+    return plan_for(spark, data_dir, as_of, window_months).fact_rows
+
+
+def _fact(spark: SparkSession, data_dir: str, as_of, window_months, table: str | None) -> DataFrame:
+    return _fact_rows(spark, data_dir, as_of, window_months, table).select(*FACT_VIEW_COLUMNS)
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> Inputs:
@@ -99,12 +115,12 @@ def order_scope_filter(spark: SparkSession, data_dir: str) -> DataFrame:
         reservations.allocation_join(i.allocations, i.items, i.orders, cfg.snapshot_floor), cfg)
 
 
-def first_reservation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plan_for(spark, data_dir).first_reservation
+def first_reservation(spark: SparkSession, data_dir: str, as_of=None, window_months=None) -> DataFrame:
+    return plan_for(spark, data_dir, as_of, window_months).first_reservation
 
 
-def first_reservation_ties(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.first_reservation_ties(plan_for(spark, data_dir).first_reservation)
+def first_reservation_ties(spark: SparkSession, data_dir: str, as_of=None, window_months=None) -> DataFrame:
+    return reports.first_reservation_ties(plan_for(spark, data_dir, as_of, window_months).first_reservation)
 
 
 def latest_order_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,8 +144,8 @@ def snapshot_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.snapshot_arrival_delay(read_table(spark, data_dir, "allocation_snapshots"))
 
 
-def unmatched_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
-    plan = plan_for(spark, data_dir)
+def unmatched_reservations(spark: SparkSession, data_dir: str, as_of=None, window_months=None) -> DataFrame:
+    plan = plan_for(spark, data_dir, as_of, window_months)
     return reports.unmatched_reservations(plan.inputs.lines, plan.first_reservation, plan.cfg.web_store)
 
 
@@ -139,8 +155,8 @@ def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar.holiday_calendar(read_table(spark, data_dir, "public_holidays"))
 
 
-def business_day_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    plan = plan_for(spark, data_dir)
+def business_day_diff(spark: SparkSession, data_dir: str, as_of=None, window_months=None) -> DataFrame:
+    plan = plan_for(spark, data_dir, as_of, window_months)
     return calendar.business_day_diff(plan.inputs.lines, plan.calendar)
 
 
@@ -157,42 +173,42 @@ def cadence_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.cadence_coverage_gaps(i.lines, i.cadence)
 
 
-def line_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plan_for(spark, data_dir).enriched
+def line_enrichment(spark: SparkSession, data_dir: str, as_of=None, window_months=None) -> DataFrame:
+    return plan_for(spark, data_dir, as_of, window_months).enriched
 
 
-def reservation_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    plan = plan_for(spark, data_dir)
+def reservation_lag(spark: SparkSession, data_dir: str, as_of=None, window_months=None) -> DataFrame:
+    plan = plan_for(spark, data_dir, as_of, window_months)
     return supply.reservation_lag(plan.enriched, plan.calendar, plan.cfg)
 
 
-def po_delay_cause(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plan_for(spark, data_dir).po_rows
+def po_delay_cause(spark: SparkSession, data_dir: str, as_of=None, window_months=None) -> DataFrame:
+    return plan_for(spark, data_dir, as_of, window_months).po_rows
 
 
-def supply_delay_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    plan = plan_for(spark, data_dir)
+def supply_delay_signals(spark: SparkSession, data_dir: str, as_of=None, window_months=None) -> DataFrame:
+    plan = plan_for(spark, data_dir, as_of, window_months)
     return supply.supply_delay_signals(plan.inputs.lines, plan.cfg)
 
 
-def warehouse_delay_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    plan = plan_for(spark, data_dir)
+def warehouse_delay_signals(spark: SparkSession, data_dir: str, as_of=None, window_months=None) -> DataFrame:
+    plan = plan_for(spark, data_dir, as_of, window_months)
     return attribution.warehouse_delay_signals(plan.inputs.lines, plan.cfg)
 
 
-def payment_hold(spark: SparkSession, data_dir: str) -> DataFrame:
-    plan = plan_for(spark, data_dir)
+def payment_hold(spark: SparkSession, data_dir: str, as_of=None, window_months=None) -> DataFrame:
+    plan = plan_for(spark, data_dir, as_of, window_months)
     return attribution.payment_hold(plan.inputs.lines, plan.cfg)
 
 
-def payment_hold_rate_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    plan = plan_for(spark, data_dir)
+def payment_hold_rate_by_channel(spark: SparkSession, data_dir: str, as_of=None, window_months=None) -> DataFrame:
+    plan = plan_for(spark, data_dir, as_of, window_months)
     windowed = orders.rolling_window(plan.inputs.lines, plan.cfg)
     return reports.payment_hold_rate_by_channel(attribution.with_payment_hold(windowed, plan.cfg))
 
 
-def rolling_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    plan = plan_for(spark, data_dir)
+def rolling_window(spark: SparkSession, data_dir: str, as_of=None, window_months=None) -> DataFrame:
+    plan = plan_for(spark, data_dir, as_of, window_months)
     return orders.rolling_window(plan.inputs.lines, plan.cfg).select(*LINE_COLUMNS)
 
 
@@ -202,18 +218,18 @@ def sibling_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return collateral.sibling_pairs(_inputs(spark, data_dir).lines)
 
 
-def collateral_stockout(spark: SparkSession, data_dir: str) -> DataFrame:
-    plan = plan_for(spark, data_dir)
+def collateral_stockout(spark: SparkSession, data_dir: str, as_of=None, window_months=None) -> DataFrame:
+    plan = plan_for(spark, data_dir, as_of, window_months)
     return collateral.collateral_stockout(plan.inputs.lines, plan.po_rows, plan.cfg)
 
 
-def collateral_it(spark: SparkSession, data_dir: str) -> DataFrame:
-    plan = plan_for(spark, data_dir)
+def collateral_it(spark: SparkSession, data_dir: str, as_of=None, window_months=None) -> DataFrame:
+    plan = plan_for(spark, data_dir, as_of, window_months)
     return collateral.collateral_it(plan.inputs.lines, plan.cfg)
 
 
-def collateral_culprits(spark: SparkSession, data_dir: str) -> DataFrame:
-    plan = plan_for(spark, data_dir)
+def collateral_culprits(spark: SparkSession, data_dir: str, as_of=None, window_months=None) -> DataFrame:
+    plan = plan_for(spark, data_dir, as_of, window_months)
     return collateral.collateral_culprits(plan.inputs.lines, plan.po_rows, plan.cfg)
 
 
@@ -223,50 +239,50 @@ def supplier_schedule_conflicts(spark: SparkSession, data_dir: str) -> DataFrame
 
 # ---------------------------------------------------------------- attribution
 
-def attach_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return attached_view(plan_for(spark, data_dir))
+def attach_causes(spark: SparkSession, data_dir: str, as_of=None, window_months=None) -> DataFrame:
+    return attached_view(plan_for(spark, data_dir, as_of, window_months))
 
 
-def sales_it_cause(spark: SparkSession, data_dir: str) -> DataFrame:
-    plan = plan_for(spark, data_dir)
+def sales_it_cause(spark: SparkSession, data_dir: str, as_of=None, window_months=None) -> DataFrame:
+    plan = plan_for(spark, data_dir, as_of, window_months)
     return attribution.sales_it_cause(plan.attached, plan.cfg)
 
 
-def supply_cause(spark: SparkSession, data_dir: str) -> DataFrame:
-    plan = plan_for(spark, data_dir)
+def supply_cause(spark: SparkSession, data_dir: str, as_of=None, window_months=None) -> DataFrame:
+    plan = plan_for(spark, data_dir, as_of, window_months)
     return attribution.supply_cause(plan.attached, plan.cfg)
 
 
-def warehouse_cause(spark: SparkSession, data_dir: str) -> DataFrame:
-    plan = plan_for(spark, data_dir)
+def warehouse_cause(spark: SparkSession, data_dir: str, as_of=None, window_months=None) -> DataFrame:
+    plan = plan_for(spark, data_dir, as_of, window_months)
     return attribution.warehouse_cause(plan.attached, plan.cfg)
 
 
-def transport_cause(spark: SparkSession, data_dir: str) -> DataFrame:
-    plan = plan_for(spark, data_dir)
+def transport_cause(spark: SparkSession, data_dir: str, as_of=None, window_months=None) -> DataFrame:
+    plan = plan_for(spark, data_dir, as_of, window_months)
     return attribution.transport_cause(plan.attached, plan.cfg)
 
 
-def responsibility(spark: SparkSession, data_dir: str) -> DataFrame:
-    return responsibility_view(plan_for(spark, data_dir))
+def responsibility(spark: SparkSession, data_dir: str, as_of=None, window_months=None) -> DataFrame:
+    return responsibility_view(plan_for(spark, data_dir, as_of, window_months))
 
 
-def labelled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labelled_view(plan_for(spark, data_dir))
+def labelled_lines(spark: SparkSession, data_dir: str, as_of=None, window_months=None) -> DataFrame:
+    return labelled_view(plan_for(spark, data_dir, as_of, window_months))
 
 
 # ---------------------------------------------------------------- orders and fact
 
-def late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plan_for(spark, data_dir).late_orders
+def late_orders(spark: SparkSession, data_dir: str, as_of=None, window_months=None) -> DataFrame:
+    return plan_for(spark, data_dir, as_of, window_months).late_orders
 
 
-def lateness_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orders.lateness_kpis(plan_for(spark, data_dir).labelled)
+def lateness_kpis(spark: SparkSession, data_dir: str, as_of=None, window_months=None) -> DataFrame:
+    return orders.lateness_kpis(plan_for(spark, data_dir, as_of, window_months).labelled)
 
 
-def tag_late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orders.tag_columns(plan_for(spark, data_dir).tagged)
+def tag_late_orders(spark: SparkSession, data_dir: str, as_of=None, window_months=None) -> DataFrame:
+    return orders.tag_columns(plan_for(spark, data_dir, as_of, window_months).tagged)
 
 
 def promise_fact(spark: SparkSession, data_dir: str, as_of=None, window_months=None,
@@ -278,25 +294,28 @@ def promise_fact(spark: SparkSession, data_dir: str, as_of=None, window_months=N
     folder; the run's rows are returned in the fact's returned columns.
     """
     plan = plan_for(spark, data_dir, as_of, window_months)
-    table = fact_store.FactTable(spark, target or _fresh_target(spark, "promise_fact"))
-    run_id = fact_store.append(table, plan.fact_rows)
+    table = _target(spark, target)
+    run_id = _load(plan, lambda rows: fact_store.append(table, rows))
     return table.read_run(run_id).select(*FACT_VIEW_COLUMNS)
 
 
-def late_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.late_counts(plan_for(spark, data_dir).fact)
+def late_counts(spark: SparkSession, data_dir: str, as_of=None, window_months=None,
+                table: str | None = None) -> DataFrame:
+    return reports.late_counts(_fact(spark, data_dir, as_of, window_months, table))
 
 
-def order_drilldown(spark: SparkSession, data_dir: str, order_uids: list[str] | None = None) -> DataFrame:
-    return reports.order_drilldown(plan_for(spark, data_dir).fact, order_uids)
+def order_drilldown(spark: SparkSession, data_dir: str, order_uids: list[str] | None = None, as_of=None, window_months=None,
+                    table: str | None = None) -> DataFrame:
+    return reports.order_drilldown(_fact(spark, data_dir, as_of, window_months, table), order_uids)
 
 
 def duplicate_staging_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.duplicate_staging_rows(read_table(spark, data_dir, "promise_lines"))
 
 
-def fact_row_multiplication(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.fact_row_multiplication(plan_for(spark, data_dir).fact)
+def fact_row_multiplication(spark: SparkSession, data_dir: str, as_of=None, window_months=None,
+                            table: str | None = None) -> DataFrame:
+    return reports.fact_row_multiplication(_fact(spark, data_dir, as_of, window_months, table))
 
 
 def raw_input_validation(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
@@ -307,74 +326,88 @@ def raw_input_validation(spark: SparkSession, data_dir: str, quarantine_path: st
 
 # ---------------------------------------------------------------- reports
 
-def supplier_reservation_lag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.supplier_reservation_lag_stats(plan_for(spark, data_dir).labelled)
+def supplier_reservation_lag_stats(spark: SparkSession, data_dir: str, as_of=None, window_months=None) -> DataFrame:
+    return reports.supplier_reservation_lag_stats(plan_for(spark, data_dir, as_of, window_months).labelled)
 
 
-def top_late_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_late_suppliers(plan_for(spark, data_dir).fact_rows)
+def top_late_suppliers(spark: SparkSession, data_dir: str, as_of=None, window_months=None,
+                       table: str | None = None) -> DataFrame:
+    return reports.top_late_suppliers(_fact_rows(spark, data_dir, as_of, window_months, table))
 
 
-def top_late_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_late_articles(plan_for(spark, data_dir).fact)
+def top_late_articles(spark: SparkSession, data_dir: str, as_of=None, window_months=None,
+                      table: str | None = None) -> DataFrame:
+    return reports.top_late_articles(_fact(spark, data_dir, as_of, window_months, table))
 
 
-def carrier_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.carrier_lateness(plan_for(spark, data_dir).fact_rows)
+def carrier_lateness(spark: SparkSession, data_dir: str, as_of=None, window_months=None,
+                     table: str | None = None) -> DataFrame:
+    return reports.carrier_lateness(_fact_rows(spark, data_dir, as_of, window_months, table))
 
 
-def warehouse_lateness_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.warehouse_lateness_by_month(plan_for(spark, data_dir).fact_rows)
+def warehouse_lateness_by_month(spark: SparkSession, data_dir: str, as_of=None, window_months=None,
+                                table: str | None = None) -> DataFrame:
+    return reports.warehouse_lateness_by_month(_fact_rows(spark, data_dir, as_of, window_months, table))
 
 
-def order_lateness_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.order_lateness_summary(plan_for(spark, data_dir).fact_rows)
+def order_lateness_summary(spark: SparkSession, data_dir: str, as_of=None, window_months=None,
+                           table: str | None = None) -> DataFrame:
+    return reports.order_lateness_summary(_fact_rows(spark, data_dir, as_of, window_months, table))
 
 
-def collateral_impact_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.collateral_impact_by_order(plan_for(spark, data_dir).labelled)
+def collateral_impact_by_order(spark: SparkSession, data_dir: str, as_of=None, window_months=None) -> DataFrame:
+    return reports.collateral_impact_by_order(plan_for(spark, data_dir, as_of, window_months).labelled)
 
 
-def responsibility_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.responsibility_mix_by_month(plan_for(spark, data_dir).fact)
+def responsibility_mix_by_month(spark: SparkSession, data_dir: str, as_of=None, window_months=None,
+                                table: str | None = None) -> DataFrame:
+    return reports.responsibility_mix_by_month(_fact(spark, data_dir, as_of, window_months, table))
 
 
-def late_rate_by_store_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.late_rate_by_store_week(plan_for(spark, data_dir).fact_rows)
+def late_rate_by_store_week(spark: SparkSession, data_dir: str, as_of=None, window_months=None,
+                            table: str | None = None) -> DataFrame:
+    return reports.late_rate_by_store_week(_fact_rows(spark, data_dir, as_of, window_months, table))
 
 
-def cause_family_share_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.cause_family_share_by_week(plan_for(spark, data_dir).fact)
+def cause_family_share_by_week(spark: SparkSession, data_dir: str, as_of=None, window_months=None,
+                               table: str | None = None) -> DataFrame:
+    return reports.cause_family_share_by_week(_fact(spark, data_dir, as_of, window_months, table))
 
 
-def late_order_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.late_order_rate_by_month(plan_for(spark, data_dir).fact)
+def late_order_rate_by_month(spark: SparkSession, data_dir: str, as_of=None, window_months=None,
+                             table: str | None = None) -> DataFrame:
+    return reports.late_order_rate_by_month(_fact(spark, data_dir, as_of, window_months, table))
 
 
-def kpi_day_buckets_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.kpi_day_buckets_by_store(plan_for(spark, data_dir).fact)
+def kpi_day_buckets_by_store(spark: SparkSession, data_dir: str, as_of=None, window_months=None,
+                             table: str | None = None) -> DataFrame:
+    return reports.kpi_day_buckets_by_store(_fact(spark, data_dir, as_of, window_months, table))
 
 
 # ---------------------------------------------------------------- estimates and samples
 
-def approx_late_order_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_late_order_count(plan_for(spark, data_dir).fact)
+def approx_late_order_count(spark: SparkSession, data_dir: str, as_of=None, window_months=None,
+                            table: str | None = None) -> DataFrame:
+    return approx.approx_late_order_count(_fact(spark, data_dir, as_of, window_months, table))
 
 
-def approx_reservation_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_reservation_lag_quantiles(plan_for(spark, data_dir).po_rows)
+def approx_reservation_lag_quantiles(spark: SparkSession, data_dir: str, as_of=None, window_months=None) -> DataFrame:
+    return approx.approx_reservation_lag_quantiles(plan_for(spark, data_dir, as_of, window_months).po_rows)
 
 
-def approx_distinct_late_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_distinct_late_articles(plan_for(spark, data_dir).fact)
+def approx_distinct_late_articles(spark: SparkSession, data_dir: str, as_of=None, window_months=None,
+                                  table: str | None = None) -> DataFrame:
+    return approx.approx_distinct_late_articles(_fact(spark, data_dir, as_of, window_months, table))
 
 
-def heavy_hitter_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.heavy_hitter_suppliers(plan_for(spark, data_dir).fact_rows)
+def heavy_hitter_suppliers(spark: SparkSession, data_dir: str, as_of=None, window_months=None,
+                           table: str | None = None) -> DataFrame:
+    return approx.heavy_hitter_suppliers(_fact_rows(spark, data_dir, as_of, window_months, table))
 
 
-def stratified_audit_sample(spark: SparkSession, data_dir: str, n: int = 5, seed: int = 7) -> DataFrame:
-    return approx.stratified_audit_sample(plan_for(spark, data_dir).fact, n, seed)
+def stratified_audit_sample(spark: SparkSession, data_dir: str, n: int = 5, seed: int = 7, as_of=None, window_months=None,
+                            table: str | None = None) -> DataFrame:
+    return approx.stratified_audit_sample(_fact(spark, data_dir, as_of, window_months, table), n, seed)
 
 
 # ---------------------------------------------------------------- writing the fact table
@@ -383,27 +416,48 @@ def _fresh_target(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def promise_fact_append(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def _load(plan: PromisePlan, write: Callable[[DataFrame], object]):
+    """Hand the run's fact rows to ``write``, then delete the intermediates they were made from."""
+    try:
+        return write(plan.fact_rows)
+    finally:
+        plan.release()
+
+
+def _target(spark: SparkSession, target: str | None) -> fact_store.FactTable:
+    return fact_store.FactTable(spark, target or _fresh_target(spark, "promise_fact"))
+
+
+def promise_fact_append(spark: SparkSession, data_dir: str, target: str | None = None,
+                        as_of=None, window_months=None) -> DataFrame:
     """Append this run's fact rows to ``target`` and return the whole target."""
-    plan = plan_for(spark, data_dir)
-    table = fact_store.FactTable(spark, target or _fresh_target(spark, "promise_fact"))
-    fact_store.append(table, plan.fact_rows)
+    table = _target(spark, target)
+    _load(plan_for(spark, data_dir, as_of, window_months), lambda rows: fact_store.append(table, rows))
     return table.read().select(*FACT_VIEW_COLUMNS)
 
 
 def promise_fact_restart(spark: SparkSession, data_dir: str, target: str | None = None,
-                         run_id: str | None = None) -> DataFrame:
+                         run_id: str | None = None, as_of=None, window_months=None) -> DataFrame:
     """Load this run's fact rows exactly once under ``run_id``, resuming a stopped attempt."""
-    plan = plan_for(spark, data_dir)
-    table = fact_store.FactTable(spark, target or _fresh_target(spark, "promise_fact"))
+    plan = plan_for(spark, data_dir, as_of, window_months)
+    table = _target(spark, target)
     run_id = run_id or f"load-{plan.cfg.as_of:%Y%m%dT%H%M%S}-{plan.cfg.window_months}"
-    fact_store.append_once(table, plan.fact_rows, run_id)
+    if not table.has_run(run_id):
+        _load(plan, lambda rows: fact_store.append_once(table, rows, run_id))
     return table.read().select(*FACT_VIEW_COLUMNS)
 
 
-def promise_fact_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def promise_fact_upsert(spark: SparkSession, data_dir: str, target: str | None = None,
+                        as_of=None, window_months=None) -> DataFrame:
     """Replace the look-back window of ``target`` with this run's fact rows in one commit."""
-    plan = plan_for(spark, data_dir)
-    table = fact_store.FactTable(spark, target or _fresh_target(spark, "promise_fact"))
-    fact_store.replace_window(table, plan.fact_rows, plan.cfg.window_start)
+    plan = plan_for(spark, data_dir, as_of, window_months)
+    table = _target(spark, target)
+    _load(plan, lambda rows: fact_store.replace_window(table, rows, plan.cfg.window_start))
+    return table.read().select(*FACT_VIEW_COLUMNS)
+
+
+def promise_fact_compaction(spark: SparkSession, target: str) -> DataFrame:
+    """Store the visible rows of ``target`` as one run and return the whole target."""
+    table = fact_store.FactTable(spark, target)
+    fact_store.compact(table)
     return table.read().select(*FACT_VIEW_COLUMNS)

@@ -17,12 +17,14 @@ Data flow::
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from promiselens.config import PromiseConfig
 from promiselens.operators import attribution, calendar, collateral, orders, reservations, supply
+from promiselens.sources.files import delete_folder
 from promiselens.sources.schemas import FACT_COLUMNS, FACT_VIEW_COLUMNS, LINE_ID
 from promiselens.sources.tables import Inputs
 
@@ -35,29 +37,35 @@ class PromisePlan:
     """Every step of one promise-fact run over fixed inputs and settings.
 
     With a ``store`` folder, the two results read by several later steps
-    (the per-line delay codes and the labelled lines) are written there once
-    as Parquet and read back, which cuts their lineage: later steps and
-    retries after a lost executor start from the stored table instead of
-    recomputing the snapshot joins and sibling search.  Without one the plan
-    stays a single lazy DataFrame.
+    (the per-line delay codes and the lines to be tagged) are written once as
+    Parquet, to a new folder of this run below it, and read back.  This cuts
+    their lineage: later steps and retries after a lost executor start from
+    the stored table instead of recomputing the snapshot joins and sibling
+    search.  ``release`` deletes the run's folder once its results are no
+    longer read.  Without a ``store`` the plan stays a single lazy DataFrame.
     """
 
     def __init__(self, inputs: Inputs, cfg: PromiseConfig,
                  first_reservation: DataFrame | None = None, store: str | None = None):
         self.inputs = inputs
         self.cfg = cfg
-        self.store = store.rstrip("/") if store else None
+        self.run_folder = f"{store.rstrip('/')}/promise-run-{uuid.uuid4().hex}" if store else None
         if first_reservation is not None:
             # A first-reservation table computed once and reused (incremental runs).
             self.__dict__["first_reservation"] = first_reservation
 
     def _stored(self, name: str, df: DataFrame) -> DataFrame:
-        if self.store is None:
+        if self.run_folder is None:
             return df
-        path = f"{self.store}/{name}"
+        path = f"{self.run_folder}/{name}"
         df.write.parquet(path)
         return df.sparkSession.read.schema(df.schema).parquet(path)
 
+    def release(self) -> None:
+        """Delete what this run stored; its DataFrames can't be read afterwards."""
+        if self.run_folder is not None:
+            delete_folder(self.inputs.lines.sparkSession, self.run_folder)
+
     # -- reference data
     @cached_property
     def calendar(self) -> DataFrame:
@@ -107,9 +115,7 @@ class PromisePlan:
         """
         windowed = orders.rolling_window(self.inputs.lines, self.cfg)
         attached = attribution.attach_causes(windowed, self.po_rows, self.flags)
-        return self._stored(
-            "labelled",
-            attached.withColumn("responsibility", attribution.responsibility_column(self.cfg)))
+        return attached.withColumn("responsibility", attribution.responsibility_column(self.cfg))
 
     @cached_property
     def late_orders(self) -> DataFrame:
@@ -117,7 +123,8 @@ class PromisePlan:
 
     @cached_property
     def tagged(self) -> DataFrame:
-        return orders.tag_late_orders(self.labelled, self.late_orders)
+        lines = self._stored("labelled", self.labelled)
+        return orders.tag_late_orders(lines, orders.late_orders(lines))
 
     @cached_property
     def fact_rows(self) -> DataFrame:

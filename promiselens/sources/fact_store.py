@@ -6,14 +6,20 @@ Readers only see rows of committed attempts, so one that stops half-way is
 invisible.  When several attempts of one run commit, the first one counts and
 the others are ignored; no attempt ever touches the rows of another.
 
-A run is either an *append* (its rows add to the table) or a *replace* with a
-window start: committing it hides every earlier row promised on or after that
-start, which is how the look-back window is replaced in one commit.  Hidden
-rows stay on storage until a compaction rewrites the table.
+There are four kinds of runs:
+
+* *append*: its rows add to the table;
+* *replace*: hides every earlier row promised on or after a window start, which
+  is how the look-back window is replaced in one commit;
+* *revise*: hides every earlier row of the orders it lists, which is how a
+  stream corrects orders that receive more lines;
+* *compact*: stands for all runs up to a certain one and holds the rows that
+  were visible then, so readers stop scanning hidden rows.  The old files stay
+  on storage; ``stale_attempts`` names those that no reader needs.
 
 On a cluster with a transactional table format (Delta Lake, Iceberg) the same
-three operations are ``INSERT INTO``, an idempotent insert keyed by run id,
-and ``replaceWhere``; this module gives the same guarantees on plain Parquet
+operations are ``INSERT INTO``, an idempotent insert keyed by run id,
+``replaceWhere``, ``MERGE`` and ``OPTIMIZE``; this module gives the same guarantees on plain Parquet
 and any Hadoop-compatible file system.
 """
 
@@ -28,41 +34,46 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from promiselens.sources.schemas import FACT_COLUMNS
+from promiselens.sources.files import file_system
+from promiselens.sources.schemas import FACT_COLUMNS, ORDER_KEY
+
+KINDS = ("append", "replace", "revise", "compact")
+
 
 @dataclass(frozen=True)
 class Commit:
-    """The commit record of one attempt: its run, kind, window start, commit order and folder."""
+    """The commit record of one attempt: its run, kind, window start, commit order and folder.
+
+    ``upto`` is the last run that a compaction stands for.
+    """
 
     run_id: str
     kind: str
     window_start: dt.date | None
     seq: int
     attempt: str
+    upto: int | None = None
+
+    @property
+    def position(self) -> int:
+        """Where the rows stand among the runs: later ones may hide them."""
+        return self.seq if self.upto is None else self.upto
 
     def to_json(self) -> str:
         start = self.window_start.isoformat() if self.window_start else None
         return json.dumps({"run_id": self.run_id, "kind": self.kind, "window_start": start,
-                           "seq": self.seq, "attempt": self.attempt})
+                           "seq": self.seq, "attempt": self.attempt, "upto": self.upto})
 
     @staticmethod
     def from_json(text: str) -> "Commit":
         d = json.loads(text)
         start = dt.date.fromisoformat(d["window_start"]) if d["window_start"] else None
-        return Commit(d["run_id"], d["kind"], start, int(d["seq"]), d["attempt"])
-
-
-def _fs(spark: SparkSession, path: str):
-    """The Hadoop file system holding ``path`` and the path object."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf), p
+        return Commit(d["run_id"], d["kind"], start, int(d["seq"]), d["attempt"], d.get("upto"))
 
 
 def _write_new(spark: SparkSession, path: str, text: str) -> bool:
     """Write a small new file at once: to a hidden temporary name, then rename; false if the name is taken."""
-    fs, final = _fs(spark, path)
+    fs, final = file_system(spark, path)
     tmp = final.getParent().suffix(f"/_tmp-{uuid.uuid4().hex}")
     out = fs.create(tmp, True)
     try:
@@ -77,7 +88,7 @@ def _write_new(spark: SparkSession, path: str, text: str) -> bool:
 
 def _read_small(spark: SparkSession, folder: str) -> list[str]:
     """The contents of the committed small files of ``folder`` (hidden names skipped)."""
-    fs, p = _fs(spark, folder)
+    fs, p = file_system(spark, folder)
     if not fs.exists(p):
         return []
     texts = []
@@ -106,6 +117,10 @@ class FactTable:
     def data_path(self) -> str:
         return f"{self.path}/data"
 
+    @property
+    def orders_path(self) -> str:
+        return f"{self.path}/orders"
+
     @property
     def commits_path(self) -> str:
         return f"{self.path}/_commits"
@@ -123,30 +138,58 @@ class FactTable:
     def has_run(self, run_id: str) -> bool:
         return any(r.run_id == run_id for r in self.commits())
 
-    def _visibility(self, commits: list) -> Column | None:
+    def live(self) -> list[Commit]:
+        """The runs that readers scan: the widest compaction, then those after it."""
+        commits = self.commits()
+        whole = max((c for c in commits if c.kind == "compact"), key=lambda c: (c.upto, -c.seq), default=None)
+        later = [c for c in commits if c.kind != "compact" and (whole is None or c.seq > whole.upto)]
+        return later if whole is None else [whole, *later]
+
+    def stale_attempts(self) -> list[str]:
+        """Folders of committed runs that a compaction has replaced."""
+        live = {c.attempt for c in self.live()}
+        return [c.attempt for c in self.commits() if c.attempt not in live]
+
+    def _visibility(self, commits: list[Commit]) -> Column:
         """Filter keeping rows of committed runs not hidden by a later replace."""
         cuts: dict[dt.date | None, list[str]] = {}
         for i, run in enumerate(commits):
             later = [c.window_start for c in commits[i + 1:] if c.kind == "replace"]
             cut = min(later) if later else None
             cuts.setdefault(cut, []).append(run.attempt)
-        cond = None
+        cond = F.lit(False)
         for cut, runs in cuts.items():
             term = F.col("attempt").isin(runs)
             if cut is not None:
                 pd = F.col("promised_date")
                 term = term & (pd.isNull() | (pd < F.lit(cut.isoformat()).cast("date")))
-            cond = term if cond is None else cond | term
+            cond = cond | term
         return cond
 
-    def read(self) -> DataFrame:
-        """The visible fact rows, in fact column order."""
-        commits = self.commits()
+    def _without_revised(self, rows: DataFrame, commits: list[Commit]) -> DataFrame:
+        """Drop the rows of orders that a later run revised."""
+        revisions = [c.attempt for c in commits if c.kind == "revise"]
+        if not revisions:
+            return rows
+        places = self.spark.createDataFrame([(c.attempt, c.position) for c in commits],
+                                            "attempt string, position long")
+        schema = T.StructType([*(self._empty_schema()[k] for k in ORDER_KEY), T.StructField("attempt", T.StringType())])
+        listed = self.spark.read.schema(schema).option("basePath", self.orders_path).parquet(self.orders_path)
+        last = (listed.where(F.col("attempt").isin(revisions)).join(places, "attempt")
+                .groupBy(*[F.col(k).alias(f"r_{k}") for k in ORDER_KEY]).agg(F.max("position").alias("revised")))
+        hidden = F.col("revised") > F.col("position")
+        for k in ORDER_KEY:
+            hidden = hidden & F.col(k).eqNullSafe(F.col(f"r_{k}"))
+        return rows.join(places, "attempt").join(last, hidden, "left_anti")
+
+    def read(self, commits: list[Commit] | None = None) -> DataFrame:
+        """The visible fact rows, in fact column order; ``commits`` are the runs to go by, if not the live ones."""
+        commits = self.live() if commits is None else commits
         if not commits:
             return self.spark.createDataFrame([], self._empty_schema())
         schema = T.StructType(self._empty_schema().fields + [T.StructField("attempt", T.StringType())])
         df = self.spark.read.schema(schema).option("basePath", self.data_path).parquet(self.data_path)
-        return df.where(self._visibility(commits)).select(*FACT_COLUMNS)
+        return self._without_revised(df.where(self._visibility(commits)), commits).select(*FACT_COLUMNS)
 
     def read_run(self, run_id: str) -> DataFrame:
         """The rows one committed run wrote, whatever later runs hid."""
@@ -166,17 +209,20 @@ class FactTable:
         return T.StructType(fields)
 
     def write_run(self, rows: DataFrame, run_id: str, kind: str = "append",
-                  window_start: dt.date | None = None) -> bool:
+                  window_start: dt.date | None = None, orders: DataFrame | None = None,
+                  upto: int | None = None) -> bool:
         """Write a run's rows, then commit them; false, without effect, if the run has committed before."""
-        if kind not in ("append", "replace"):
+        if kind not in KINDS:
             raise ValueError(f"unknown run kind {kind}")
         if self.has_run(run_id):
             return False
         attempt = f"a-{uuid.uuid4().hex}"
         rows.select(*FACT_COLUMNS).write.parquet(f"{self.data_path}/attempt={attempt}")
+        if orders is not None:
+            orders.select(*ORDER_KEY).distinct().write.parquet(f"{self.orders_path}/attempt={attempt}")
         while True:  # another run may take the next number at the same time
             seq = max((r.seq for r in self._records()), default=0) + 1
-            record = Commit(run_id, kind, window_start, seq, attempt)
+            record = Commit(run_id, kind, window_start, seq, attempt, upto)
             if _write_new(self.spark, f"{self.commits_path}/{seq:012d}.json", record.to_json()):
                 return any(c.attempt == attempt for c in self.commits())
 
@@ -200,3 +246,20 @@ def replace_window(table: FactTable, rows: DataFrame, window_start: dt.date,
     if not table.write_run(rows, run_id, "replace", window_start):
         raise ValueError(f"run {run_id} has committed before")
     return run_id
+
+
+def revise_orders(table: FactTable, rows: DataFrame, orders: DataFrame, run_id: str) -> bool:
+    """Replace every row of ``orders`` with ``rows``, once per ``run_id``; True when it wrote."""
+    return table.write_run(rows, run_id, "revise", orders=orders)
+
+
+def compact(table: FactTable) -> bool:
+    """Store the visible rows as one run; False if they are one already.
+
+    Runs that commit meanwhile stay visible: the compaction only stands for
+    those it has read.
+    """
+    commits = table.live()
+    if len(commits) < 2:
+        return False
+    return table.write_run(table.read(commits), uuid.uuid4().hex, "compact", upto=commits[-1].seq)

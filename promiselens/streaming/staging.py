@@ -11,7 +11,8 @@ touches can change.  Each batch
 3. runs the batch load over those orders only, against a first-reservation
    table computed once per stream, and
 4. writes the recomputed rows of those orders as their new version in each
-   output table.
+   output table, and as a revision of those orders in the fact table, if the
+   stream has one.
 
 A line arriving later can therefore revise earlier rows of its order (a
 collateral flag, an order's late status), and an order can leave the late
@@ -32,6 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from promiselens.config import PromiseConfig
 from promiselens.plans.promise import PromisePlan
+from promiselens.sources.fact_store import FactTable, revise_orders
 from promiselens.sources.schemas import ORDER_KEY, PROMISE_LINES
 from promiselens.sources.tables import Inputs, check_schema
 from promiselens.streaming.changelog import (
@@ -50,12 +52,13 @@ class StagingStream:
     """Promise outputs kept current from a stream of staged lines."""
 
     def __init__(self, spark: SparkSession, folder: str, reference: Inputs, cfg: PromiseConfig,
-                 outputs: dict[str, OutputBuilder]):
+                 outputs: dict[str, OutputBuilder], fact: FactTable | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.reference = reference
         self.cfg = cfg
         self.outputs = outputs
+        self.fact = fact
         first_path = f"{self.folder}/first_reservation-{uuid.uuid4().hex}"
         PromisePlan(reference, cfg).first_reservation.write.parquet(first_path)
         self.first_reservation = spark.read.parquet(first_path)
@@ -70,8 +73,8 @@ class StagingStream:
     # touches recent orders, so it reads back only a few months of history.
     part = staticmethod(month_part("order_date"))
 
-    def _plan(self, lines: DataFrame) -> PromisePlan:
-        return PromisePlan(self.reference.with_lines(lines), self.cfg, self.first_reservation)
+    def _plan(self, lines: DataFrame, store: str | None = None) -> PromisePlan:
+        return PromisePlan(self.reference.with_lines(lines), self.cfg, self.first_reservation, store)
 
     @property
     def staged_path(self) -> str:
@@ -96,9 +99,14 @@ class StagingStream:
         wanted = touched.select(*[F.col(k).alias(f"w_{k}") for k in ORDER_KEY])
         staged = self.staged(parts)
         rows = staged.join(wanted, null_safe_match(staged, wanted, ORDER_KEY, "w_"), "left_semi")
-        plan = self._plan(rows)
-        for name, build in self.outputs.items():
-            self.tables[name].write_version(batch_id, touched, build(plan))
+        plan = self._plan(rows, store=self.folder)
+        try:
+            for name, build in self.outputs.items():
+                self.tables[name].write_version(batch_id, touched, build(plan))
+            if self.fact is not None:
+                revise_orders(self.fact, plan.fact_rows, touched, f"{self.folder}#{batch_id}")
+        finally:
+            plan.release()
 
     def start(self, source: DataFrame, available_now: bool = True) -> StreamingQuery:
         writer = source.writeStream.foreachBatch(self.process).option(

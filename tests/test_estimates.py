@@ -8,9 +8,11 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from promiselens.config import PO_RESERVATION
 from promiselens.models import forecast, lateness
 from promiselens.operators import approx, reports
 from promiselens.plans.jobs import plan_for
+from promiselens.sources.schemas import LINE_ID
 from tests.conftest import AS_OF, WINDOW_MONTHS
 
 
@@ -94,13 +96,23 @@ def test_late_line_scores_are_reproducible(spark, small_dir):
     assert collections.Counter(map(tuple, a)) == collections.Counter(map(tuple, b))
 
 
-def test_forecast_shrinks_toward_the_overall_mean(plan):
-    waits = forecast.observed_waits(plan.inputs.lines, plan.first_reservation, plan.cadence,
-                                    plan.calendar, plan.cfg)
-    prior = waits.agg(F.avg("reservation_lag")).collect()[0][0]
-    for r in forecast.reservation_lag_forecast(waits).collect():
-        lo, hi = sorted([r.mean_lag, prior])
-        assert lo - 1e-9 <= r.forecast_lag <= hi + 1e-9
+def test_forecast_counts_waiting_lines(spark):
+    waits = spark.createDataFrame(
+        [("fast", 2, True)] * 10 + [("slow", 2, True)] * 5 + [("slow", 20, False)] * 5 + [("new", 4, False)],
+        "supplier string, wait long, reserved boolean")
+    rows = {r.supplier: r for r in forecast.reservation_lag_forecast(waits, prior_weight=5.0).collect()}
+    prior = (20 + 10 + 100 + 4) / 15
+    assert rows["fast"].forecast_lag == pytest.approx((20 + 5 * prior) / 15)
+    assert rows["slow"].forecast_lag == pytest.approx((110 + 5 * prior) / 10)
+    assert rows["new"].forecast_lag == pytest.approx((4 + 5 * prior) / 5)
+    assert (rows["slow"].lines, rows["slow"].waiting_lines, rows["slow"].mean_lag) == (10, 5, 2.0)
+    assert rows["new"].mean_lag is None and rows["new"].p50_lag is None
+
+
+def test_forecast_covers_every_line_once(plan):
+    waits = forecast.line_waits(plan.inputs.lines, plan.first_reservation, plan.cadence, plan.calendar, plan.cfg)
+    po = plan.inputs.lines.where(F.col("reservation_type") == F.lit(PO_RESERVATION))
+    assert waits.count() == po.select(*LINE_ID, "supplier").distinct().count()
 
 
 def test_distinct_estimates_of_small_groups(spark):

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+import os
 
 import pytest
 
+from promiselens.plans import jobs
 from promiselens.plans.jobs import plan_for
 from promiselens.sources import fact_store
 from promiselens.sources.schemas import FACT_COLUMNS, FACT_VIEW_COLUMNS
@@ -14,8 +16,10 @@ from tests.conftest import AS_OF, WINDOW_MONTHS
 
 
 @pytest.fixture(scope="module")
-def fact_rows(spark, small_dir):
-    return plan_for(spark, small_dir, AS_OF, WINDOW_MONTHS).fact_rows
+def fact_rows(spark, small_dir, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("fact") / "rows")
+    plan_for(spark, small_dir, AS_OF, WINDOW_MONTHS).fact_rows.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _count(df):
@@ -79,3 +83,50 @@ def test_first_of_two_overlapping_attempts_counts(spark, fact_rows, scratch, mon
     assert fact_store.append_once(table, fact_rows, "nightly") is True
     assert fact_store.append_once(other, fact_rows.limit(3), "nightly") is False
     assert _count(table.read()) == _count(fact_rows)
+
+
+def test_compaction_changes_nothing_that_readers_see(spark, fact_rows, scratch):
+    table = fact_store.FactTable(spark, scratch)
+    start = dt.date(2025, 7, 15)
+    recent = fact_rows.where(f"promised_date >= DATE'{start}'")
+    fact_store.append_once(table, fact_rows, "first")
+    fact_store.append(table, fact_rows)
+    fact_store.replace_window(table, recent, start)
+    before = _count(table.read())
+    assert fact_store.compact(table) is True
+    assert _count(table.read()) == before
+    assert len(table.live()) == 1 and len(table.stale_attempts()) == 3
+    assert fact_store.compact(table) is False
+    assert fact_store.append_once(table, fact_rows, "first") is False
+    # Later runs act on the compacted rows as they would have on the old ones.
+    fact_store.replace_window(table, recent.limit(0), start)
+    assert _count(table.read()) == _count(fact_rows.where(f"promised_date < DATE'{start}'")) + _count(
+        fact_rows.where(f"promised_date < DATE'{start}'"))
+
+
+def test_revised_orders_lose_their_earlier_rows(spark, fact_rows, scratch):
+    table = fact_store.FactTable(spark, scratch)
+    fact_store.append(table, fact_rows)
+    row = fact_rows.where("order_no is not null").orderBy("order_no").first()
+    same = f"order_no <=> {row.order_no} and store <=> '{row.store}' and order_date <=> DATE'{row.order_date}'"
+    orders = fact_rows.where(same)
+    assert fact_store.revise_orders(table, orders.limit(1), orders, "batch-0") is True
+    assert fact_store.revise_orders(table, orders, orders, "batch-0") is False
+    assert _count(table.read()) == _count(fact_rows.where(f"not ({same})")) + _count(orders.limit(1))
+
+
+def test_load_leaves_only_the_fact_table_and_reports_read_it(spark, small_dir, fact_rows, scratch):
+    checkpoints = spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(checkpoints)) if os.path.isdir(checkpoints) else set()
+    loaded = jobs.promise_fact(spark, small_dir, AS_OF, WINDOW_MONTHS, scratch)
+    assert _count(loaded) == _count(fact_rows)
+    after = set(os.listdir(checkpoints)) if os.path.isdir(checkpoints) else set()
+    assert after == before
+    # The report needs no staged lines: there are none in the folder it is given.
+    got = jobs.late_counts(spark, f"{scratch}/nothing-here", table=scratch).first()
+    late = fact_rows.where("late_kpi > 0").select("order_uid", "container_uid").collect()
+    assert got.late_orders == len({r.order_uid for r in late} - {None}) > 1
+    assert got.late_containers == len({r.container_uid for r in late} - {None})
+    ids = sorted({r.order_uid for r in late} - {None})[:2]
+    drilled = jobs.order_drilldown(spark, f"{scratch}/nothing-here", ids, table=scratch)
+    assert {r.order_uid for r in drilled.select("order_uid").collect()} == set(ids)
