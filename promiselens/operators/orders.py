@@ -87,3 +87,17 @@ def tag_late_orders(labelled: DataFrame, late: DataFrame | None = None) -> DataF
 
 def tag_columns(tagged: DataFrame) -> DataFrame:
     return tagged.select(*LINE_ID, "order_uid", "late_order_uid")
+
+
+def current_lines(lines: DataFrame, restated: DataFrame) -> DataFrame:
+    """Staged lines with restated orders replaced by their delivery of the highest ``load_no``.
+
+    A delivery holds its orders complete, so lines that it leaves out vanish.
+    """
+    latest = restated.groupBy(*[F.col(k).alias(f"l_{k}") for k in ORDER_KEY]).agg(F.max("load_no").alias("l_load_no"))
+    same_order = F.lit(True)
+    for k in ORDER_KEY:
+        same_order = same_order & F.col(k).eqNullSafe(F.col(f"l_{k}"))
+    kept = lines.join(latest, same_order, "left_anti")
+    return kept.unionByName(
+        restated.join(latest, same_order & (F.col("load_no") == F.col("l_load_no")), "left_semi").drop("load_no"))

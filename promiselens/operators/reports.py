@@ -327,3 +327,19 @@ def first_reservation_ties(first_res: DataFrame) -> DataFrame:
         F.count_distinct("created_at").alias("creation_times"),
     )
     return groups.where(F.col("rows") > 1)
+
+
+def responsibility_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Lines of both runs whose distinct responsibility codes differ, with the codes of each run.
+
+    Lines are compared exactly, nulls alike; how often their rows repeat does not matter.
+    """
+    cols = [*LINE_ID, "responsibility"]
+    rows = before.select(*cols, F.lit(False).alias("_after")).unionByName(
+        after.select(*cols, F.lit(True).alias("_after")))
+    codes = {name: F.sort_array(F.collect_set(F.when(side, F.col("responsibility"))))
+             for name, side in (("before_codes", ~F.col("_after")), ("after_codes", F.col("_after")))}
+    lines = rows.groupBy(*LINE_ID).agg(
+        *[c.alias(name) for name, c in codes.items()],
+        (F.max("_after") & ~F.min("_after")).alias("_both"))
+    return lines.where(F.col("_both") & (F.col("before_codes") != F.col("after_codes"))).drop("_both")

@@ -461,3 +461,9 @@ def promise_fact_compaction(spark: SparkSession, target: str) -> DataFrame:
     table = fact_store.FactTable(spark, target)
     fact_store.compact(table)
     return table.read().select(*FACT_VIEW_COLUMNS)
+
+
+def responsibility_changes(spark: SparkSession, target: str, before: str, after: str) -> DataFrame:
+    """Lines whose responsibility code differs between two runs of the fact table ``target``."""
+    table = fact_store.FactTable(spark, target)
+    return reports.responsibility_changes(table.read_run(before), table.read_run(after))

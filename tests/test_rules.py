@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from promiselens.config import PO_RESERVATION, PromiseConfig
-from promiselens.operators import attribution, collateral, orders, supply
+from promiselens.operators import attribution, collateral, orders, reports, supply
 from promiselens.plans.promise import PromisePlan
 from tests import builders
 
@@ -310,3 +310,28 @@ def test_order_uid_format_and_nulls(spark):
     p = plan(spark, rows, cfg=PromiseConfig(as_of=TS(2026, 7, 15, 12)))
     got = sorted((r.order_no, r.order_uid, r.late_order_uid) for r in p.fact.collect())
     assert got == [(7, "380-7-2022-01-03", "380-7-2022-01-03"), (8, None, None)]
+
+
+def test_responsibility_changes(spark):
+    def run(*rows):
+        return spark.createDataFrame(
+            [("001", 1, None, line, 5, None, code) for line, code in rows],
+            "store string, order_no long, order_date date, line_no long, article long, container_uid string, "
+            "responsibility string")
+    # Line 1 changes, 2 only repeats, 3 gains a code, 4 and 5 are in one run each.
+    before = run((1, "A"), (2, "B"), (3, "C"), (4, "D"))
+    after = run((1, "B"), (2, "B"), (2, "B"), (3, "C"), (3, "A"), (5, "D"))
+    changes = reports.responsibility_changes(before, after)
+    assert {(r.line_no, *r.before_codes, "->", *r.after_codes) for r in changes.collect()} == {
+        (1, "A", "->", "B"), (3, "C", "->", "A", "C")}
+    assert reports.responsibility_changes(before, before).count() == 0
+
+
+def test_current_lines_take_the_last_delivery_of_an_order(spark):
+    cols = "store string, order_no long, order_date date, line_no long"
+    staged = spark.createDataFrame([("001", 1, None, 1), ("001", 1, None, 2), ("001", 2, None, 1)], cols)
+    restated = spark.createDataFrame(
+        [(2, "001", 1, None, 3), (2, "001", 1, None, 3), (1, "001", 1, None, 1), (1, "001", 9, None, 1)],
+        f"load_no long, {cols}")
+    got = sorted((r.order_no, r.line_no) for r in orders.current_lines(staged, restated).collect())
+    assert got == [(1, 3), (1, 3), (2, 1), (9, 1)]
