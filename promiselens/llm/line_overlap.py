@@ -1,13 +1,18 @@
 """Removes passages of whole lines that an earlier document already has.
 
 Two documents overlap when they share consecutive lines of at least
-``LEAST_WORDS`` words together.  From every line on, the shortest such run is
-hashed; each hash ties the later documents that have it to the first one only,
-so a passage that thousands of documents share makes one pair for each of them.
-The lines of both documents are then aligned with patience diff: lines that
-are unique in both come first, in their longest common order, and the gaps
-between them are aligned the same way.  Aligned blocks of enough words are
-deleted from the later document (the one with the larger id).
+``LEAST_WORDS`` words together.  A line is deleted when it lies in such a run
+that any document with a smaller id has too, wherever and however often it
+stands there.  Texts are judged as they come in.
+
+The shortest such runs, from every line on and up to every line, cover all
+longer ones.  They are hashed; each hash ties the later documents that have it
+to the first one only, so a passage that thousands of documents share makes one
+pair for each of them.  The lines of both documents are then aligned with
+patience diff: lines that are unique in both come first, in their longest
+common order, and the gaps between them are aligned the same way.  Aligned
+blocks of enough words are deleted from the later document.  Passages that
+moved or repeat lie outside the common order; they are found by their runs.
 
 Blank lines don't count and stay.  Null and empty texts, and texts that no
 earlier document overlaps, stay as they are.  Repeats within a document stay.
@@ -15,9 +20,10 @@ earlier document overlaps, stay as they are.  Repeats within a document stay.
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -74,22 +80,46 @@ def _longest_rise(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return rise[::-1]
 
 
+def shortest_runs(words: Sequence[int], least_words: int) -> list[tuple[int, int]]:
+    """First line and end of the shortest runs of enough words, from every line on and up to every line."""
+    before = [0, *accumulate(words)]
+    found = set()
+    for k in range(len(words)):
+        end = bisect_left(before, before[k] + least_words)
+        if end <= len(words):
+            found.add((k, end))
+        first = bisect_right(before, before[k + 1] - least_words) - 1
+        if first >= 0:
+            found.add((first, k + 1))
+    return sorted(found)
+
+
 def common_lines(earlier: Sequence[int], later: Sequence[int], words: Sequence[int],
                  least_words: int = LEAST_WORDS) -> list[int]:
-    """Lines of the later document that lie in aligned blocks of at least ``least_words`` words."""
-    gone: list[int] = []
+    """Lines of the later document that lie in runs of at least ``least_words`` words that the earlier one has too."""
+    gone: set[int] = set()
     block: list[tuple[int, int]] = []
     for x, y in [*align(earlier, later), (-1, -1)]:
         if block and (x, y) != (block[-1][0] + 1, block[-1][1] + 1):
             if sum(words[k] for _, k in block) >= least_words:
-                gone += [k for _, k in block]
+                gone.update(k for _, k in block)
             block = []
         block.append((x, y))
-    return gone
+
+    known = set(earlier)
+    left = [(a, b) for a, b in shortest_runs(words, least_words)
+            if not gone.issuperset(range(a, b)) and known.issuperset(later[a:b])]
+    if left:
+        size = dict(zip(later, words, strict=True))  # lines that only the earlier document has are in no common run
+        held = {tuple(earlier[a:b]) for a, b in shortest_runs([size.get(x, least_words) for x in earlier], least_words)}
+        for a, b in left:
+            if tuple(later[a:b]) in held:
+                gone.update(range(a, b))
+    return sorted(gone)
 
 
 def _lines(texts: pa.Array, least_words: int) -> list:
-    """Per text: hash, words and number of each line with words, and the hashes of its shortest long runs."""
+    """Per text: hash, words and number of each line with words, and the hashes of its shortest runs of enough words."""
     data, offsets = flat(texts)
     word_starts, _, _ = spans(SPACED[data], offsets)
     starts, ends, _ = spans(data != 10, offsets)
@@ -104,11 +134,15 @@ def _lines(texts: pa.Array, least_words: int) -> list:
     number = breaks[starts] - breaks[offsets[owner]]
     # a run of lines is hashed like a text: sums of line hashes, weighted by their place in the run
     before = np.append(0, np.cumsum(words))
-    last = np.searchsorted(before, before[:-1] + least_words)
-    full = np.flatnonzero(last <= firsts[owner + 1])
+    line = np.arange(len(words))
+    end = np.searchsorted(before, before[:-1] + least_words)
+    first = np.searchsorted(before, before[1:] - least_words, "right") - 1
+    onward, upward = end <= firsts[owner + 1], first >= firsts[owner]
+    found = np.unique(np.stack([np.append(line[onward], first[upward]), np.append(end[onward], line[upward] + 1)], 1), axis=0)
+    full, last = found[:, 0], found[:, 1]
     runs = np.zeros(len(full), np.uint64)
     step = 0
-    while (more := full + step < last[full]).any():
+    while (more := full + step < last).any():
         runs[more] = mix(runs[more] * np.uint64(3) + hashes[full[more] + step])
         step += 1
     as_list = lambda edges, values: pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(values))

@@ -118,6 +118,29 @@ def test_later_document_loses_shared_lines(docs, no_docs, texts):
     assert line_overlap.remove_repeated_lines(no_docs).count() == 0
 
 
+def test_repeated_and_moved_passages_go(spark):
+    rng = random.Random(8)
+    p, q, *other = (_words(rng, 24).replace(" ", "\n", 1) for _ in range(9))
+    head, tail, end = _words(rng, 20), _words(rng, 5), _words(rng, 30)
+    own = [_words(rng, 3) for _ in range(5)]
+    rows = {1: [other[0], p, other[1], p, other[2]], 2: [own[0], p, own[1]], 3: [own[2], p, own[3], p],
+            4: [p, q], 5: [q, own[4], p], 6: [head, other[3]], 7: [head, tail, other[4]], 8: [own[1], head, tail, end]}
+    docs = spark.createDataFrame([(k, "\n".join(parts)) for k, parts in rows.items()], "doc_id bigint, text string")
+    got = {r.doc_id: r.text for r in line_overlap.remove_repeated_lines(docs).collect()}
+    want = {1: rows[1], 2: [own[0], own[1]], 3: [own[2], own[3]], 4: [q], 5: [own[4]], 6: rows[6], 7: [tail, other[4]], 8: [own[1], end]}
+    assert got == {k: "\n".join(parts) for k, parts in want.items()}
+
+
+def test_common_lines_match_brute_force():
+    rng = random.Random(9)
+    for _ in range(400):
+        size = [rng.randint(1, 6) for _ in range(5)]
+        a, b = ([rng.randrange(5) for _ in range(rng.randint(0, 12))] for _ in range(2))
+        want = {k for i in range(len(b)) for j in range(i + 1, len(b) + 1) if sum(size[x] for x in b[i:j]) >= 8
+                and any(a[x:x + j - i] == b[i:j] for x in range(len(a))) for k in range(i, j)}
+        assert line_overlap.common_lines(a, b, [size[x] for x in b], 8) == sorted(want)
+
+
 def test_benchmark_passages_match_brute_force(spark, docs, no_docs, texts):
     items = [(1, " ".join(texts[7].split()[3:40])), (2, "A" * 400), (10, texts[56][5000:5400]), (4, None), (5, "?!"), (6, texts[7])]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
