@@ -4,11 +4,14 @@ Every word belongs to a class.  A text's probability is that of its classes,
 each given the one before, times that of each word within its class.  The most
 frequent words get their classes by exchange clustering: each word in turn
 moves to the class that raises the likelihood of the corpus most, until none
-moves.  Rarer words share classes by their last byte.
+moves.  Every other word then gets the class under which its neighbours, over
+all its occurrences, are likeliest.  As neighbours, words without a class yet
+are told apart by their last byte.  A word never seen counts to the class with
+the most words seen once.
 
-All counts cover every text that may be learned from, and live in a table as
-large as the vocabulary.  Only the most frequent words travel to the tasks;
-the rare ones of each text look up their counts in a join.
+All counts cover every text that may be learned from, and live with the classes
+in a table as large as the vocabulary.  Only the most frequent words travel to
+the tasks; the rare ones of each text look up theirs in a join.
 
 Texts are lower-cased (A to Z), cut at white space, and closed by one end
 mark, which counts as a token.  A null text is its end mark alone.  Words are
@@ -17,7 +20,7 @@ told apart by 64-bit hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,9 +29,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promiselens.llm.rows import read_table, stored
-from promiselens.llm.texts import LOWER, SPACED, SpanHash, flat, slices, spans, totals
+from promiselens.llm.texts import LOWER, SPACED, SpanHash, flat, mix, slices, spans, totals
 
-#: Words that travel to every task, and those of them that are clustered.
+#: Words that travel to every task, and those of them that are clustered by exchange.
 FREQUENT_WORDS = 200_000
 CLUSTERED_WORDS = 600
 CLUSTERS = 40
@@ -38,6 +41,8 @@ ROUNDS = 8
 HELD_WORDS = 1_000_000
 #: Weight of a class's overall share against each time the class before was seen.
 BACKOFF = 10.0
+#: Stands for the class of a word that is still to be looked up.
+OPEN = 255
 
 
 @dataclass(frozen=True)
@@ -56,18 +61,19 @@ def tokens_of(texts: pa.Array) -> Tokens:
     return Tokens(SpanHash(data)(starts, ends).view(np.int64), data[ends - 1] % ENDINGS if len(ends) else ends, firsts)
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """``word`` (hash), ``ending`` and ``n`` over all texts."""
+def _tally(docs: DataFrame, marks_of: Callable[[Tokens], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """``word`` (hash), ``mark`` and ``n``: how often words have each mark, in several rows to be added up."""
     def merged(held: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
-        words, endings, n = (np.concatenate(x) for x in zip(*held, strict=True))
-        keys, first, which = np.unique(words, return_index=True, return_inverse=True)
-        return keys, endings[first], np.bincount(which, n, len(keys)).astype(np.int64)
+        words, marks, n = (np.concatenate(x) for x in zip(*held, strict=True))
+        keys = mix(words.view(np.uint64) + marks.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        _, first, which = np.unique(keys, return_index=True, return_inverse=True)
+        return words[first], marks[first], np.bincount(which, n, len(first)).astype(np.int64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
         for part in slices(batches):
-            t = tokens_of(part.column("text"))
-            held.append(merged([(t.words, t.endings, np.ones(len(t.words)))]))
+            words, marks = marks_of(tokens_of(part.column("text")))
+            held.append(merged([(words, marks, np.ones(len(words)))]))
             if sum(len(h[0]) for h in held) > HELD_WORDS:
                 held = [merged(held)]
                 if len(held[0][0]) > HELD_WORDS // 2:
@@ -77,10 +83,14 @@ def count_words(docs: DataFrame) -> DataFrame:
 
     def row(counted: tuple[np.ndarray, ...]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(counted[0]), pa.array(counted[1].astype(np.int32)), pa.array(counted[2])],
-                                          names=["word", "ending", "n"])
+                                          names=["word", "mark", "n"])
+
+    return docs.select(F.col("text").cast("string").alias("text")).mapInArrow(run, "word bigint, mark int, n bigint")
 
-    counts = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(run, "word bigint, ending int, n bigint")
-    return counts.groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n"))
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """``word`` (hash) and ``n`` over all texts."""
+    return _tally(docs, lambda t: (t.words, np.zeros(len(t.words), np.int64))).groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def count_pairs(docs: DataFrame, clustered: np.ndarray) -> np.ndarray:
@@ -165,17 +175,61 @@ def _xlogx(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
 
+def _chances(table: np.ndarray) -> np.ndarray:
+    """Per class, the log10 probability of each class after it."""
+    share = (table.sum(0) + 1) / (table.sum() + len(table))
+    return np.log10((table + BACKOFF * share) / (table.sum(1, keepdims=True) + BACKOFF))
+
+
+def class_words(docs: DataFrame, clustered: np.ndarray, owner: np.ndarray, pairs: np.ndarray) -> DataFrame:
+    """``word``, ``n`` and ``class`` of every word: that of ``owner`` for clustered ones, else the likeliest."""
+    size, clusters, end = int(owner.max()) + 1, int(owner[len(clustered)]), int(owner[-1])
+    table = np.zeros((size, size))
+    np.add.at(table, (owner[:, None], owner[None, :]), pairs)
+    told = np.concatenate([_chances(table.T)[:clusters], _chances(table)[:clusters]], 1).T
+
+    def neighbours(t: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        before, closed = _steps(owner[_symbols(t, clustered)], t.firsts, end)
+        at = np.arange(len(t.words)) + np.repeat(np.arange(len(t.firsts) - 1), np.diff(t.firsts))
+        return np.tile(t.words, 2), np.concatenate([before[at], size + closed[at + 1]])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, seen = batch.column("word").to_numpy(), batch.column("seen")
+            which = np.repeat(np.arange(len(words)), np.diff(seen.offsets.to_numpy()))
+            seen = seen.flatten()
+            counts = np.bincount(which * 2 * size + seen.field("mark").to_numpy(), seen.field("n").to_numpy(),
+                                 len(words) * 2 * size).reshape(-1, 2 * size)
+            best = (counts @ told).argmax(1)
+            if len(clustered):
+                at = np.minimum(np.searchsorted(clustered, words), len(clustered) - 1)
+                best = np.where(clustered[at] == words, owner[at], best)
+            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(counts[:, :size].sum(1).astype(np.int64)),
+                                              pa.array(best.astype(np.int32))], names=["word", "n", "class"])
+
+    seen = _tally(docs, neighbours).groupBy("word", "mark").agg(F.sum("n").alias("n"))
+    return seen.groupBy("word").agg(F.collect_list(F.struct("mark", "n")).alias("seen")).mapInArrow(
+        run, "word bigint, n bigint, class int")
+
+
+@dataclass(frozen=True)
+class FrequentWords:
+    """Sorted hashes, counts and classes of the frequent words; ``unseen`` is the class of words never seen."""
+
+    words: np.ndarray
+    counts: np.ndarray
+    classes: np.ndarray
+    unseen: int
+
+
 @dataclass(frozen=True)
 class ClassModel:
-    """``words`` and ``counts`` of the frequent words by hash; ``clustered`` ones by hash, ``owner`` their classes.
+    """``steps`` are the log10 probabilities of a class after another; the last class is the text's end.
 
     ``scale`` is the log10 of what each class's word counts are divided by.
     """
 
-    words: np.ndarray
-    counts: np.ndarray
-    clustered: np.ndarray
-    owner: np.ndarray
+    frequent: FrequentWords
     steps: np.ndarray
     scale: np.ndarray
     texts: int
@@ -183,34 +237,91 @@ class ClassModel:
     types: int
 
 
+def _look_up(docs: DataFrame, frequent: FrequentWords, vocabulary: DataFrame) -> DataFrame:
+    """Per text: ``codes``, a byte with the class of each word, and what is ``found`` of those still open."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            rows, ids, t = part.column("row"), part.column("doc_id"), tokens_of(part.column("text"))
+            n = len(rows)
+            counts, codes = np.zeros(len(t.words), np.int64), np.full(len(t.words), OPEN, np.uint8)
+            if len(frequent.words):
+                at = np.minimum(np.searchsorted(frequent.words, t.words), len(frequent.words) - 1)
+                same = frequent.words[at] == t.words
+                counts[same], codes[same] = frequent.counts[at[same]], frequent.classes[at[same]]
+            text = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(t.firsts.astype(np.int32)), pa.py_buffer(codes)])
+            yield pa.RecordBatch.from_arrays(
+                [rows, ids, pa.array(np.arange(n)), text, pa.array(totals(codes != OPEN, t.firsts)),
+                 pa.array(totals(np.log10(counts + 1.0), t.firsts)), pa.nulls(n, pa.list_(pa.int32()))], names=names)
+            rare = np.flatnonzero(codes == OPEN)
+            owner = np.repeat(np.arange(n), np.diff(t.firsts))[rare]
+            order = np.lexsort((t.words[rare], owner))
+            owner, rare = owner[order], rare[order]
+            words = t.words[rare]
+            new = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (words[1:] != words[:-1]))[:len(words)])
+            places = pa.ListArray.from_arrays(pa.array(np.append(new, len(words)).astype(np.int32)),
+                                              pa.array((rare - t.firsts[owner]).astype(np.int32)))
+            none = len(new)
+            yield pa.RecordBatch.from_arrays(
+                [rows.take(pa.array(owner[new])), pa.nulls(none, ids.type), pa.array(words[new]), pa.nulls(none, pa.binary()),
+                 pa.nulls(none, pa.int64()), pa.nulls(none, pa.float64()), places], names=names)
+
+    names = ["row", "doc_id", "word", "codes", "n_known", "told", "places"]
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("text").cast("string").alias("text"))
+    rows = texts.mapInArrow(run, f"row bigint, doc_id {kind}, word bigint, codes binary, n_known bigint, told double, places array<int>")
+    found = F.when(F.col("places").isNotNull(), F.struct("places", F.coalesce("class", F.lit(frequent.unseen)).alias("class"),
+                                                         F.coalesce("n", F.lit(0)).alias("n")))
+    first = [F.first(c, True).alias(c) for c in ("doc_id", "codes", "n_known", "told")]
+    return rows.join(vocabulary, "word", "left").groupBy("row").agg(*first, F.collect_list(found).alias("found"))
+
+
+def _filled(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Classes of all words, the first word of each text, and per text the known words and the log10 of their counts."""
+    codes, firsts = flat(part.column("codes"))
+    codes = codes.astype(np.int64)
+    lists = part.column("found")
+    owner, found = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy())), lists.flatten()
+    places = found.field("places")
+    times, n = np.diff(places.offsets.to_numpy()), found.field("n").to_numpy()
+    codes[np.repeat(firsts[owner], times) + places.flatten().to_numpy()] = np.repeat(found.field("class").to_numpy(), times)
+    known = part.column("n_known").to_numpy() + np.bincount(owner, times * (n > 0), len(lists)).astype(np.int64)
+    return codes, firsts, known, part.column("told").to_numpy() + np.bincount(owner, times * np.log10(n + 1.0), len(lists))
+
+
+def _class_pairs(looked_up: DataFrame, size: int) -> np.ndarray:
+    """How often each class follows each other one; the last is the text's end."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = np.zeros(size * size, np.int64)
+        for part in slices(batches, "codes"):
+            codes, firsts, *_ = _filled(part)
+            before, after = _steps(codes, firsts, size - 1)
+            pairs += np.bincount(before * size + after, minlength=size * size)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size * size, dtype=np.int32)), pa.array(pairs)], names=["pair", "n"])
+
+    counted = looked_up.mapInArrow(run, "pair int, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    pairs = np.zeros(size * size)
+    pairs[counted["pair"].to_numpy()] = counted["n"].to_numpy()
+    return pairs.reshape(size, size)
+
+
 def fit(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
-    """The model of all texts of ``docs``, and the counts of all their words."""
-    vocabulary = stored(count_words(docs))
-    by_ending = vocabulary.groupBy("ending").agg(F.sum("n"), F.count("*")).collect()
-    top = vocabulary.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow().to_pandas()
-    chosen = top.head(CLUSTERED_WORDS).sort_values("word")
-    clustered = chosen["word"].to_numpy()
+    """The model of all texts of ``docs``, and the counts and classes of all their words."""
+    chosen = count_words(docs).orderBy(F.desc("n"), "word").limit(CLUSTERED_WORDS).toArrow()
+    clustered = np.sort(chosen["word"].to_numpy())
     pairs = count_pairs(docs, clustered)
     owner = exchange(pairs, len(clustered))
-    size = owner.max() + 1
-    table = np.zeros((size, size))
-    np.add.at(table, (owner[:, None], owner[None, :]), pairs)
-    share = (table.sum(0) + 1) / (table.sum() + size)
-    steps = np.log10((table + BACKOFF * share) / (table.sum(1, keepdims=True) + BACKOFF))
-
-    first_ending = size - 1 - ENDINGS
-    total, types = np.zeros(size), np.zeros(size)
-    for ending, n, distinct in by_ending:
-        total[first_ending + ending], types[first_ending + ending] = n, distinct
-    for ending, n, c in zip(chosen["ending"], chosen["n"], owner, strict=False):
-        for k, sign in ((c, 1), (first_ending + ending, -1)):
-            total[k] += sign * n
-            types[k] += sign
-    top = top.sort_values("word")
-    texts = int(pairs[-1].sum())
-    model = ClassModel(top["word"].to_numpy(), top["n"].to_numpy(), clustered, owner, steps, np.log10(total + types + 1),
-                       texts, int(sum(r[1] for r in by_ending)) + texts, int(sum(r[2] for r in by_ending)) + (texts > 0))
-    return model, vocabulary
+    vocabulary = stored(class_words(docs, clustered, owner, pairs))
+
+    size = int(owner[len(clustered)]) + 1
+    total, types, once = np.zeros((3, size))
+    for k, *counts in vocabulary.groupBy("class").agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1)).collect():
+        total[k], types[k], once[k] = counts
+    top = vocabulary.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow().sort_by("word")
+    frequent = FrequentWords(*(top[c].to_numpy() for c in ("word", "n", "class")), int(once.argmax()))
+    table = _class_pairs(_look_up(docs, frequent, vocabulary), size)
+    texts = int(table[-1].sum())
+    return ClassModel(frequent, _chances(table), np.log10(total + types + 1), texts, int(total.sum()) + texts,
+                      int(types.sum()) + (texts > 0)), vocabulary
 
 
 def score(docs: DataFrame, model: ClassModel, vocabulary: DataFrame) -> DataFrame:
@@ -219,46 +330,21 @@ def score(docs: DataFrame, model: ClassModel, vocabulary: DataFrame) -> DataFram
     ``base_score`` is that of single tokens with add-one counts, ``score`` the model's.
     """
     base_scale = np.log10(model.tokens + model.types + 1)
-    end = len(model.clustered) + ENDINGS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            ids, t = part.column("doc_id"), tokens_of(part.column("text"))
-            n = np.diff(t.firsts)
-            before, after = _steps(model.owner[_symbols(t, model.clustered)], t.firsts, int(model.owner[end]))
-            path = totals(model.steps[before, after], t.firsts + np.arange(len(t.firsts)))
-            within = totals(model.scale[model.owner[_symbols(t, model.clustered)]], t.firsts)
-            frequent = np.zeros(len(t.words), np.int64)
-            if len(model.words):
-                at = np.minimum(np.searchsorted(model.words, t.words), len(model.words) - 1)
-                frequent = np.where(model.words[at] == t.words, model.counts[at], 0)
-            told = totals(np.log10(frequent + 1.0), t.firsts)
-            base = told + np.log10(model.texts + 1) - (n + 1) * base_scale
-            sums = np.stack([n + 1, totals(frequent > 0, t.firsts) + (model.texts > 0), base, path + told - within], 1)
-            yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(np.arange(len(n))), pa.array(np.zeros(len(n), np.int32)),
-                 pa.ListArray.from_arrays(pa.array(np.arange(0, 4 * len(n) + 1, 4, dtype=np.int32)), pa.array(sums.ravel()))],
-                names=names)
-            rare = np.flatnonzero(frequent == 0)
-            owner = np.repeat(np.arange(len(n)), n)[rare]
-            order = np.lexsort((t.words[rare], owner))
-            owner, words = owner[order], t.words[rare][order]
-            new = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (words[1:] != words[:-1]))[:len(words)])
+        for part in slices(batches, "codes"):
+            codes, firsts, known, told = _filled(part)
+            n = np.diff(firsts) + 1
+            path = totals(model.steps[_steps(codes, firsts, len(model.steps) - 1)], firsts + np.arange(len(firsts)))
+            base = told + np.log10(model.texts + 1) - n * base_scale
             yield pa.RecordBatch.from_arrays(
-                [ids.take(pa.array(owner[new])), pa.array(words[new]),
-                 pa.array(np.diff(np.append(new, len(words))).astype(np.int32)), pa.nulls(len(new), pa.list_(pa.float64()))],
-                names=names)
+                [part.column("doc_id"), pa.array(n), pa.array(known + (model.texts > 0)), pa.array(base),
+                 pa.array(path + told - totals(model.scale[codes], firsts))],
+                names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
-    names = ["doc_id", "word", "times", "sums"]
     kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
-        run, f"doc_id {kind}, word bigint, times int, sums array<double>")
-    counted = rows.join(vocabulary.select("word", "n"), "word", "left")
-    seen, told = F.when(F.col("n") > 0, F.col("times")).otherwise(0), F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 1)
-    total = [F.sum(F.col("sums")[k]) for k in range(4)]
-    return counted.groupBy("doc_id").agg(
-        total[0].cast("long").alias("n_tokens"), (total[1].cast("long") + F.sum(seen)).alias("n_known"),
-        (total[2] + F.sum(told)).alias("base_score"), (total[3] + F.sum(told)).alias("score"))
+    return _look_up(docs, model.frequent, vocabulary).mapInArrow(
+        run, f"doc_id {kind}, n_tokens bigint, n_known bigint, base_score double, score double")
 
 
 def _held_out() -> Column:

@@ -175,6 +175,22 @@ def test_word_probabilities(docs, no_docs, texts):
     assert word_classes.score(no_docs, *word_classes.fit(no_docs)).count() == 0
 
 
+def test_rare_words_get_the_class_of_their_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(word_classes, "CLUSTERED_WORDS", 6)
+    monkeypatch.setattr(word_classes, "FREQUENT_WORDS", 6)
+    # the rare words all end in the same letter
+    rows = [f"the {w}x runs" for w in "abcdefgh"] + [f"we {w}x them" for w in "ijklmnop"] + ["the cat runs", "we saw them"] * 9
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string")
+    model, vocabulary = word_classes.fit(docs)
+    found = {r.word: r["class"] for r in vocabulary.collect()}
+    first, second = ({found[int(h)] for h in word_classes.tokens_of(pa.array([" ".join(f"{w}x" for w in part)])).words}
+                     for part in ("abcdefgh", "ijklmnop"))
+    assert len(first) == len(second) == 1 and first != second
+    new = spark.createDataFrame([(1, "the ax runs"), (2, "the ix runs"), (None, "we ix them"), (None, "we ax them")], docs.schema)
+    told = sorted((r.doc_id or 0, r.score) for r in word_classes.score(new, model, vocabulary).collect())
+    assert len(told) == 4 and told[2][1] > told[3][1] and told[1][1] > told[0][1]
+
+
 def test_languages_of_held_out_texts():
     rng = random.Random(2)
     make = {"aa": "abcdef", "bb": "defghi"}
