@@ -10,8 +10,9 @@ strings have equal anchors, so an anchor that occurs once in the corpus
 belongs to no repeat.  The surroundings of the others meet by anchor.  There,
 surroundings equal to earlier ones are wholly repeated; a suffix array over
 the rest shows, by the common prefixes of neighbours, which of their strings
-repeat.  Anchors with very many occurrences are first worked off in parts, and
-only what was new in its part meets again.
+repeat.  Anchors with very many occurrences are worked off in parts.  The
+strings that were new in their part meet again by their own hash, so at most
+one of each part and anchor comes together, however common the anchor is.
 
 A null text counts as empty and loses nothing, like any text shorter than
 ``length``.
@@ -177,21 +178,36 @@ def _may_repeat(hashes_of: SpanHash, begin: np.ndarray, size: np.ndarray, first:
     return found | np.isin(anchor, anchor[~whole])
 
 
-def _meet(surroundings: DataFrame, keys: list[str], length: int) -> DataFrame:
-    """Repeated runs (with ``text`` null), and the new surroundings of anchors that were dealt in parts."""
+def new_strings(doc: np.ndarray, group: np.ndarray, first: np.ndarray, texts: pa.Array,
+                length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, hash and place of the first occurrence of every string in each group of surroundings."""
+    data, offsets = flat(texts)
+    n = np.maximum(np.diff(offsets) - length + 1, 0)
+    owner = np.repeat(np.arange(len(n)), n)
+    within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    begin = offsets[owner] + within
+    hashes = SpanHash(data)(begin, begin + length)
+    place = first[owner] + within
+    same = mix(hashes + group[owner].view(_U))
+    order = np.lexsort((place, doc[owner], same))
+    kept = order[np.append(True, same[order][1:] != same[order][:-1])[:len(order)]]
+    return doc[owner[kept]], hashes[kept].view(np.int64), place[kept]
+
+
+def _meet(surroundings: DataFrame, length: int) -> DataFrame:
+    """Repeated runs (with ``string`` null), and the new strings of anchors that were dealt in parts."""
     def solved(rows: pa.Table) -> pa.RecordBatch:
         rows = rows.combine_chunks()
-        column = {k: rows[k].to_numpy() for k in ("doc_id", "anchor", "part", "first")}
+        doc, anchor, part, first = (rows[k].to_numpy() for k in ("doc_id", "anchor", "part", "first"))
         texts = pa.concat_arrays(rows["text"].chunks)
-        group = column["anchor"] * 31 + column["part"] if "part" in keys else column["anchor"]
-        which, start, end, new = repeated_runs(column["doc_id"], group, column["first"], texts, length)
-        again = new[column["part"][new] >= 0] if "part" in keys else new[:0]
-        both = np.concatenate([which, again])
+        group = anchor * 31 + part
+        which, start, end, new = repeated_runs(doc, group, first, texts, length)
+        new = new[part[new] >= 0]
+        docs, strings, places = new_strings(doc[new], group[new], first[new], texts.take(pa.array(new)), length)
         return pa.RecordBatch.from_arrays(
-            [pa.array(column["doc_id"][both]), pa.array(column["anchor"][both]), pa.array(np.full(len(both), -1, np.int32)),
-             pa.array(np.concatenate([start, column["first"][again]]).astype(np.int32)),
-             pa.array(np.concatenate([end, np.zeros(len(again))]).astype(np.int32)),
-             pa.concat_arrays([pa.nulls(len(which), pa.binary()), texts.take(pa.array(again))])], names=names)
+            [pa.array(np.concatenate([doc[which], docs])), pa.concat_arrays([pa.nulls(len(which), pa.int64()), pa.array(strings)]),
+             pa.array(np.concatenate([start, places]).astype(np.int32)),
+             pa.array(np.concatenate([end, places + length]).astype(np.int32))], names=["doc_id", "string", "first", "last"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -201,7 +217,7 @@ def _meet(surroundings: DataFrame, keys: list[str], length: int) -> DataFrame:
             if held.num_rows < 2 * POOL:
                 continue
             changes = np.zeros(held.num_rows - 1, bool)
-            for k in keys:
+            for k in ("anchor", "part"):
                 column = held[k].to_numpy()
                 changes |= column[1:] != column[:-1]
             last = np.flatnonzero(changes)
@@ -213,9 +229,26 @@ def _meet(surroundings: DataFrame, keys: list[str], length: int) -> DataFrame:
         if held is not None and held.num_rows:
             yield solved(held)
 
-    names = ["doc_id", "anchor", "part", "first", "last", "text"]
-    return surroundings.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(
-        run, "doc_id bigint, anchor bigint, part int, first int, last int, text binary")
+    return surroundings.repartition("anchor", "part").sortWithinPartitions("anchor", "part").mapInArrow(
+        run, "doc_id bigint, string bigint, first int, last int")
+
+
+def _later(strings: DataFrame) -> DataFrame:
+    """The occurrences of each string but the earliest, which may be given several times."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        earliest = np.zeros((0, 3), np.int64)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = np.stack([batch.column(k).to_numpy() for k in ("string", "doc_id", "first")], 1, dtype=np.int64)
+            known = len(earliest)
+            rows = np.concatenate([earliest, rows])
+            begins = np.append(0, np.flatnonzero(rows[1:, 0] != rows[:-1, 0]) + 1)
+            heads = np.repeat(begins, np.diff(np.append(begins, len(rows))))
+            yield batch.filter(pa.array((rows != rows[heads]).any(1)[known:]))
+            earliest = rows[begins[-1:]]
+
+    return strings.repartition("string").sortWithinPartitions("string", "doc_id", "first").mapInArrow(run, strings.schema)
 
 
 def repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -227,9 +260,8 @@ def repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     place = (F.col("at").cast("long") * PARTS + F.least(parts, F.lit(PARTS - 1))).alias("place")
     chosen = stored(places.join(repeated, "anchor").select("doc_id", place)
                     .groupBy("doc_id").agg(F.collect_list("place").alias("places")))
-    met = stored(_meet(_surroundings(docs.join(chosen, "doc_id"), length), ["anchor", "part"], length))
-    again = _meet(met.where("text is not null").drop("last"), ["anchor"], length)
-    runs = met.where("text is null").union(again)
+    met = stored(_meet(_surroundings(docs.join(chosen, "doc_id"), length), length))
+    runs = met.where("string is null").union(_later(met.where("string is not null")))
     return runs.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
 
 

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from promiselens.llm import (
     boosted_trees,
@@ -70,6 +71,25 @@ def test_repeated_bytes_match_brute_force(docs, no_docs, texts):
     assert repeats.remove_repeats(no_docs).count() == 0
 
 
+def test_common_passage_meets_once_per_part(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "PART", 5)
+    rng = random.Random(6)
+    shared = _words(rng, 40)
+    texts = {k: _words(rng, 30) + shared + _words(rng, 30) for k in range(60)}
+    met = []
+    later = repeats._later
+    monkeypatch.setattr(repeats, "_later", lambda strings: met.append(strings) or later(strings))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string").repartition(4)
+    found = {r.doc_id: r.kept.decode() for r in repeats.remove_repeats(docs).collect()}
+    seen = set()
+    for k, text in texts.items():
+        gone = {b for a in range(len(text) - 99) if text[a:a + 100] in seen for b in range(a, a + 100)}
+        seen |= {text[a:a + 100] for a in range(len(text) - 99)}
+        assert found[k] == "".join(c for b, c in enumerate(text) if b not in gone)
+    sizes = [r.n for r in met[0].groupBy("string").agg(F.countDistinct("doc_id").alias("n")).collect()]
+    assert 1 < max(sizes) < len(texts) / 2  # once for each part of the anchors around it, not once per document
+
+
 def test_packing_keeps_every_text(docs, no_docs, texts):
     rows = packing.pack(docs, (64, 256)).collect()
     pieces = sorted((p.doc_id, p.first_token, p.text) for r in rows for p in r.pieces)
