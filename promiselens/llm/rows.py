@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -36,6 +37,13 @@ def stored(df: DataFrame) -> DataFrame:
         spark.conf.set(clean, before)
 
 
+def written(df: DataFrame) -> DataFrame:
+    """The rows as a new table in the checkpoint folder, for joins that should know its size."""
+    path = f"{checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def per_text(docs: DataFrame, result: str, f: Callable[[pa.Array], list], *,
              id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per text: its id and the columns that ``f`` returns for a slice of texts.
