@@ -68,8 +68,8 @@ class Page(HTMLParser):
         self._text: list[str] = []
         self._links = 0
         self.feed(html)
-        if self.rawdata.startswith("<!--"):  # an open comment takes the rest of the page
-            self.feed("-->")
+        if re.match("<[a-zA-Z/!?]", self.rawdata):  # a tag or comment that the page's end cuts off
+            self.rawdata = ""
         self.close()
         self._cut()
 

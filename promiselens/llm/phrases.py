@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from promiselens.llm.rows import read_table, stored
+from promiselens.llm.rows import one_array, read_table, stored
 from promiselens.llm.texts import LOWER, SpanHash, cut, flat, mix, slices, spans, totals
 
 LONGEST = 4
@@ -45,11 +45,9 @@ TOP = 2_000
 #: Factor that keeps scores whole.
 SCALE = 2_000_000
 #: Occurrences that one group may hold, and at which a prefix is extended.
-GROUP = 1_000_000
+GROUP = 250_000
 #: Places of the bit map of frequent words, a power of two.
 PLACES = 1 << 26
-#: Bytes of text whose equal suffixes are counted before they are handed on.
-HELD_BYTES = 8 << 20
 #: Parts in which a language's phrases are ranked first.
 PARTS = 256
 
@@ -100,7 +98,7 @@ def prefix_keys(keys: np.ndarray, length: int) -> np.ndarray:
 def _counted(docs: DataFrame, length: int, wanted: np.ndarray | None = None) -> DataFrame:
     """``lang``, ``key`` and ``n`` of the prefixes of ``length`` words; only those that continue a ``wanted`` one."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, limit=HELD_BYTES):
+        for part in slices(batches):
             langs = part.column("lang")
             words = words_of(part.column("text"), _language_numbers(langs))
             at = np.flatnonzero(_room(words.joined, length))
@@ -134,22 +132,23 @@ def _frequent(counts: DataFrame, least: int) -> np.ndarray:
 
 
 def _suffixes(docs: DataFrame, frequent: np.ndarray, heavy: list[np.ndarray], groups: int) -> DataFrame:
-    """``part``, ``whole``, ``lang``, ``suffix`` and ``n``: the suffixes of all pieces, cut after ``LONGEST`` words.
+    """The suffixes of all pieces, cut after ``LONGEST`` words: those of a slice, language and ``part`` in one row.
 
-    Each word of a suffix ends with a blank.  Nodes of fewer than ``whole``
-    words are spread over several groups.
+    In ``suffixes`` each ends with a line end; ``n`` counts them.  Nodes of fewer
+    than ``whole`` words are spread over several groups.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, limit=HELD_BYTES):
+        for part in slices(batches):
             langs = part.column("lang")
-            words = words_of(part.column("text"), _language_numbers(langs))
+            numbers = _language_numbers(langs)
+            words = words_of(part.column("text"), numbers)
             place = (words.keys & _U(PLACES - 1)).astype(np.int64)
             often = frequent[place >> 3] >> (place & 7).astype(np.uint8) & 1 > 0
             joined = words.joined & often
             joined[:-1] &= often[1:]
             # ``key`` covers the whole suffix, ``group`` the prefix that it is dealt by
             key = group = longer = words.keys
-            size, whole = np.ones(len(often), np.int64), np.ones(len(often), np.int32)
+            size, whole = np.ones(len(often), np.int64), np.ones(len(often), np.int8)
             for length in range(2, LONGEST + 1):
                 fits = _room(joined, length)
                 split = np.zeros(len(often), bool)
@@ -162,54 +161,54 @@ def _suffixes(docs: DataFrame, frequent: np.ndarray, heavy: list[np.ndarray], gr
             at = np.flatnonzero(often)
             # a suffix and the same words with more after them differ in size
             _, first, n = np.unique(key[at] + size[at].astype(_U), return_index=True, return_counts=True)
-            at = at[first]
+            at, parts = at[first], mix(group[at[first]]) % _U(groups)
+            order = np.lexsort((words.keys[at], numbers[words.texts[at]], parts))  # neighbours begin alike, so that they pack well
+            at, n, parts = at[order], n[order], parts[order]
+            lang = numbers[words.texts[at]]
+            edges = np.append(np.flatnonzero(np.append(True, (parts[1:] != parts[:-1]) | (lang[1:] != lang[:-1]))[:len(at)]), len(at)).astype(np.int32)
             text = cut(words.data, words.starts, words.ends, 32)
-            edges = np.append(0, np.cumsum(words.ends - words.starts + 1))
-            begins, stops = edges[at], edges[at + size[at]]
-            offsets = np.append(0, np.cumsum(stops - begins)).astype(np.int32)
-            found = pa.Array.from_buffers(pa.string(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(cut(text, begins, stops - 1, 32))])
+            places = np.append(0, np.cumsum(words.ends - words.starts + 1))
+            begins, ends = places[at], places[at + size[at]]
+            bounds = np.append(0, np.cumsum(ends - begins))[edges].astype(np.int32)
+            found = pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(cut(text, begins, ends - 1, 10))])
             yield pa.RecordBatch.from_arrays(
-                [pa.array((mix(group[at]) % _U(groups)).astype(np.int32)), pa.array(whole[at]), langs.take(pa.array(words.texts[at])), found,
-                 pa.array(n)], names=["part", "whole", "lang", "suffix", "n"])
+                [pa.array(parts[edges[:-1]].astype(np.int32)), langs.take(pa.array(words.texts[at[edges[:-1]]])), found,
+                 pa.ListArray.from_arrays(pa.array(edges), pa.array(n.astype(np.int32))),
+                 pa.ListArray.from_arrays(pa.array(edges), pa.array(whole[at]))], names=["part", "lang", "suffixes", "n", "whole"])
 
-    return docs.mapInArrow(run, "part int, whole int, lang string, suffix string, n bigint")
+    return docs.mapInArrow(run, "part int, lang string, suffixes binary, n array<int>, whole array<tinyint>")
 
 
-def tree_nodes(suffixes: pa.Table, least: int) -> pa.Table:
+def tree_nodes(group: pa.Table, least: int) -> pa.Table:
     """``lang``, ``phrase`` and ``n`` of the nodes of one group; spread ones always, others from ``least`` occurrences on."""
-    suffixes = suffixes.combine_chunks()
-    texts = suffixes["suffix"].chunk(0) if suffixes.num_rows else pa.array([], pa.string())
-    data, offsets = flat(texts)
-    starts, ends, firsts = spans(data != 32, offsets)
+    group = group.combine_chunks()
+    data, offsets = flat(one_array(group["suffixes"]))
+    stops = np.flatnonzero(data == 10)
+    starts, ends, _ = spans((data != 32) & (data != 10), offsets)
+    firsts = np.append(0, np.searchsorted(starts, stops))
     hashes, sizes = SpanHash(data)(starts, ends), np.diff(firsts)
-    levels = [suffixes["lang"].combine_chunks().dictionary_encode().indices.to_numpy().astype(_U)]
+    rows = np.searchsorted(offsets, stops, "right") - 1
+    levels = [_language_numbers(one_array(group["lang"]))[rows]]
     for k in range(LONGEST):
         level = np.zeros(len(sizes), _U)
         level[sizes > k] = hashes[firsts[:-1][sizes > k] + k]
         levels.append(level)
     order = np.lexsort(levels[::-1])
-    counts, whole = suffixes["n"].to_numpy()[order], suffixes["whole"].to_numpy()[order]
+    counts, whole = (one_array(group[c]).flatten().to_numpy()[order] for c in ("n", "whole"))
     new = np.arange(len(order)) == 0
-    rows, lengths, found = [], [], []
+    found = []
     for k, level in enumerate(levels):
         level = level[order]
         new[1:] |= level[1:] != level[:-1]
-        begins = np.flatnonzero(new)
         if k:
+            begins = np.flatnonzero(new)
             n = totals(counts, np.append(begins, len(order)))
             kept = (sizes[order[begins]] >= k) & ((n >= least) | (whole[begins] > k))
-            rows.append(order[begins[kept]])
-            lengths.append(np.full(kept.sum(), k))
-            found.append(n[kept])
-    row, length = np.concatenate(rows), np.concatenate(lengths)
-    begin, end = starts[firsts[row]], ends[firsts[row] + length - 1]
-    places = np.append(0, np.cumsum(end - begin + 1))
-    text = cut(data, begin, end, 0)
-    inside = np.ones(len(text), bool)
-    inside[places[1:] - 1] = False
-    phrase = pa.Array.from_buffers(pa.string(), len(row), [None, pa.py_buffer((places - np.arange(len(places))).astype(np.int32)),
-                                                           pa.py_buffer(text[inside])])
-    return pa.table({"lang": suffixes["lang"].take(pa.array(row)), "phrase": phrase, "n": np.concatenate(found)})
+            found.append((order[begins[kept]], np.full(kept.sum(), k), n[kept]))
+    suffix, length, n = (np.concatenate(x) for x in zip(*found, strict=True))
+    begin, end = starts[firsts[suffix]], ends[firsts[suffix] + length - 1]
+    phrases = [data[a:b].tobytes().decode() for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
+    return pa.table({"lang": group["lang"].take(pa.array(rows[suffix])), "phrase": pa.array(phrases, pa.string()), "n": n})
 
 
 def count_phrases(docs: DataFrame, least: int = LEAST, group: int = GROUP) -> tuple[DataFrame, DataFrame]:

@@ -27,7 +27,7 @@ def test_header_of_an_article_stays_and_that_of_the_site_goes():
 
 
 def test_odd_pages():
-    for html in (None, "", " \n", "<!--", "<div", "</p></div>", "<script>var x", "<nav>menu</nav>"):
+    for html in (None, "", " \n", "<!-- x <p>y", "<div", "<a href='x>y", "</p></div>", "<script>var x", "<nav>menu</nav>"):
         assert main_text(html, None) == ""
     assert main_text("plain <b>text", None) == "plain text"
     assert main_text("<div>" * 3000 + STORY, None) == STORY
