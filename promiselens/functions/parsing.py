@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 # Optional sign then digits only.
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
-# Optional sign then 1 to 19 digits (the strict form checked on raw inputs).
-STRICT_INTEGER_TEXT = r"^[+-]?[0-9]{1,19}\z"
 # Optional sign, digits with an optional fraction, or a bare fraction.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Clock time hour:minute:second, one or two digits each, within a day.
@@ -32,21 +30,16 @@ def integer_text(c) -> Column:
     return F.when(c.rlike(INTEGER_TEXT), c.try_cast("bigint"))
 
 
-def is_strict_integer_text(c) -> Column:
-    """True when ``c`` is a sign and 1 to 19 digits that fit in 64 bits."""
-    c = _col(c)
-    return c.rlike(STRICT_INTEGER_TEXT) & c.try_cast("bigint").isNotNull()
-
-
 def decimal_text_rounded(c) -> Column:
     """A decimal text rounded half away from zero to a 64-bit integer, else null.
 
-    The text is read as ``decimal(38, 9)`` first, as the upstream numeric type
-    holds nine fraction digits.
+    The first digit after the point decides, so no digit behind it can round the
+    value twice.
     """
     c = _col(c)
-    as_decimal = c.try_cast("decimal(38,9)")
-    return F.when(c.rlike(DECIMAL_TEXT), F.round(as_decimal, 0).try_cast("bigint"))
+    whole = F.concat(F.lit("0"), F.regexp_extract(c, r"^[+-]?([0-9]*)", 1)).try_cast("decimal(38,0)")
+    size = whole + F.when(c.rlike(r"\.[5-9]"), 1).otherwise(0)
+    return F.when(c.rlike(DECIMAL_TEXT), F.when(c.startswith("-"), -size).otherwise(size).try_cast("bigint"))
 
 
 def is_clock_text(c) -> Column:

@@ -12,7 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-
 def _epoch() -> Column:
     return F.lit("1900-01-01").cast("date")
 
@@ -43,3 +42,11 @@ def hour_boundaries(start, end) -> Column:
 def minute_boundaries(start, end) -> Column:
     """Minute boundaries crossed from ``start`` to ``end`` (negative if ``end`` is earlier)."""
     return minute_index(end) - minute_index(start)
+
+
+def microseconds_between(start, end) -> Column:
+    """Microseconds from ``start`` to ``end`` (negative if ``end`` is earlier)."""
+    def within_minute(ts) -> Column:
+        return (F.date_part(F.lit("SECOND"), _col(ts)) * 1_000_000).cast("bigint")
+
+    return minute_boundaries(start, end) * 60_000_000 + within_minute(end) - within_minute(start)

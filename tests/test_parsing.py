@@ -11,7 +11,6 @@ from promiselens.functions.parsing import (
     date_at_clock,
     decimal_text_rounded,
     integer_text,
-    is_strict_integer_text,
 )
 from promiselens.functions.timeparts import hour_boundaries, minute_boundaries
 from promiselens.operators.reservations import line_ref_decode, order_ref_decode
@@ -25,20 +24,14 @@ def _one(spark, values, fn):
 
 def test_integer_text(spark):
     got = _one(spark, ["12", "+12", "-3", "012", " 12", "12.0", "1e3", "", None,
-                       "99999999999999999999"], integer_text)
-    assert got == [12, 12, -3, 12, None, None, None, None, None, None]
-
-
-def test_strict_integer_text(spark):
-    got = _one(spark, ["1", "-9223372036854775808", "9223372036854775808", "00000000000000000001"],
-               is_strict_integer_text)
-    assert got == [True, True, False, False]
+                       "99999999999999999999", "00000000000000000380", "-9223372036854775808"], integer_text)
+    assert got == [12, 12, -3, 12, None, None, None, None, None, None, 380, -9223372036854775808]
 
 
 def test_decimal_line_numbers_round_half_away_from_zero(spark):
-    got = _one(spark, ["3", "3.0", "2.5", "-2.5", ".5", "3:1", "x", None, "2.4999999999"],
-               decimal_text_rounded)
-    assert got == [3, 3, 3, -3, 1, None, None, None, 3]
+    got = _one(spark, ["3", "3.0", "2.5", "-2.5", ".5", "3:1", "x", None, "2.4999999999", "2.", "-0.49",
+                       "00000000000000000000000000000000000000000007.5", "9223372036854775807.5", "9" * 60], decimal_text_rounded)
+    assert got == [3, 3, 3, -3, 1, None, None, None, 2, 2, 0, 8, None, None]
 
 
 def test_clock_text(spark):
@@ -90,5 +83,5 @@ def test_ids_stay_in_generated_code(spark):
 def test_text_before_a_line_break_is_no_value(spark):
     df = spark.createDataFrame([("12\n", "9:30:00\n")], "number string, clock string")
     row = df.select(integer_text("number").alias("i"), decimal_text_rounded("number").alias("d"),
-                    is_strict_integer_text("number").alias("strict"), clock_seconds("clock").alias("c")).first()
-    assert (row.i, row.d, row.strict, row.c) == (None, None, False, None)
+                    clock_seconds("clock").alias("c")).first()
+    assert (row.i, row.d, row.c) == (None, None, None)

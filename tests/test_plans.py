@@ -51,7 +51,7 @@ def test_first_reservation_trims_groups_before_the_shuffle(lazy_plan):
 
 def test_stored_plan_reads_back_intermediates(spark, small_dir):
     plan = jobs.plan_for(spark, small_dir, AS_OF, WINDOW_MONTHS)
-    assert plan.store is not None
+    assert plan.run_folder is not None
     files = plan.fact.inputFiles()
     assert files and all("/labelled/" in f for f in files)
 
@@ -75,7 +75,7 @@ def test_validation_counts_and_quarantines_bad_text(spark, scratch):
     # Made-up rows: two bad stores, one bad clock time, one bad sku, one bad allocation id.
     inputs = builders.inputs(
         spark,
-        [{"store": "38O"}, {"store": " 380"}, {"order_time": "25:00:00"}, {"store": None}],
+        [{"store": "38O"}, {"store": " 380"}, {"order_time": "25:00:00"}, {"store": None}, {"store": "00000000000000000380"}],
         items=[{"order_id": 1, "item_id": 1, "line_ref": "3:1", "sku": "12a",
                 "snapshot_date": dt.date(2022, 1, 1)}],
         allocations=[{"order_id": "1x", "item_id": "2", "snapshot_date": dt.date(2022, 1, 1)},
