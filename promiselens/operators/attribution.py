@@ -289,3 +289,17 @@ def transport_cause(attached: DataFrame, cfg: PromiseConfig) -> DataFrame:
 def responsibility(attached: DataFrame, cfg: PromiseConfig) -> DataFrame:
     """Every attached line with exactly one responsibility code."""
     return attached.select(*LINE_ID, responsibility_column(cfg).alias("responsibility"))
+
+
+def masked_causes(fact_rows: DataFrame, cfg: PromiseConfig) -> DataFrame:
+    """Late lines and orders per responsibility and the cause that would follow if that one were solved.
+
+    The causes of a line are the first matching one of sales and systems, of
+    supply, of the warehouse and of transport, in this order.  ``next_cause`` is
+    null when transport is the only one.
+    """
+    causes = F.array_compact(F.array(*[first_match(rules) for rules in (sales_it_rules(cfg), supply_rules(cfg), warehouse_rules(cfg))],
+                                     first_match(transport_rules(), F.lit(TRANSIT_LATE))))
+    blamed = fact_rows.where((F.col("late_kpi") > 0) & ~F.col("responsibility").isin(CANCELLED, ON_TIME))
+    return blamed.groupBy("responsibility", F.get(causes, F.lit(1)).alias("next_cause")).agg(
+        F.count(F.lit(1)).alias("late_lines"), F.count_distinct("order_uid").alias("late_orders"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,15 +91,21 @@ def tag_columns(tagged: DataFrame) -> DataFrame:
     return tagged.select(*LINE_ID, "order_uid", "late_order_uid")
 
 
+def same_order(prefix: str) -> Column:
+    """Whether the order key equals its columns with ``prefix``, nulls alike."""
+    return reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"{prefix}{k}")) for k in ORDER_KEY])
+
+
+def latest_deliveries(restated: DataFrame) -> DataFrame:
+    """The restated lines of each order's delivery with the highest ``load_no``."""
+    latest = restated.groupBy(*[F.col(k).alias(f"l_{k}") for k in ORDER_KEY]).agg(F.max("load_no").alias("l_load_no"))
+    return restated.join(latest, same_order("l_") & (F.col("load_no") == F.col("l_load_no")), "left_semi")
+
+
 def current_lines(lines: DataFrame, restated: DataFrame) -> DataFrame:
     """Staged lines with restated orders replaced by their delivery of the highest ``load_no``.
 
     A delivery holds its orders complete, so lines that it leaves out vanish.
     """
-    latest = restated.groupBy(*[F.col(k).alias(f"l_{k}") for k in ORDER_KEY]).agg(F.max("load_no").alias("l_load_no"))
-    same_order = F.lit(True)
-    for k in ORDER_KEY:
-        same_order = same_order & F.col(k).eqNullSafe(F.col(f"l_{k}"))
-    kept = lines.join(latest, same_order, "left_anti")
-    return kept.unionByName(
-        restated.join(latest, same_order & (F.col("load_no") == F.col("l_load_no")), "left_semi").drop("load_no"))
+    orders = restated.select(*[F.col(k).alias(f"l_{k}") for k in ORDER_KEY]).distinct()
+    return lines.join(orders, same_order("l_"), "left_anti").unionByName(latest_deliveries(restated).drop("load_no"))

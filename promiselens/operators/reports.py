@@ -195,6 +195,42 @@ def cause_family_share_by_week(fact: DataFrame) -> DataFrame:
     return agg.withColumn("share", ratio(F.col("late_lines"), week_total))
 
 
+def late_summary(fact: DataFrame) -> DataFrame:
+    """Late lines, orders and containers by promised month, store and responsible family, with all subtotals.
+
+    A subtotal has null in the columns it sums over and 1 in their ``_total``
+    columns, which tells it from the group of a null store.
+    """
+    groups = ["month", "store", "family"]
+    rows = fact.where(late()).select(month_of("promised_date").alias("month"), "store", family().alias("family"), "order_uid", "container_uid")
+    return rows.cube(*groups).agg(
+        *[F.grouping(g).cast("long").alias(f"{g}_total") for g in groups], F.count(F.lit(1)).alias("late_lines"),
+        F.count_distinct("order_uid").alias("late_orders"), F.count_distinct("container_uid").alias("late_containers"))
+
+
+def responsibility_alerts(fact: DataFrame, weeks: int = 8, width: int = 3) -> DataFrame:
+    """Weeks in which a responsibility code had far more late lines than in the ``weeks`` before.
+
+    That is, more than their mean plus ``width`` times their standard deviation.
+    Weeks without late lines count as 0.  Sums of whole numbers are compared, so
+    rounding can't turn equality into an alert.
+    """
+    counts = fact.where(late()).groupBy("responsibility", week_of("promised_date").alias("week")).agg(F.count(F.lit(1)).alias("late_lines"))
+    codes = counts.groupBy("responsibility").agg(F.min("week").alias("first"), F.max("week").alias("last"))
+    all_codes = Window.partitionBy(F.lit(0))
+    weeks_of_all = F.sequence(F.min("first").over(all_codes), F.max("last").over(all_codes), F.expr("INTERVAL 7 DAYS"))
+    every = codes.select("responsibility", weeks_of_all.alias("weeks")).select(
+        "responsibility", F.posexplode("weeks").alias("number", "week"), F.lit(0).cast("long").alias("late_lines"))
+    filled = every.unionByName(counts.withColumn("number", F.lit(None).cast("int"))).groupBy("responsibility", "week").agg(
+        F.sum("late_lines").alias("late_lines"), F.max("number").alias("number"))
+    baseline = Window.partitionBy("responsibility").orderBy("week").rowsBetween(-weeks, -1)
+    n = F.col("late_lines")
+    judged = filled.withColumns({"_sum": F.sum(n).over(baseline), "_squares": F.sum(n * n).over(baseline)})
+    over, spread = weeks * n - F.col("_sum"), weeks * F.col("_squares") - F.col("_sum") * F.col("_sum")
+    return judged.where((F.col("number") >= weeks) & (over > 0) & (over * over > width * width * spread)).select(
+        "responsibility", "week", "late_lines", (F.col("_sum") / weeks).alias("baseline_mean"), (F.sqrt(spread) / weeks).alias("baseline_sd"))
+
+
 def kpi_day_buckets_by_store(fact: DataFrame) -> DataFrame:
     """Per store: lines and the sums of the six lateness measures."""
     sums = [F.sum("late_kpi").alias("late")] + [

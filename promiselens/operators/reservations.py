@@ -217,7 +217,7 @@ FROM order_snapshots
 LINE_REF_DECODE_SQL = r"""
 SELECT *,
        CASE WHEN regexp_full_match(line_ref, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
-            THEN TRY_CAST(round(TRY_CAST(line_ref AS DECIMAL(38, 9)), 0) AS BIGINT) END AS line_no,
+            THEN TRY_CAST(round(TRY_CAST(line_ref AS DECIMAL(38, 18)), 0) AS BIGINT) END AS line_no,
        CASE WHEN regexp_full_match(sku, '[+-]?[0-9]+') THEN TRY_CAST(sku AS BIGINT) END AS article
 FROM order_line_snapshots
 """

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from promiselens.functions.parsing import integer_text
@@ -156,3 +156,44 @@ FROM (SELECT DISTINCT order_id, item_id, reservation_id, reserved_at FROM alloca
       WHERE reservation_id IS NOT NULL AND reserved_at IS NOT NULL)
 GROUP BY 1
 """
+
+
+def line_versions(items: DataFrame, since: dt.date = dt.date(2020, 1, 1)) -> DataFrame:
+    """Per order line its ``versions``, ascending: the states it was seen in, each with its first and last valid day.
+
+    Snapshots of one day are settled first: the latest creation time wins, then
+    the smallest line text and sku (nulls last).  A state that comes back later
+    is a new version, and the last version has no end.  A line has at most one
+    version for each day, so they fit in one row.
+    """
+    line = Window.partitionBy("order_id", "item_id")
+    kept = snapshot_scan(items, since).where(F.col("order_id").isNotNull() & F.col("item_id").isNotNull())
+    best = Window.partitionBy("order_id", "item_id", "snapshot_date").orderBy(
+        F.desc_nulls_last("created_at"), F.asc_nulls_last("line_ref"), F.asc_nulls_last("sku"))
+    state = F.struct("line_ref", "sku", "created_at")
+    days = kept.withColumn("_k", F.row_number().over(best)).where("_k = 1").withColumn("state", state)
+    by_day = line.orderBy("snapshot_date")
+    changed = days.withColumn("_before", F.lag(F.struct("state")).over(by_day)).where(
+        F.col("_before").isNull() | ~F.col("_before.state").eqNullSafe(F.col("state")))
+    ranged = changed.withColumn("valid_to", F.date_sub(F.lead("snapshot_date").over(by_day), 1))
+    return ranged.groupBy("order_id", "item_id").agg(F.array_sort(F.collect_list(F.struct(
+        F.col("snapshot_date").alias("valid_from"), "valid_to", "line_ref", "sku", "created_at"))).alias("versions"))
+
+
+def allocation_line_version(allocations: DataFrame, items: DataFrame, since: dt.date = dt.date(2020, 1, 1)) -> DataFrame:
+    """Each distinct allocation with the version of its order line that was valid when the stock was reserved.
+
+    Stock reserved before the line's first version gets that one.  Allocations
+    without a time, or of unknown lines, are left out.
+    """
+    reserved = snapshot_scan(allocations, since).where(F.col("reserved_at").isNotNull()).select(
+        integer_text("order_id").alias("order_id"), integer_text("item_id").alias("item_id"), "reservation_id", "reserved_at").distinct()
+    lines = line_versions(items, since)
+    day = F.to_date("reserved_at")
+    valid = F.filter("versions", lambda v: v["valid_from"] <= day)
+    # null-safe keys give the lines their own shuffle, so that a common line's allocations can be split
+    same = reserved.order_id.eqNullSafe(lines.order_id) & reserved.item_id.eqNullSafe(lines.item_id)
+    version = F.coalesce(F.try_element_at(valid, F.lit(-1)), F.get("versions", F.lit(0)))
+    return reserved.join(lines, same).select(
+        reserved.order_id, reserved.item_id, "reservation_id", "reserved_at", version.alias("v")).select(
+        "order_id", "item_id", "reservation_id", "reserved_at", "v.line_ref", "v.sku", "v.created_at", "v.valid_from", "v.valid_to")

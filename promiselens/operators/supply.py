@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from promiselens.config import PromiseConfig
+from promiselens.config import PO_RESERVATION, PromiseConfig
 from promiselens.functions.calendar import business_days
 from promiselens.functions.parsing import integer_text
 from promiselens.operators.calendar import with_calendar
@@ -163,15 +165,6 @@ def supply_delay_signals(lines: DataFrame, cfg: PromiseConfig) -> DataFrame:
     )
 
 
-DELIVERY_CADENCE_SQL = """
-SELECT store_no, supplier, hour_mon, hour_tue, hour_wed, hour_thu, hour_fri,
-       CAST((CASE WHEN hour_mon <> 0 THEN 1 ELSE 0 END) + (CASE WHEN hour_tue <> 0 THEN 1 ELSE 0 END)
-          + (CASE WHEN hour_wed <> 0 THEN 1 ELSE 0 END) + (CASE WHEN hour_thu <> 0 THEN 1 ELSE 0 END)
-          + (CASE WHEN hour_fri <> 0 THEN 1 ELSE 0 END) AS BIGINT) AS weekly_deliveries
-FROM supplier_cadence WHERE flow = 'CC'
-"""
-
-
 def supplier_schedule_conflicts(cadence: DataFrame, flow: str = "CC") -> DataFrame:
     """Store and supplier pairs with several customer-order schedule rows.
 
@@ -188,3 +181,54 @@ def supplier_schedule_conflicts(cadence: DataFrame, flow: str = "CC") -> DataFra
         F.max("weekly_deliveries").alias("max_weekly_deliveries"),
     )
     return agg.where(F.col("rows") > 1)
+
+
+def _delivery_days(holidays: DataFrame, span: DataFrame) -> DataFrame:
+    """``weekdays``, ``day``, ``before`` and ``next``: a calendar for each of the 31 sets of delivery weekdays.
+
+    ``before`` counts the delivery days up to and including ``day``, ``next`` is the
+    first one after it.  ``span`` holds the ``first`` and ``last`` day that is looked
+    up.  The calendar runs on for one week more than there are holidays, within
+    which every weekday has at least one day that is none.
+    """
+    free = holidays.where(F.col("holiday").isNotNull()).select(F.col("holiday").alias("day"), F.lit(True).alias("free")).distinct()
+    margin = free.agg((7 * (F.count(F.lit(1)) + 1)).cast("int")).scalar()
+    days = span.where(F.col("first").isNotNull()).select(F.explode(F.sequence("first", F.date_add("last", margin))).alias("day"))
+    every = days.join(free, "day", "left").select("*", F.explode(F.sequence(F.lit(1), F.lit(31))).alias("weekdays"))
+    # Monday is bit 0; weekends have no bit
+    delivers = F.col("free").isNull() & F.get(F.array(*[F.col("weekdays").bitwiseAND(1 << k) > 0 for k in range(5)], F.lit(False), F.lit(False)),
+                                              F.weekday("day"))
+    by_day = Window.partitionBy("weekdays").orderBy("day")
+    return every.withColumn("delivers", delivers).select(
+        "weekdays", "day", F.count_if("delivers").over(by_day).alias("before"),
+        F.min(F.when(F.col("delivers"), F.col("day"))).over(by_day.rowsBetween(1, Window.unboundedFollowing)).alias("next"))
+
+
+def next_supplier_delivery(lines: DataFrame, cadence: DataFrame, holidays: DataFrame, cfg: PromiseConfig) -> DataFrame:
+    """Late future-stock lines with their supplier's first delivery day after the order, and the missed ones.
+
+    A supplier delivers on the weekdays of its customer-order schedule for the
+    line's store, except on holidays.  A delivery is missed when it falls after
+    the order date and before the goods arrived, or before the run's day if they
+    haven't.  Both are null without an order date or a schedule.
+
+    Delivery days are numbered in a calendar, so each line needs two look-ups in
+    it instead of a search through its days.
+    """
+    delivers = [F.when(F.col(h) != 0, 1 << k).otherwise(0) for k, h in enumerate(WEEKDAY_HOURS)]
+    schedules = delivery_cadence(cadence, cfg.cadence_flow).groupBy(
+        F.col("store_no").alias("s_store"), F.col("supplier").alias("s_supplier")).agg(
+        F.bit_or(reduce(Column.bitwiseOR, delivers)).alias("weekdays"))
+    wanted = lines.where((F.col("late_active") == 1) & (F.col("reservation_type") == F.lit(PO_RESERVATION))).select(
+        "store", "order_no", "order_date", "line_no", "article", "supplier", "container_uid", "promised_date",
+        F.date_sub(F.coalesce(F.to_date("received_at"), lit_date(cfg.as_of_date)), 1).alias("_last"))
+    span = wanted.where(F.col("order_date").isNotNull()).agg(
+        F.min(F.least("order_date", "_last")).alias("first"), F.max(F.greatest("order_date", "_last")).alias("last"))
+    days = _delivery_days(holidays, span)
+    start = days.select(F.col("weekdays").alias("w1"), F.col("day").alias("d1"), F.col("before").alias("n1"), F.col("next").alias("next_delivery"))
+    end = days.select(F.col("weekdays").alias("w2"), F.col("day").alias("d2"), F.col("before").alias("n2"))
+    found = (wanted.join(schedules, (integer_text("store") == F.col("s_store")) & (F.col("supplier") == F.col("s_supplier")), "left")
+             .join(start, (F.col("weekdays") == F.col("w1")) & (F.col("order_date") == F.col("d1")), "left")
+             .join(end, (F.col("w1") == F.col("w2")) & (F.col("_last") == F.col("d2")), "left"))
+    return found.select(*[c for c in wanted.columns if c != "_last"], "next_delivery",
+                        F.greatest(F.col("n2") - F.col("n1"), F.when(F.col("n1").isNotNull(), F.lit(0))).cast("long").alias("missed_deliveries"))

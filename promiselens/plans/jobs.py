@@ -1,7 +1,8 @@
 """Entry points: every job as a function of a Spark session and a data folder.
 
-Each function reads the inputs it needs from ``data_dir`` (Parquet tables named
-after the inputs) and returns a DataFrame.  Jobs that need an intermediate result
+Each function reads the inputs it needs from ``data_dir`` (a folder of Parquet
+tables named after the inputs, or a mapping from their names to those of catalog
+tables) and returns a DataFrame.  Jobs that need an intermediate result
 more than once store it as soon as they are called; the others run when the
 caller acts on the result.
 
@@ -20,9 +21,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from promiselens.config import PromiseConfig, parse_as_of
 from promiselens.operators import (
@@ -36,6 +38,7 @@ from promiselens.operators import (
     reservations,
     snapshots,
     supply,
+    waiting,
 )
 from promiselens.plans.promise import (
     PromisePlan,
@@ -45,7 +48,8 @@ from promiselens.plans.promise import (
 )
 from promiselens.session import checkpoint_dir
 from promiselens.sources import fact_store
-from promiselens.sources.schemas import FACT_VIEW_COLUMNS, LINE_COLUMNS
+from promiselens.sources.files import delete_folder
+from promiselens.sources.schemas import FACT_COLUMNS, FACT_VIEW_COLUMNS, LINE_COLUMNS, ORDER_KEY
 from promiselens.sources.tables import Inputs, read_inputs, read_table, snapshot_scan
 
 DEFAULT_WINDOW_MONTHS = 24
@@ -212,6 +216,35 @@ def rolling_window(spark: SparkSession, data_dir: str, as_of=None, window_months
     return orders.rolling_window(plan.inputs.lines, plan.cfg).select(*LINE_COLUMNS)
 
 
+def next_supplier_delivery(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """When each late future-stock line's supplier could first deliver, and the deliveries missed since."""
+    i = _inputs(spark, data_dir)
+    return supply.next_supplier_delivery(i.lines, i.cadence, i.holidays, run_config(spark, as_of))
+
+
+def allocation_line_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock allocation with its order line as it was on the day of the reservation."""
+    return snapshots.allocation_line_version(read_table(spark, data_dir, "allocation_snapshots"),
+                                             read_table(spark, data_dir, "order_line_snapshots"))
+
+
+# ---------------------------------------------------------------- waiting
+
+def daily_backlog(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Lines waiting to ship, and those overdue, per warehouse and calendar day."""
+    return waiting.daily_backlog(read_table(spark, data_dir, "promise_lines"), run_config(spark, as_of))
+
+
+def milestone_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long lines wait before each fulfilment milestone, late and other lines apart."""
+    return waiting.milestone_waits(read_table(spark, data_dir, "promise_lines"))
+
+
+def shipping_survival(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The share of lines still waiting to ship, by days since the order."""
+    return waiting.shipping_survival(read_table(spark, data_dir, "promise_lines"), run_config(spark, as_of))
+
+
 # ---------------------------------------------------------------- collateral
 
 def sibling_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -384,6 +417,18 @@ def kpi_day_buckets_by_store(spark: SparkSession, data_dir: str, as_of=None, win
     return reports.kpi_day_buckets_by_store(_fact(spark, data_dir, as_of, window_months, table))
 
 
+def responsibility_alerts(spark: SparkSession, data_dir: str, weeks: int = 8, width: int = 3, as_of=None, window_months=None,
+                          table: str | None = None) -> DataFrame:
+    """Weeks in which a responsibility code caused far more late lines than in the ``weeks`` before."""
+    return reports.responsibility_alerts(_fact(spark, data_dir, as_of, window_months, table), weeks, width)
+
+
+def masked_causes(spark: SparkSession, data_dir: str, as_of=None, window_months=None, table: str | None = None) -> DataFrame:
+    """The cause late lines would be blamed on next if their first one were solved."""
+    return attribution.masked_causes(_fact_rows(spark, data_dir, as_of, window_months, table),
+                                     run_config(spark, as_of, window_months))
+
+
 # ---------------------------------------------------------------- estimates and samples
 
 def approx_late_order_count(spark: SparkSession, data_dir: str, as_of=None, window_months=None,
@@ -456,6 +501,60 @@ def promise_fact_upsert(spark: SparkSession, data_dir: str, target: str | None =
     return table.read().select(*FACT_VIEW_COLUMNS)
 
 
+def promise_fact_corrections(spark: SparkSession, data_dir: str, target: str | None = None,
+                             as_of=None, window_months=None) -> DataFrame:
+    """Bring ``target`` up to date with all deliveries of restated orders; return the whole target.
+
+    An empty target is first loaded from the staged lines.  Each delivery that
+    has not been applied yet then replaces its orders in one commit, which
+    records the delivery.
+
+    The fact rows of all new deliveries are worked out together, for the latest
+    one of each order.  They are applied from the highest number down, so that
+    the table never lacks an order that a lower delivery would have brought.
+    """
+    inputs, cfg, table = _inputs(spark, data_dir), run_config(spark, as_of, window_months), _target(spark, target)
+    folder = _fresh_target(spark, "corrections")
+
+    def kept(name: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    try:
+        first = kept("reservations", PromisePlan(inputs, cfg).first_reservation)
+        if not table.commits():
+            _load(PromisePlan(inputs, cfg, first, checkpoint_dir(spark)), lambda rows: fact_store.append_once(table, rows, "staged"))
+        restated = read_table(spark, data_dir, "restated_lines").where(~F.col("load_no").isin(table.deliveries()))
+        lines = orders.latest_deliveries(restated)
+        delivered = kept("orders", lines.select("load_no", *ORDER_KEY).distinct())
+        keys = delivered.select("load_no", *[F.col(k).alias(f"d_{k}") for k in ORDER_KEY])
+        plan = PromisePlan(inputs.with_lines(lines.drop("load_no")), cfg, first, checkpoint_dir(spark))
+        rows = _load(plan, lambda facts: kept("rows", facts.join(keys, orders.same_order("d_")).select("load_no", *FACT_COLUMNS)))
+        # every delivery is recorded, also one whose orders all came again later
+        numbers = [r.load_no for r in restated.select("load_no").distinct().collect()]
+        for number in sorted(numbers, reverse=True):
+            mine = F.col("load_no") == number
+            fact_store.apply_delivery(table, number, rows.where(mine), delivered.where(mine))
+    finally:
+        delete_folder(spark, folder)
+    return table.read().select(*FACT_VIEW_COLUMNS)
+
+
+def nightly_promise_report(spark: SparkSession, data_dir: str | Mapping[str, str], target: str | None = None,
+                           report: str | None = None, as_of=None, window_months=None) -> DataFrame:
+    """Replace the window of ``target`` with this night's load, then report the late lines of the whole stored table.
+
+    The report counts late lines, orders and containers by month, store and
+    family, with all subtotals.  It is written as a new table at ``report`` and
+    read back.
+    """
+    promise_fact_upsert(spark, data_dir, target := target or _fresh_target(spark, "promise_fact"), as_of, window_months)
+    found = reports.late_summary(fact_store.FactTable(spark, target).read())
+    report = report or _fresh_target(spark, "nightly-report")
+    found.write.parquet(report)
+    return spark.read.schema(found.schema).parquet(report)
+
+
 def promise_fact_compaction(spark: SparkSession, target: str) -> DataFrame:
     """Store the visible rows of ``target`` as one run and return the whole target."""
     table = fact_store.FactTable(spark, target)

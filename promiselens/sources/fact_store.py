@@ -28,7 +28,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,11 +42,16 @@ from promiselens.sources.schemas import FACT_COLUMNS, ORDER_KEY
 KINDS = ("append", "replace", "revise", "compact")
 
 
+class Overtaken(RuntimeError):
+    """Another run committed while this one worked on what it had read."""
+
+
 @dataclass(frozen=True)
 class Commit:
     """The commit record of one attempt: its run, kind, window start, commit order and folder.
 
-    ``upto`` is the last run that a compaction stands for.
+    ``upto`` is the last run that a compaction stands for, ``delivery`` the number
+    of the delivery of restated orders that the run applied.
     """
 
     run_id: str
@@ -53,6 +60,7 @@ class Commit:
     seq: int
     attempt: str
     upto: int | None = None
+    delivery: int | None = None
 
     @property
     def position(self) -> int:
@@ -62,13 +70,15 @@ class Commit:
     def to_json(self) -> str:
         start = self.window_start.isoformat() if self.window_start else None
         return json.dumps({"run_id": self.run_id, "kind": self.kind, "window_start": start,
-                           "seq": self.seq, "attempt": self.attempt, "upto": self.upto})
+                           "seq": self.seq, "attempt": self.attempt, "upto": self.upto,
+                           "delivery": self.delivery})
 
     @staticmethod
     def from_json(text: str) -> "Commit":
         d = json.loads(text)
         start = dt.date.fromisoformat(d["window_start"]) if d["window_start"] else None
-        return Commit(d["run_id"], d["kind"], start, int(d["seq"]), d["attempt"], d.get("upto"))
+        return Commit(d["run_id"], d["kind"], start, int(d["seq"]), d["attempt"], d.get("upto"),
+                      d.get("delivery"))
 
 
 def _write_new(spark: SparkSession, path: str, text: str) -> bool:
@@ -135,6 +145,22 @@ class FactTable:
     def _records(self) -> list[Commit]:
         return [Commit.from_json(t) for t in _read_small(self.spark, self.commits_path)]
 
+    def last_number(self) -> int:
+        """The number of the latest commit, 0 if there is none."""
+        return max((r.seq for r in self._records()), default=0)
+
+    def deliveries(self) -> list[int]:
+        """The numbers of the deliveries that have been applied, in the order of their commits."""
+        return [c.delivery for c in self.commits() if c.delivery is not None]
+
+    def orders_delivered_after(self, number: int) -> DataFrame:
+        """The orders in applied deliveries with a higher number."""
+        later = [c.attempt for c in self.commits() if c.delivery is not None and c.delivery > number]
+        schema = T.StructType([self._empty_schema()[k] for k in ORDER_KEY])
+        if not later:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.orders_path}/attempt={a}" for a in later])
+
     def has_run(self, run_id: str) -> bool:
         return any(r.run_id == run_id for r in self.commits())
 
@@ -210,8 +236,12 @@ class FactTable:
 
     def write_run(self, rows: DataFrame, run_id: str, kind: str = "append",
                   window_start: dt.date | None = None, orders: DataFrame | None = None,
-                  upto: int | None = None) -> bool:
-        """Write a run's rows, then commit them; false, without effect, if the run has committed before."""
+                  upto: int | None = None, delivery: int | None = None, after: int | None = None) -> bool:
+        """Write a run's rows, then commit them; false, without effect, if the run has committed before.
+
+        With ``after``, the run only commits as the next one after that number, and
+        raises ``Overtaken`` if another one did.
+        """
         if kind not in KINDS:
             raise ValueError(f"unknown run kind {kind}")
         if self.has_run(run_id):
@@ -221,10 +251,12 @@ class FactTable:
         if orders is not None:
             orders.select(*ORDER_KEY).distinct().write.parquet(f"{self.orders_path}/attempt={attempt}")
         while True:  # another run may take the next number at the same time
-            seq = max((r.seq for r in self._records()), default=0) + 1
-            record = Commit(run_id, kind, window_start, seq, attempt, upto)
+            seq = (self.last_number() if after is None else after) + 1
+            record = Commit(run_id, kind, window_start, seq, attempt, upto, delivery)
             if _write_new(self.spark, f"{self.commits_path}/{seq:012d}.json", record.to_json()):
                 return any(c.attempt == attempt for c in self.commits())
+            if after is not None:
+                raise Overtaken(f"another run has committed as number {seq}")
 
 
 def append(table: FactTable, rows: DataFrame) -> str:
@@ -253,6 +285,26 @@ def revise_orders(table: FactTable, rows: DataFrame, orders: DataFrame, run_id:
     return table.write_run(rows, run_id, "revise", orders=orders)
 
 
+def apply_delivery(table: FactTable, number: int, rows: DataFrame, orders: DataFrame) -> bool:
+    """Replace every row of a delivery's ``orders`` with ``rows``; False if it has been applied before.
+
+    Orders that a delivery with a higher number has already replaced stay as
+    they are, so deliveries may come in any sequence.  If another run commits
+    meanwhile, this is settled again.
+    """
+    run_id = f"delivery-{number}"
+    while not table.has_run(run_id):
+        last = table.last_number()
+        newer = table.orders_delivered_after(number).distinct().select(*[F.col(k).alias(f"n_{k}") for k in ORDER_KEY])
+        settled = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"n_{k}")) for k in ORDER_KEY])
+        try:
+            return table.write_run(rows.join(newer, settled, "left_anti"), run_id, "revise",
+                                   orders=orders.join(newer, settled, "left_anti"), delivery=number, after=last)
+        except Overtaken:
+            continue
+    return False
+
+
 def compact(table: FactTable) -> bool:
     """Store the visible rows as one run; False if they are one already.
 

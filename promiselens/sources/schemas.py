@@ -57,6 +57,9 @@ SUPPLIER_CADENCE = _schema(
 
 PUBLIC_HOLIDAYS = _schema(("holiday", D), ("label", S))
 
+# Later deliveries of whole orders, each with its number.
+RESTATED_LINES = T.StructType([T.StructField("load_no", L, True), *PROMISE_LINES.fields])
+
 INPUTS: dict[str, T.StructType] = {
     "promise_lines": PROMISE_LINES,
     "order_snapshots": ORDER_SNAPSHOTS,

@@ -1,6 +1,7 @@
 """Reading the raw inputs.
 
-Each input is a Parquet table.  Reading checks the required columns against
+Each input is a Parquet table in one folder, or a named table of the session's
+catalog.  Reading checks the required columns against
 :mod:`promiselens.sources.schemas` and fails fast on a missing or mistyped
 column; extra columns pass through.  Snapshot tables are read from a floor date
 on, which Spark turns into a pushed-down filter (or partition pruning when the
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,10 +51,14 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, name)
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one input table and check its required columns."""
-    df = spark.read.parquet(table_path(base, name))
-    return check_schema(df, schemas.INPUTS[name], name)
+def read_table(spark: SparkSession, base: str | Mapping[str, str], name: str) -> DataFrame:
+    """Read one input table and check its required columns.
+
+    ``base`` is the folder that holds the tables, or gives each input's table name.
+    """
+    df = spark.table(base[name]) if isinstance(base, Mapping) else spark.read.parquet(table_path(base, name))
+    required = schemas.RESTATED_LINES if name == "restated_lines" else schemas.INPUTS[name]
+    return check_schema(df, required, name)
 
 
 def snapshot_scan(df: DataFrame, since: dt.date | str) -> DataFrame:
@@ -78,8 +84,8 @@ class Inputs:
         return Inputs(self.lines, self.orders, self.items, allocations, self.cadence, self.holidays)
 
 
-def read_inputs(spark: SparkSession, base: str) -> Inputs:
-    """Read and check the six inputs stored under ``base``."""
+def read_inputs(spark: SparkSession, base: str | Mapping[str, str]) -> Inputs:
+    """Read and check the six inputs, from a folder or by their table names."""
     return Inputs(
         lines=read_table(spark, base, "promise_lines"),
         orders=read_table(spark, base, "order_snapshots"),

@@ -19,7 +19,6 @@ from promiselens.operators import (
     reports,
     reservations,
     snapshots,
-    supply,
 )
 from promiselens.plans import jobs
 from promiselens.plans.sqltext import render
@@ -33,7 +32,6 @@ CASES = {
     "allocation_join": (jobs.allocation_join, reservations.ALLOCATION_JOIN_SQL),
     "order_scope_filter": (jobs.order_scope_filter, reservations.ORDER_SCOPE_FILTER_SQL),
     "holiday_calendar": (jobs.holiday_calendar, calendar.HOLIDAY_CALENDAR_SQL),
-    "delivery_cadence": (jobs.delivery_cadence, supply.DELIVERY_CADENCE_SQL),
     "raw_input_validation": (jobs.raw_input_validation, quality.RAW_INPUT_VALIDATION_SQL),
     "duplicate_staging_rows": (jobs.duplicate_staging_rows, reports.DUPLICATE_STAGING_ROWS_SQL),
     "cadence_coverage_gaps": (jobs.cadence_coverage_gaps, reports.CADENCE_COVERAGE_GAPS_SQL),
