@@ -88,6 +88,13 @@ def _fact(spark: SparkSession, data_dir: str, as_of, window_months, table: str |
     return _fact_rows(spark, data_dir, as_of, window_months, table).select(*FACT_VIEW_COLUMNS)
 
 
+def _measured(spark: SparkSession, data_dir: str, as_of, window_months, table: str | None) -> DataFrame:
+    """Like ``_fact_rows``, for reports that don't ask which orders are late as a whole."""
+    if table is not None:
+        return fact_store.FactTable(spark, table).read()
+    return plan_for(spark, data_dir, as_of, window_months).measured
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> Inputs:
     return read_inputs(spark, data_dir)
 
@@ -334,7 +341,7 @@ def promise_fact(spark: SparkSession, data_dir: str, as_of=None, window_months=N
 
 def late_counts(spark: SparkSession, data_dir: str, as_of=None, window_months=None,
                 table: str | None = None) -> DataFrame:
-    return reports.late_counts(_fact(spark, data_dir, as_of, window_months, table))
+    return reports.late_counts(_measured(spark, data_dir, as_of, window_months, table))
 
 
 def order_drilldown(spark: SparkSession, data_dir: str, order_uids: list[str] | None = None, as_of=None, window_months=None,
@@ -348,7 +355,7 @@ def duplicate_staging_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_row_multiplication(spark: SparkSession, data_dir: str, as_of=None, window_months=None,
                             table: str | None = None) -> DataFrame:
-    return reports.fact_row_multiplication(_fact(spark, data_dir, as_of, window_months, table))
+    return reports.fact_row_multiplication(_measured(spark, data_dir, as_of, window_months, table))
 
 
 def raw_input_validation(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
@@ -365,22 +372,22 @@ def supplier_reservation_lag_stats(spark: SparkSession, data_dir: str, as_of=Non
 
 def top_late_suppliers(spark: SparkSession, data_dir: str, as_of=None, window_months=None,
                        table: str | None = None) -> DataFrame:
-    return reports.top_late_suppliers(_fact_rows(spark, data_dir, as_of, window_months, table))
+    return reports.top_late_suppliers(_measured(spark, data_dir, as_of, window_months, table))
 
 
 def top_late_articles(spark: SparkSession, data_dir: str, as_of=None, window_months=None,
                       table: str | None = None) -> DataFrame:
-    return reports.top_late_articles(_fact(spark, data_dir, as_of, window_months, table))
+    return reports.top_late_articles(_measured(spark, data_dir, as_of, window_months, table))
 
 
 def carrier_lateness(spark: SparkSession, data_dir: str, as_of=None, window_months=None,
                      table: str | None = None) -> DataFrame:
-    return reports.carrier_lateness(_fact_rows(spark, data_dir, as_of, window_months, table))
+    return reports.carrier_lateness(_measured(spark, data_dir, as_of, window_months, table))
 
 
 def warehouse_lateness_by_month(spark: SparkSession, data_dir: str, as_of=None, window_months=None,
                                 table: str | None = None) -> DataFrame:
-    return reports.warehouse_lateness_by_month(_fact_rows(spark, data_dir, as_of, window_months, table))
+    return reports.warehouse_lateness_by_month(_measured(spark, data_dir, as_of, window_months, table))
 
 
 def order_lateness_summary(spark: SparkSession, data_dir: str, as_of=None, window_months=None,
@@ -394,17 +401,17 @@ def collateral_impact_by_order(spark: SparkSession, data_dir: str, as_of=None, w
 
 def responsibility_mix_by_month(spark: SparkSession, data_dir: str, as_of=None, window_months=None,
                                 table: str | None = None) -> DataFrame:
-    return reports.responsibility_mix_by_month(_fact(spark, data_dir, as_of, window_months, table))
+    return reports.responsibility_mix_by_month(_measured(spark, data_dir, as_of, window_months, table))
 
 
 def late_rate_by_store_week(spark: SparkSession, data_dir: str, as_of=None, window_months=None,
                             table: str | None = None) -> DataFrame:
-    return reports.late_rate_by_store_week(_fact_rows(spark, data_dir, as_of, window_months, table))
+    return reports.late_rate_by_store_week(_measured(spark, data_dir, as_of, window_months, table))
 
 
 def cause_family_share_by_week(spark: SparkSession, data_dir: str, as_of=None, window_months=None,
                                table: str | None = None) -> DataFrame:
-    return reports.cause_family_share_by_week(_fact(spark, data_dir, as_of, window_months, table))
+    return reports.cause_family_share_by_week(_measured(spark, data_dir, as_of, window_months, table))
 
 
 def late_order_rate_by_month(spark: SparkSession, data_dir: str, as_of=None, window_months=None,
@@ -414,18 +421,18 @@ def late_order_rate_by_month(spark: SparkSession, data_dir: str, as_of=None, win
 
 def kpi_day_buckets_by_store(spark: SparkSession, data_dir: str, as_of=None, window_months=None,
                              table: str | None = None) -> DataFrame:
-    return reports.kpi_day_buckets_by_store(_fact(spark, data_dir, as_of, window_months, table))
+    return reports.kpi_day_buckets_by_store(_measured(spark, data_dir, as_of, window_months, table))
 
 
 def responsibility_alerts(spark: SparkSession, data_dir: str, weeks: int = 8, width: int = 3, as_of=None, window_months=None,
                           table: str | None = None) -> DataFrame:
     """Weeks in which a responsibility code caused far more late lines than in the ``weeks`` before."""
-    return reports.responsibility_alerts(_fact(spark, data_dir, as_of, window_months, table), weeks, width)
+    return reports.responsibility_alerts(_measured(spark, data_dir, as_of, window_months, table), weeks, width)
 
 
 def masked_causes(spark: SparkSession, data_dir: str, as_of=None, window_months=None, table: str | None = None) -> DataFrame:
     """The cause late lines would be blamed on next if their first one were solved."""
-    return attribution.masked_causes(_fact_rows(spark, data_dir, as_of, window_months, table),
+    return attribution.masked_causes(_measured(spark, data_dir, as_of, window_months, table),
                                      run_config(spark, as_of, window_months))
 
 
@@ -433,7 +440,7 @@ def masked_causes(spark: SparkSession, data_dir: str, as_of=None, window_months=
 
 def approx_late_order_count(spark: SparkSession, data_dir: str, as_of=None, window_months=None,
                             table: str | None = None) -> DataFrame:
-    return approx.approx_late_order_count(_fact(spark, data_dir, as_of, window_months, table))
+    return approx.approx_late_order_count(_measured(spark, data_dir, as_of, window_months, table))
 
 
 def approx_reservation_lag_quantiles(spark: SparkSession, data_dir: str, as_of=None, window_months=None) -> DataFrame:
@@ -442,12 +449,12 @@ def approx_reservation_lag_quantiles(spark: SparkSession, data_dir: str, as_of=N
 
 def approx_distinct_late_articles(spark: SparkSession, data_dir: str, as_of=None, window_months=None,
                                   table: str | None = None) -> DataFrame:
-    return approx.approx_distinct_late_articles(_fact(spark, data_dir, as_of, window_months, table))
+    return approx.approx_distinct_late_articles(_measured(spark, data_dir, as_of, window_months, table))
 
 
 def heavy_hitter_suppliers(spark: SparkSession, data_dir: str, as_of=None, window_months=None,
                            table: str | None = None) -> DataFrame:
-    return approx.heavy_hitter_suppliers(_fact_rows(spark, data_dir, as_of, window_months, table))
+    return approx.heavy_hitter_suppliers(_measured(spark, data_dir, as_of, window_months, table))
 
 
 def stratified_audit_sample(spark: SparkSession, data_dir: str, n: int = 5, seed: int = 7, as_of=None, window_months=None,

@@ -121,6 +121,15 @@ class PromisePlan:
     def late_orders(self) -> DataFrame:
         return orders.late_orders(self.labelled)
 
+    @cached_property
+    def measured(self) -> DataFrame:
+        """The fact rows without ``late_order_uid``, which takes a second look at each order.
+
+        Nothing of them is stored, so a report that aggregates them reads and
+        shuffles only the columns it needs.
+        """
+        return self.labelled.withColumns({**orders.kpi_columns(), "order_uid": orders.order_uid()})
+
     @cached_property
     def tagged(self) -> DataFrame:
         lines = self._stored("labelled", self.labelled)

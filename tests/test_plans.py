@@ -49,6 +49,14 @@ def test_first_reservation_trims_groups_before_the_shuffle(lazy_plan):
     assert "WindowGroupLimit" in text
 
 
+def test_reports_shuffle_no_stored_fact_rows(spark, small_dir):
+    found = jobs.carrier_lateness(spark, small_dir, AS_OF, WINDOW_MONTHS)
+    assert not any("/labelled/" in f for f in found.inputFiles())
+    stored = jobs.promise_fact(spark, small_dir, AS_OF, WINDOW_MONTHS, target := spark.conf.get("spark.checkpoint.dir") + "/reported")
+    assert stored.count() > 0
+    assert sorted(map(str, found.collect())) == sorted(map(str, jobs.carrier_lateness(spark, small_dir, table=target).collect()))
+
+
 def test_stored_plan_reads_back_intermediates(spark, small_dir):
     plan = jobs.plan_for(spark, small_dir, AS_OF, WINDOW_MONTHS)
     assert plan.run_folder is not None
