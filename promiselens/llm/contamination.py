@@ -10,7 +10,7 @@ text itself.
 
 All texts of a slice are searched at the same time, each with its own window.
 Benchmarks of any size are worked off in blocks of items, each block against
-all documents.
+all documents; the result is the same for any size of blocks.
 
 A null text, or one without words, matches nothing and isn't contaminated;
 items without words are never found.
@@ -28,12 +28,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promiselens.llm.rows import per_text, read_table, where_text
+from promiselens.llm.rows import per_text, read_table, stored, where_text
 from promiselens.llm.texts import ALPHANUMERIC, LOWER, SpanHash, flat, mix, spans, totals
 
 WINDOW = 13
 #: A document is contaminated when at least this share of its words, in percent, lies in benchmark passages.
 SHARE_PERCENT = 5
+#: What a search tells about a text.
+KINDS = "n_words bigint, n_hit bigint, items array<string>, runs array<struct<first:bigint,last:bigint>>"
 #: Bytes of benchmark text that one search looks for.
 BLOCK_BYTES = 8 << 20
 TABLE_BITS = 18
@@ -162,49 +164,76 @@ def search(texts: pa.Array, patterns: list[Patterns]) -> tuple[np.ndarray, np.nd
             pa.array(runs, pa.list_(run)))
 
 
-def blocks_of(benchmark: DataFrame, limit: int = BLOCK_BYTES) -> Iterator[list[Patterns]]:
-    """Search tables for all items, a bounded number at a time; at least one, which may be empty."""
+def blocks_of(benchmark: DataFrame, limit: int) -> Iterator[list[tuple[str, str | None]]]:
+    """All items, those of about ``limit`` bytes at a time; at least one list, which may be empty."""
     held, size, given = [], 0, False
     for item, text in benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).toLocalIterator():
         held.append((item or "", text))
         size += len(text or "")
         if size >= limit:
-            yield patterns_of(held)
+            yield held
             held, size, given = [], 0, True
     if held or not given:
-        yield patterns_of(held)
+        yield held
 
 
-def find(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_words``, ``n_hit``, the ``items`` found (sorted) and the ``runs`` of words hit.
+def _search_rows(rows: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``row`` and what ``find`` tells, for every row of ``rows``, which have a ``row`` number and a ``text``.
 
-    A run counts words from 0 and ends before ``last``.
+    The search tables of one block are on their way at a time: its occurrences
+    are stored before those of the next block are built.
     """
-    kinds = "n_words bigint, n_hit bigint, items array<string>, runs array<struct<first:bigint,last:bigint>>"
-    parts = [per_text(docs, kinds, lambda texts, p=p: list(search(texts, p))) for p in blocks_of(benchmark)]
-    if len(parts) == 1:
-        return parts[0]
-    joined = reduce(DataFrame.union, parts).groupBy("doc_id").agg(
+    parts = []
+    for items in blocks_of(benchmark, BLOCK_BYTES):
+        patterns = patterns_of(items)
+        found = per_text(rows, KINDS, lambda texts, p=patterns: list(search(texts, p)), id_column="row")
+        parts.append(stored(found if not parts else found.where("n_hit > 0")))
+    joined = reduce(DataFrame.union, parts).groupBy("row").agg(
         F.max("n_words").alias("n_words"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
         F.array_sort(F.flatten(F.collect_list("runs"))).alias("runs"))
-    covered = F.aggregate(
-        "runs", F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("end")),
-        lambda a, r: F.struct((a["n"] + F.greatest(r["last"] - F.greatest(r["first"], a["end"]), F.lit(0))).alias("n"),
-                              F.greatest(a["end"], r["last"]).alias("end")), lambda a: a["n"])
-    return joined.select("doc_id", "n_words", covered.alias("n_hit"), "items", "runs")
+    def joined_up(runs: Column, run: Column) -> Column:
+        last = F.get(runs, F.size(runs) - 1)
+        longer = F.struct(last["first"].alias("first"), F.greatest(last["last"], run["last"]).alias("last"))
+        return F.when(last["last"] >= run["first"], F.concat(F.slice(runs, 1, F.size(runs) - 1), F.array(longer))).otherwise(
+            F.concat(runs, F.array(run)))
+
+    joined = joined.withColumn("runs", F.aggregate("runs", F.slice("runs", 1, 0), joined_up))
+    hit = F.aggregate("runs", F.lit(0).cast("long"), lambda n, run: n + run["last"] - run["first"])
+    return joined.select("row", "n_words", hit.alias("n_hit"), "items", "runs")
+
+
+def _only_block(benchmark: DataFrame) -> list[Patterns] | None:
+    """The search tables of a benchmark that fits in one block; then no rows need to be stored."""
+    blocks = blocks_of(benchmark, BLOCK_BYTES)
+    first = next(blocks)
+    return patterns_of(first) if next(blocks, None) is None else None
+
+
+def find(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_words``, ``n_hit``, the ``items`` found (sorted) and the ``runs`` of words hit.
+
+    A run counts words from 0 and ends before ``last``.  Every row has a result
+    of its own, whatever its id.
+    """
+    patterns = _only_block(benchmark)
+    if patterns is not None:
+        return per_text(docs, KINDS, lambda texts: list(search(texts, patterns)))
+    rows = stored(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")))
+    return rows.select("doc_id", "row").join(_search_rows(rows, benchmark), "row").drop("row")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents, with all their columns, that aren't contaminated."""
-    blocks = list(blocks_of(benchmark))
-    if len(blocks) == 1:
+    patterns = _only_block(benchmark)
+    if patterns is not None:
         def clean(texts: pa.Array) -> np.ndarray:
-            n_words, n_hit, *_ = search(texts, blocks[0])
+            n_words, n_hit, *_ = search(texts, patterns)
             return (n_hit == 0) | (100 * n_hit < SHARE_PERCENT * n_words)
         return where_text(docs, clean)
-    found = find(docs, benchmark).where(_contaminated())
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = stored(docs.select(F.struct("*").alias("doc"), "text", F.monotonically_increasing_id().alias("row")))
+    found = _search_rows(rows, benchmark).where(_contaminated())
+    return rows.join(found.select("row"), "row", "left_anti").select("doc.*")
 
 
 def _contaminated() -> Column:

@@ -162,8 +162,10 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     lines = stored(per_text(docs, "lines array<bigint>, words array<int>, numbers array<int>, runs array<bigint>",
                      lambda texts: _lines(texts, least_words)))
     runs = lines.select("doc_id", F.explode(F.array_distinct("runs")).alias("run"))
-    first = runs.groupBy("run").agg(F.min("doc_id").alias("earlier"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = runs.join(first, "run").where("earlier < doc_id").select("doc_id", "earlier").distinct()
+    first = (runs.groupBy(F.col("run").alias("known")).agg(F.min("doc_id").alias("earlier"), F.count("*").alias("n"))
+             .where("n > 1").drop("n"))
+    # null-safe keys give the first documents their own shuffle, so that adaptive execution can split a common passage
+    pairs = runs.join(first, F.col("run").eqNullSafe(F.col("known"))).where("earlier < doc_id").select("doc_id", "earlier").distinct()
     both = (pairs.join(lines.select(F.col("doc_id").alias("earlier"), F.col("lines").alias("earlier_lines")), "earlier")
             .join(lines.drop("runs"), "doc_id").select("doc_id", "earlier_lines", "lines", "words", "numbers"))
     found = both.mapInArrow(run, f"doc_id {kind}, gone array<int>").where(F.size("gone") > 0)
@@ -172,12 +174,13 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
 
 def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """The documents with all their columns, ``text`` without the repeated lines, and ``lines_removed``."""
-    gone = repeated_lines(docs, least_words).withColumnRenamed("doc_id", "_id")
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, k: ~F.array_contains("_gone", k)), "\n")
-    joined = docs.join(gone.withColumnRenamed("gone", "_gone"), docs["doc_id"] == F.col("_id"), "left")
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept)
-    columns = [text.alias(c) if c == "text" else F.col(c) for c in docs.columns if c != "lines_removed"]
-    return joined.select(*columns, F.coalesce(F.size("_gone"), F.lit(0)).alias("lines_removed"))
+    gone = repeated_lines(docs, least_words)
+    # the document travels as one value, so that its columns may have any names
+    joined = docs.select(F.col("doc_id"), F.struct("*").alias("doc")).join(gone, "doc_id", "left").select("doc", "gone")
+    kept = F.array_join(F.filter(F.split("doc.text", "\n"), lambda line, k: ~F.array_contains("gone", k)), "\n")
+    text = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(kept)
+    columns = [text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns if c != "lines_removed"]
+    return joined.select(*columns, F.coalesce(F.size("gone"), F.lit(0)).alias("lines_removed"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -255,10 +255,11 @@ def repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id`` and ``runs``, the byte ranges that repeat (they may overlap), for documents that have any."""
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text"))
     places = _find_anchors(docs, length)
-    repeated = places.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    repeated = places.groupBy(F.col("anchor").alias("known")).agg(F.count("*").alias("n")).where("n > 1")
     parts = F.ceil(F.col("n") / PART)
     place = (F.col("at").cast("long") * PARTS + F.least(parts, F.lit(PARTS - 1))).alias("place")
-    chosen = stored(places.join(repeated, "anchor").select("doc_id", place)
+    # null-safe keys give the counts their own shuffle, so that adaptive execution can split a common anchor
+    chosen = stored(places.join(repeated, F.col("anchor").eqNullSafe(F.col("known"))).select("doc_id", place)
                     .groupBy("doc_id").agg(F.collect_list("place").alias("places")))
     met = stored(_meet(_surroundings(docs.join(chosen, "doc_id"), length), length))
     runs = met.where("string is null").union(_later(met.where("string is not null")))

@@ -2,12 +2,14 @@
 
 A rule names a host and the beginning of a path and says allow or block; the
 longest fitting rule decides.  URLs that fit no rule are judged by two
-character models, of accepted and of rejected URLs.  Both learn from the URLs
-that rules decide.  A model predicts each character from up to two earlier
-ones: the counts of a longer context are blended with those of the next
-shorter one, by how often the context was seen.  A URL is blocked when the
-difference of the two log-likelihoods, divided by its length, lies above a
-limit that nearly all accepted URLs stay under.
+character models, of accepted and of rejected URLs, which read all that follows
+``://``.  Both learn from most of the URLs that rules decide.  A model predicts
+each character from up to two earlier ones: the counts of a longer context are
+blended with those of the next shorter one, by how often the context was seen.
+A URL is blocked when the difference of the two log-likelihoods, divided by its
+length, lies above a limit.  The limit is the lowest one that nearly all accepted
+URLs stay under of those that weren't learned from, and never so low that a URL
+goes which is likelier accepted.
 
 Characters fall into 32 classes, so the table of differences has 32^3 places
 at most, whatever the number of URLs; it travels with the query as a single
@@ -36,8 +38,9 @@ CLASSES = 32
 CONTEXT = 2
 #: Weight of a shorter context against each time that a longer one was seen.
 BACKOFF = 4.0
-#: The share of accepted URLs that the limit may block.
+#: The share of accepted URLs that the limit may block, and one in how many ruled URLs only serves to set it.
 LOST_SHARE = 0.01
+HELD_OUT = 5
 
 
 def host_of(url: Column) -> Column:
@@ -61,12 +64,14 @@ def rule_for(host: Column, path: Column, rules: Sequence[tuple[str, str]] = RULE
     return rule, verdict
 
 
-def _steps(host: Column, path: Column) -> Column:
-    """Per character of the URL, the number of its class after the classes of the two before it."""
-    text = F.translate(F.concat(host, path), LETTERS.upper() + "123456789", LETTERS + "0" * 9)
+def _steps(url: Column) -> Column:
+    """Per character after ``://``, the number of its class after the classes of the two before it."""
+    text = F.translate(F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)\A.*?://(.*)", 1), LETTERS.upper() + "123456789", LETTERS + "0" * 9)
     classes = F.transform(F.filter(F.split(text, ""), lambda c: c != ""), lambda c: F.instr(F.lit(KNOWN), c))
-    before = F.concat(F.array(F.lit(0), F.lit(0)), classes)
-    return F.transform(classes, lambda c, i: F.get(before, i) * CLASSES**2 + F.get(before, i + 1) * CLASSES + c)
+    # each list is made once for the whole URL, not once for each character
+    two, one = F.concat(F.array(F.lit(0), F.lit(0)), classes), F.concat(F.array(F.lit(0)), classes)
+    context = F.zip_with(two, one, lambda a, b: a * CLASSES**2 + b * CLASSES)
+    return F.slice(F.zip_with(context, classes, lambda before, c: before + c), 1, F.size(classes))
 
 
 def character_model(seeds: DataFrame) -> DataFrame:
@@ -94,15 +99,17 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFra
 
     ``score`` is the models' length-normalised difference, null for empty URLs.
     """
-    parts = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
+    parts = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     rule, ruled = rule_for(F.col("host"), F.col("path"), rules)
-    steps = parts.select("*", rule.alias("rule"), ruled.alias("verdict"), _steps(F.col("host"), F.col("path")).alias("steps"))
+    steps = parts.select("*", rule.alias("rule"), ruled.alias("verdict"), _steps(F.col("url")).alias("steps"))
     seeds = steps.where(F.col("verdict").isNotNull())
+    apart = F.pmod(F.xxhash64("url"), F.lit(HELD_OUT)) == 0
     score = F.aggregate("steps", F.lit(0.0), lambda a, s: a + F.get("told", s.cast("int"))) / F.nullif(F.size("steps"), F.lit(0))
-    told = character_model(seeds).scalar()
-    limit = seeds.withColumn("told", told).select("verdict", score.alias("score")).agg(
-        F.when(F.count_if(F.col("verdict") == "block") > 0,
-               F.percentile_approx(F.when(F.col("verdict") == "allow", F.col("score")), 1 - LOST_SHARE, 1000))).scalar()
+    told = character_model(seeds.where(~apart)).scalar()
+    accepted = F.percentile_approx(F.when(apart & (F.col("verdict") == "allow"), F.col("score")), 1 - LOST_SHARE, 1000)
+    both = (F.count_if(F.col("verdict") == "block") > 0) & (F.count_if(F.col("verdict") == "allow") > 0)
+    limit = seeds.withColumn("told", told).select("url", "verdict", score.alias("score")).agg(
+        F.when(both, F.greatest(accepted, F.lit(0.0)))).scalar()
     judged = steps.withColumn("told", told).withColumn("score", score).withColumn("most", limit)
     other = F.when(F.col("score") > F.col("most"), "block").otherwise("allow")
     return judged.select("page_id", "host", "path", "rule", F.coalesce("verdict", other).alias("verdict"), "score")

@@ -249,8 +249,9 @@ def _look_up(docs: DataFrame, frequent: FrequentWords, vocabulary: DataFrame) ->
                 same = frequent.words[at] == t.words
                 counts[same], codes[same] = frequent.counts[at[same]], frequent.classes[at[same]]
             text = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(t.firsts.astype(np.int32)), pa.py_buffer(codes)])
+            # a text has no word to look up; its own number spreads the texts over the join's tasks
             yield pa.RecordBatch.from_arrays(
-                [rows, ids, pa.array(np.arange(n)), text, pa.array(totals(codes != OPEN, t.firsts)),
+                [rows, ids, rows, text, pa.array(totals(codes != OPEN, t.firsts)),
                  pa.array(totals(np.log10(counts + 1.0), t.firsts)), pa.nulls(n, pa.list_(pa.int32()))], names=names)
             rare = np.flatnonzero(codes == OPEN)
             owner = np.repeat(np.arange(n), np.diff(t.firsts))[rare]
@@ -272,7 +273,9 @@ def _look_up(docs: DataFrame, frequent: FrequentWords, vocabulary: DataFrame) ->
     found = F.when(F.col("places").isNotNull(), F.struct("places", F.coalesce("class", F.lit(frequent.unseen)).alias("class"),
                                                          F.coalesce("n", F.lit(0)).alias("n")))
     first = [F.first(c, True).alias(c) for c in ("doc_id", "codes", "n_known", "told")]
-    return rows.join(vocabulary, "word", "left").groupBy("row").agg(*first, F.collect_list(found).alias("found"))
+    known = vocabulary.withColumnRenamed("word", "known")
+    looked_up = rows.join(known, (F.col("word") == F.col("known")) & F.col("places").isNotNull(), "left")
+    return looked_up.groupBy("row").agg(*first, F.collect_list(found).alias("found"))
 
 
 def _filled(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

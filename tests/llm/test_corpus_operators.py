@@ -145,7 +145,8 @@ def test_repeated_and_moved_passages_go(spark):
     own = [_words(rng, 3) for _ in range(5)]
     rows = {1: [other[0], p, other[1], p, other[2]], 2: [own[0], p, own[1]], 3: [own[2], p, own[3], p],
             4: [p, q], 5: [q, own[4], p], 6: [head, other[3]], 7: [head, tail, other[4]], 8: [own[1], head, tail, end]}
-    docs = spark.createDataFrame([(k, "\n".join(parts)) for k, parts in rows.items()], "doc_id bigint, text string")
+    docs = spark.createDataFrame([(k, "\n".join(parts), "x", "y", "z") for k, parts in rows.items()],
+                                 "doc_id bigint, text string, gone string, doc string, _id string")
     got = {r.doc_id: r.text for r in line_overlap.remove_repeated_lines(docs).collect()}
     want = {1: rows[1], 2: [own[0], own[1]], 3: [own[2], own[3]], 4: [q], 5: [own[4]], 6: rows[6], 7: [tail, other[4]], 8: [own[1], end]}
     assert got == {k: "\n".join(parts) for k, parts in want.items()}
@@ -182,6 +183,21 @@ def test_benchmark_passages_match_brute_force(spark, docs, no_docs, texts):
     assert len(nothing) == len(texts) and not any(r.n_hit or r.items or r.runs for r in nothing)
 
 
+def test_blocks_of_a_benchmark_change_nothing(spark, texts, monkeypatch):
+    items = [(str(k), " ".join(texts[7].split()[k:k + 20])) for k in range(0, 40, 5)] + [(None, texts[3]), ("x", None)]
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    rows = [(1, texts[7]), (1, texts[8]), (None, texts[7]), (None, texts[8]), (None, None), (2, texts[3]), (2, texts[3])]
+    docs = spark.createDataFrame([(k, t, "x", "y") for k, t in rows], "doc_id bigint, text string, row string, doc string")
+
+    def found():
+        return [sorted(map(str, df.collect())) for df in (contamination.find(docs, benchmark), contamination.drop_contaminated(docs, benchmark))]
+
+    whole = found()
+    assert len(whole[0]) == 7 and len(whole[1]) == 3
+    monkeypatch.setattr(contamination, "BLOCK_BYTES", 100)
+    assert found() == whole
+
+
 def test_word_probabilities(docs, no_docs, texts):
     model, vocabulary = word_classes.fit(docs.where("doc_id % 2 = 0"))
     learned = [w for k, t in texts.items() if k % 2 == 0 for w in [*(t or "").encode().lower().split(), None]]
@@ -251,3 +267,19 @@ def test_url_rules(spark):
                        ("example.com", "/de/", "example.com/de/", "block"), ("x.org", "/fr/", "org/fr/", "allow")]
     assert got[4][:3] == ("x.org", "/FR/", None)
     assert got[5:] == [("", "", None, "allow")] * 4
+
+
+def test_urls_without_a_rule_are_judged_by_all_their_characters(spark):
+    rng = random.Random(6)
+    word = lambda letters: "".join(rng.choice(letters) for _ in range(rng.randint(6, 12)))
+    good, bad = (lambda: word("aeioulmnr")), (lambda: word("xzqkvjw"))
+    given = [f"http://{good()}.org/fr/{good()}?{good()}" for _ in range(150)] + [f"http://{bad()}.net/{bad()}?{bad()}" for _ in range(150)]
+    # only what follows the question mark or the # tells these apart
+    new = [f"http://abc.com/{mark}{part()}{part()}{part()}" for mark in "?#" for part in (good, bad) for _ in range(20)]
+    odd = ["http://abc.com/" + "x" * 20000, "http://", None]
+    pages = spark.createDataFrame(list(enumerate([*new, *odd, *given])), "page_id bigint, url string")
+    rows = urls.judge(pages).orderBy("page_id").collect()
+    assert [r.verdict for r in rows[:80]] == (["allow"] * 20 + ["block"] * 20) * 2
+    assert [r.verdict for r in rows[80:83]] == ["block", "allow", "allow"]
+    assert not any(r.verdict == "block" and r.rule is None and r.score <= 0 for r in rows)
+    assert urls.judge(pages.limit(0)).count() == 0
