@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promiselens.llm import contamination, line_overlap, packing, simhash, toxicity
-from promiselens.llm.rows import read_table
+from promiselens.llm.rows import read_table, stored
 from promiselens.session import checkpoint_dir
 
 
@@ -31,9 +31,17 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document, that with the smallest id, of each group of near duplicates."""
-    first = simhash.group(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keeps one document, that with the smallest id, of each group of near duplicates.
+
+    Rows are grouped by numbers of their own, so one of several rows with the
+    same id or with none stays too.
+    """
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")))
+    groups = simhash.group(rows.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text")))
+    ids = rows.select("row", F.col("doc.doc_id").alias("id"))
+    first = (groups.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row").groupBy("component_id")
+             .agg(F.min(F.struct(F.isnull("id"), "id", "row"))["row"].alias("row")))
+    return rows.join(first.select("row"), "row", "left_semi").select("doc.*")
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
