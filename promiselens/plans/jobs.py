@@ -39,6 +39,7 @@ from promiselens.operators import (
     snapshots,
     supply,
     waiting,
+    whatif,
 )
 from promiselens.plans.promise import (
     PromisePlan,
@@ -436,6 +437,24 @@ def masked_causes(spark: SparkSession, data_dir: str, as_of=None, window_months=
                                      run_config(spark, as_of, window_months))
 
 
+def rule_change_impact(spark: SparkSession, data_dir: str, grace_minutes: int = 45, as_of=None, window_months=None,
+                       table: str | None = None) -> DataFrame:
+    """Which responsibilities would move if lines could ship ``grace_minutes`` after the cutoff."""
+    return whatif.rule_change_impact(_measured(spark, data_dir, as_of, window_months, table),
+                                     run_config(spark, as_of, window_months), grace_minutes)
+
+
+def promise_buffer_backtest(spark: SparkSession, data_dir: str, share: str = "0.8", months: int = 6) -> DataFrame:
+    """How many days longer each warehouse should have promised, and the lines that would have kept."""
+    return whatif.promise_buffer_backtest(read_table(spark, data_dir, "promise_lines"), share, months)
+
+
+def late_hotspots(spark: SparkSession, data_dir: str, least_lines: int = 20, factor: str = "1.25", as_of=None, window_months=None,
+                  table: str | None = None) -> DataFrame:
+    """Groups of lines that are late far more often than the groups around them."""
+    return whatif.late_hotspots(_measured(spark, data_dir, as_of, window_months, table), least_lines, factor)
+
+
 # ---------------------------------------------------------------- estimates and samples
 
 def approx_late_order_count(spark: SparkSession, data_dir: str, as_of=None, window_months=None,
