@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from promiselens.config import PromiseConfig
@@ -109,3 +109,28 @@ def current_lines(lines: DataFrame, restated: DataFrame) -> DataFrame:
     """
     orders = restated.select(*[F.col(k).alias(f"l_{k}") for k in ORDER_KEY]).distinct()
     return lines.join(orders, same_order("l_"), "left_anti").unionByName(latest_deliveries(restated).drop("load_no"))
+
+
+def late_by_order(fact_rows: DataFrame) -> DataFrame:
+    """Per order, promised month and responsibility: its late lines, and 1 as ``late_orders`` if the order has an id."""
+    return fact_rows.where(F.col("late_kpi") > 0).groupBy(
+        *ORDER_KEY, F.trunc("promised_date", "month").alias("month"), "responsibility").agg(
+        F.count(F.lit(1)).alias("late_lines"), F.max(F.col("order_uid").isNotNull().cast("long")).alias("late_orders"))
+
+
+def restatement_bookings(versions: DataFrame, orders: DataFrame) -> DataFrame:
+    """What each delivery changes in the late lines and orders per month and responsibility.
+
+    ``versions`` holds ``late_by_order`` of every delivery with its ``load_no``, 0 for
+    the lines staged first, and ``orders`` each delivery's orders.  An order's
+    counts are added by the delivery that brings them and taken back by the next
+    one that holds the order.  Orders have ids of their own, so their numbers add up.
+    """
+    following = Window.partitionBy(*ORDER_KEY).orderBy("load_no")
+    ends = orders.select("load_no", *ORDER_KEY).distinct().withColumn("ends", F.lead("load_no").over(following)).where(
+        F.col("ends").isNotNull()).select("ends", F.col("load_no").alias("e_load_no"), *[F.col(k).alias(f"e_{k}") for k in ORDER_KEY])
+    counts = ["late_lines", "late_orders"]
+    gone = versions.join(ends, same_order("e_") & (F.col("load_no") == F.col("e_load_no"))).select(
+        F.col("ends").alias("load_no"), "month", "responsibility", *[(-F.col(c)).alias(c) for c in counts])
+    return versions.select(*gone.columns).unionByName(gone).groupBy("load_no", "month", "responsibility").agg(
+        *[F.sum(c).alias(c) for c in counts]).where((F.col("late_lines") != 0) | (F.col("late_orders") != 0))

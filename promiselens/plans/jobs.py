@@ -25,6 +25,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from promiselens.config import PromiseConfig, parse_as_of
 from promiselens.operators import (
@@ -50,6 +51,7 @@ from promiselens.plans.promise import (
 from promiselens.session import checkpoint_dir
 from promiselens.sources import fact_store
 from promiselens.sources.files import delete_folder
+from promiselens.sources.ledger import Ledger
 from promiselens.sources.schemas import FACT_COLUMNS, FACT_VIEW_COLUMNS, LINE_COLUMNS, ORDER_KEY
 from promiselens.sources.tables import Inputs, read_inputs, read_table, snapshot_scan
 
@@ -566,6 +568,40 @@ def promise_fact_corrections(spark: SparkSession, data_dir: str, target: str | N
     return table.read().select(*FACT_VIEW_COLUMNS)
 
 
+LEDGER = "load_no bigint, month date, responsibility string, late_lines bigint, late_orders bigint"
+
+
+def restatement_ledger(spark: SparkSession, data_dir: str, ledger: str | None = None, as_of=None, window_months=None) -> DataFrame:
+    """Book what each delivery of restated orders changes in the monthly late counts; return the whole ledger.
+
+    Load 0 books the counts of the lines staged first.  Deliveries that the
+    ledger holds already keep their bookings.
+    """
+    inputs, cfg = _inputs(spark, data_dir), run_config(spark, as_of, window_months)
+    book = Ledger(spark, ledger or _fresh_target(spark, "ledger"), T.StructType.fromDDL(LEDGER))
+    restated = read_table(spark, data_dir, "restated_lines")
+    numbers = [0, *sorted(r.load_no for r in restated.select("load_no").distinct().collect())]
+    new = [n for n in numbers if n not in book.deliveries()]
+    if new:
+        folder = _fresh_target(spark, "restatements")
+        try:
+            PromisePlan(inputs, cfg).first_reservation.write.parquet(f"{folder}/reservations")
+            first = spark.read.parquet(f"{folder}/reservations")
+            delivered = inputs.lines.withColumn("load_no", F.lit(0).cast("long")).unionByName(restated.select("load_no", *LINE_COLUMNS), True)
+            for number in numbers:  # the load tells orders apart by their key, so each version of an order needs its own
+                lines = delivered.where(F.col("load_no") == number).drop("load_no")
+                plan = PromisePlan(inputs.with_lines(lines), cfg, first, folder)
+                orders.late_by_order(plan.measured).write.parquet(f"{folder}/versions/load_no={number}")
+            versions = spark.read.option("basePath", f"{folder}/versions").parquet(f"{folder}/versions")
+            versions = versions.withColumn("load_no", F.col("load_no").cast("long"))
+            changes = orders.restatement_bookings(versions, delivered)
+            for number in new:
+                book.book(number, changes)
+        finally:
+            delete_folder(spark, folder)
+    return book.read()
+
+
 def nightly_promise_report(spark: SparkSession, data_dir: str | Mapping[str, str], target: str | None = None,
                            report: str | None = None, as_of=None, window_months=None) -> DataFrame:
     """Replace the window of ``target`` with this night's load, then report the late lines of the whole stored table.

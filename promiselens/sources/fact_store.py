@@ -96,24 +96,25 @@ def _write_new(spark: SparkSession, path: str, text: str) -> bool:
     return False
 
 
-def _read_small(spark: SparkSession, folder: str) -> list[str]:
-    """The contents of the committed small files of ``folder`` (hidden names skipped)."""
+def _read_new(spark: SparkSession, folder: str, known: dict[str, str]) -> None:
+    """Add the contents of the committed small files of ``folder`` to ``known``, by name (hidden names skipped).
+
+    Such files never change, so those known already aren't read again.
+    """
     fs, p = file_system(spark, folder)
     if not fs.exists(p):
-        return []
-    texts = []
+        return
     for status in fs.listStatus(p):
         name = status.getPath().getName()
-        if name.startswith("_") or name.startswith("."):
+        if name in known or name.startswith(("_", ".")):
             continue
         stream = fs.open(status.getPath())
         try:
             reader = spark.sparkContext._jvm.java.io.BufferedReader(
                 spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            texts.append(reader.readLine())
+            known[name] = reader.readLine()
         finally:
             stream.close()
-    return texts
 
 
 class FactTable:
@@ -122,6 +123,7 @@ class FactTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._texts: dict[str, str] = {}
 
     @property
     def data_path(self) -> str:
@@ -143,7 +145,8 @@ class FactTable:
         return list(first.values())
 
     def _records(self) -> list[Commit]:
-        return [Commit.from_json(t) for t in _read_small(self.spark, self.commits_path)]
+        _read_new(self.spark, self.commits_path, self._texts)
+        return [Commit.from_json(t) for t in self._texts.values()]
 
     def last_number(self) -> int:
         """The number of the latest commit, 0 if there is none."""

@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from promiselens.config import PromiseConfig
 from promiselens.plans.promise import PromisePlan
-from promiselens.sources.fact_store import FactTable, revise_orders
+from promiselens.sources.fact_store import FactTable, compact, revise_orders
 from promiselens.sources.schemas import ORDER_KEY, PROMISE_LINES
 from promiselens.sources.tables import Inputs, check_schema
 from promiselens.streaming.changelog import (
@@ -45,6 +45,9 @@ from promiselens.streaming.changelog import (
     touched_parts,
 )
 
+#: Runs of the fact table that readers scan at most; beyond that, a batch stores the visible rows as one run.
+MOST_RUNS = 100
+
 OutputBuilder = Callable[[PromisePlan], DataFrame]
 
 
@@ -105,6 +108,8 @@ class StagingStream:
                 self.tables[name].write_version(batch_id, touched, build(plan))
             if self.fact is not None:
                 revise_orders(self.fact, plan.fact_rows, touched, f"{self.folder}#{batch_id}")
+                if len(self.fact.live()) > MOST_RUNS:
+                    compact(self.fact)
         finally:
             plan.release()
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 import collections
 import datetime as dt
 import itertools
+import random
 
 import pytest
 
 from promiselens.operators import reports
-from promiselens.operators.orders import current_lines
+from promiselens.operators.orders import current_lines, restatement_bookings
 from promiselens.plans import jobs
 from promiselens.plans.promise import PromisePlan
 from promiselens.sources import fact_store
@@ -95,3 +96,46 @@ def test_nightly_report_counts_the_stored_table(spark, small_dir, scratch):
     want = {k: (len(v), len({r.order_uid for r in v} - {None}), len({r.container_uid for r in v} - {None})) for k, v in want.items()}
     assert {tuple(r)[:6]: tuple(r)[6:] for r in got.collect()} == want
     assert spark.read.parquet(f"{scratch}-report").count() == len(want)
+
+
+def test_bookings_add_up_to_every_state(spark):
+    rng = random.Random(5)
+    versions, held = [], []
+    for number in range(5):
+        for order in range(6):
+            if number and rng.random() < 0.5:
+                continue
+            held.append((number, "380", order or None, dt.date(2026, 1, 5)))
+            for code in ("A", "B"):
+                if n := rng.randint(0, 2):
+                    versions.append((*held[-1], dt.date(2026, 1, 1), code, n, int(order > 0)))
+    key = "load_no bigint, store string, order_no bigint, order_date date"
+    changes = restatement_bookings(spark.createDataFrame(versions, f"{key}, month date, responsibility string, late_lines bigint, late_orders bigint"),
+                                   spark.createDataFrame(held + held[:3], key)).collect()
+    for state in range(5):
+        latest = {h[2]: h[0] for h in held if h[0] <= state}
+        want, got = collections.Counter(), collections.Counter()
+        for number, _, order, _, _, code, lines, orders in versions:
+            if latest.get(order) == number:
+                want.update({(code, "lines"): lines, (code, "orders"): orders})
+        for r in changes:
+            if r.load_no <= state:
+                for kind, n in (("lines", r.late_lines), ("orders", r.late_orders)):
+                    got[r.responsibility, kind] += n
+        assert {k: n for k, n in got.items() if n} == {k: n for k, n in want.items() if n}
+
+
+def test_ledger_ends_at_the_current_counts_and_keeps_its_bookings(spark, small_dir, scratch):
+    found = jobs.restatement_ledger(spark, small_dir, scratch, AS_OF, WINDOW_MONTHS)
+    rows = sorted(map(tuple, found.collect()), key=str)
+    got = collections.Counter()
+    for _, month, code, lines, _ in rows:
+        got[month, code] += lines
+    inputs, cfg = read_inputs(spark, small_dir), jobs.run_config(spark, AS_OF, WINDOW_MONTHS)
+    lines = current_lines(inputs.lines, read_table(spark, small_dir, "restated_lines"))
+    plan = PromisePlan(inputs.with_lines(lines), cfg, store=scratch + "-plan")
+    late = plan.measured.where("late_kpi > 0").select("promised_date", "responsibility").collect()
+    assert {k: n for k, n in got.items() if n} == collections.Counter((r.promised_date.replace(day=1), r.responsibility) for r in late)
+    # another clock would change every count, but what is booked stays
+    again = jobs.restatement_ledger(spark, small_dir, scratch, dt.datetime(2025, 1, 1), 1)
+    assert sorted(map(tuple, again.collect()), key=str) == rows
