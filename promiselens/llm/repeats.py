@@ -37,6 +37,8 @@ ANCHOR = 32
 #: Occurrences of one anchor that meet in one part, and surroundings that one suffix array holds at least.
 PART = 5_000
 POOL = 4_096
+#: Bytes of text that anchors are chosen from at a time, few enough for a processor's cache.
+SEARCHED_BYTES = 1 << 18
 #: Factor that keeps a place and its anchor's number of parts in one number.
 PARTS = 1 << 31
 
@@ -50,7 +52,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tupl
     if n < width:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     at = np.arange(n)
-    hashes = SpanHash(data)(at, at + ANCHOR)
+    hashes = SpanHash(data).each(ANCHOR)
     least = hashes & _U(0xFFFFFFFF00000000) | at.astype(_U)
     step = 1
     while 2 * step <= width:
@@ -69,7 +71,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tupl
 
 def _find_anchors(docs: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, limit=SEARCHED_BYTES):
             data, offsets = flat(part.column("text"))
             places, hashes = anchors(data, offsets, length)
             owner = np.searchsorted(offsets, places, "right") - 1
@@ -139,7 +141,7 @@ def repeated_runs(doc: np.ndarray, anchor: np.ndarray, first: np.ndarray, texts:
     end = np.arange(total)
     end[begin[owner] + within] = (begin + size)[owner]
     heads = eight_bytes(laid)
-    suffixes = suffix_array(laid, end, heads)
+    suffixes = suffix_array(laid, end, heads, length)
     suffixes = suffixes[end[suffixes] - suffixes >= length]
     place = np.searchsorted(begin, suffixes, "right") - 1
     groups = np.flatnonzero(~common_prefix_reaches(length, suffixes, heads))

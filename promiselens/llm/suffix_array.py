@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from promiselens.llm.texts import SpanHash
+
 _U = np.uint64
 #: Zero bytes that must follow every passage, so that eight bytes can be read at its end.
 PAD = 8
@@ -23,8 +25,8 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
     return k[:len(data)]
 
 
-def suffix_array(data: np.ndarray, end: np.ndarray, heads: np.ndarray) -> np.ndarray:
-    """Places of all suffixes in sorted order.
+def suffix_array(data: np.ndarray, end: np.ndarray, heads: np.ndarray, depth: int) -> np.ndarray:
+    """Places of all suffixes, sorted by at least their first ``depth`` bytes.
 
     ``end`` holds the end of the passage at each place and equals the place
     itself between passages; ``heads`` are the ``eight_bytes`` of ``data``.
@@ -34,7 +36,9 @@ def suffix_array(data: np.ndarray, end: np.ndarray, heads: np.ndarray) -> np.nda
     last = np.flatnonzero(np.append(symbol[1:] != symbol[:-1], True))
     rises = np.append(symbol[last[:-1]] < symbol[last[1:]], False)
     smaller = np.repeat(rises, np.diff(np.append(-1, last))) & (symbol > 0)
-    direct = _sorted(np.flatnonzero(smaller), end, heads)
+    direct = np.flatnonzero(smaller)
+    alike = SpanHash(data)(direct, np.minimum(direct + depth, end[direct]))
+    direct = _sorted(direct, end, heads, alike, depth)
     edges = np.searchsorted(symbol[direct], np.arange(258))
 
     waiting: list[list[np.ndarray]] = [[] for _ in range(257)]
@@ -71,30 +75,36 @@ def suffix_array(data: np.ndarray, end: np.ndarray, heads: np.ndarray) -> np.nda
     return np.concatenate(found) if found else direct
 
 
-def _sorted(places: np.ndarray, end: np.ndarray, heads: np.ndarray) -> np.ndarray:
-    """Sorts suffixes by eight bytes at a time; only those still equal are looked at again."""
-    places = places[np.argsort(heads[places], kind="stable")]
-    key = heads[places]
-    group = np.cumsum(np.append(False, key[1:] != key[:-1])) if len(places) else places
-    open_ = np.arange(len(places))
-    depth = 0
-    while len(open_):
-        tied = np.zeros(len(open_), bool)
-        same = group[1:] == group[:-1]
-        tied[1:] |= same
-        tied[:-1] |= same
-        depth += 8
-        tied &= places[open_] + depth - 8 < end[places[open_]]
-        open_, group = open_[tied], group[tied]
-        if not len(open_):
+def _sorted(places: np.ndarray, end: np.ndarray, heads: np.ndarray, alike: np.ndarray, most: int) -> np.ndarray:
+    """Sorts suffixes by a few bytes at a time, up to ``most``.
+
+    ``alike`` holds a hash of these bytes for each of them; of those with the same
+    one, a single suffix is sorted and the others take their places beside it.
+    """
+    order = np.argsort(alike)
+    places, alike = places[order], alike[order]
+    first = np.flatnonzero(np.append(True, alike[1:] != alike[:-1])[:len(alike)])
+    chosen = places[first]
+    ranked = np.argsort(heads[chosen])
+    key = heads[chosen[ranked]]
+    open_ = np.arange(len(ranked))
+    depth = 8
+    while depth < most:
+        same = key[1:] == key[:-1]
+        if not same.any():
             break
-        at = places[open_]
-        key = heads[np.minimum(at + depth, end[at])]
-        order = np.lexsort((key, group))
-        places[open_] = at[order]
-        key, group = key[order], group[order]
-        group = np.cumsum(np.append(False, (key[1:] != key[:-1]) | (group[1:] != group[:-1])))
-    return places
+        tied = np.append(same, False) | np.append(False, same)
+        open_, key = open_[tied], key[tied]
+        group = np.cumsum(np.append(False, key[1:] != key[:-1]))
+        # the group and the next bytes share one number
+        taken = min(7, (64 - int(group[-1]).bit_length()) // 8)
+        at = chosen[ranked[open_]]
+        key = group.astype(_U) << _U(8 * taken) | heads[np.minimum(at + depth, end[at])] >> _U(64 - 8 * taken)
+        order = np.argsort(key)
+        ranked[open_], key = ranked[open_[order]], key[order]
+        depth += taken
+    sizes = np.diff(np.append(first, len(places)))[ranked]
+    return places[np.arange(len(places)) + np.repeat(first[ranked] - (np.cumsum(sizes) - sizes), sizes)]
 
 
 def common_prefix_reaches(length: int, suffixes: np.ndarray, heads: np.ndarray) -> np.ndarray:

@@ -95,6 +95,10 @@ class SpanHash:
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * _powers[1][starts])
 
+    def each(self, width: int) -> np.ndarray:
+        """Hashes of all ranges of ``width`` bytes, by where they start."""
+        return mix((self.sums[width:] - self.sums[:-width]) * _powers[1][:len(self.sums) - width])
+
 
 def cut(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, end_mark: int) -> np.ndarray:
     """The bytes of the given ranges in one array, each followed by ``end_mark``."""
