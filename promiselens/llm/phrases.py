@@ -79,7 +79,8 @@ def words_of(texts: pa.Array, langs: np.ndarray) -> Words:
     piece = np.append(0, np.cumsum(BREAK[data]))[starts]
     joined = np.zeros(len(starts), bool)
     joined[:-1] = (piece[1:] == piece[:-1]) & (owner[1:] == owner[:-1])
-    return Words(data, starts, ends, owner, mix(SpanHash(data)(starts, ends) + langs[owner]), joined)
+    # the factor tells the word "en" in German from the word "de" in English
+    return Words(data, starts, ends, owner, mix(SpanHash(data)(starts, ends) * _U(3) + langs[owner]), joined)
 
 
 def _language_numbers(langs: pa.Array) -> np.ndarray:

@@ -57,5 +57,11 @@ def test_phrases_match_brute_force(spark, rows, group):
     assert sorted(tuple(r) for r in found.collect()) == expected(rows, 25, 6)
 
 
+def test_words_that_name_languages(spark):
+    rows = [("de en de de", "en"), ("en en de fr", "de"), ("de en und", None)] * 5
+    docs = spark.createDataFrame([(k, t, lang, "x", "y") for k, (t, lang) in enumerate(rows)], SCHEMA).coalesce(1)
+    assert sorted(tuple(r) for r in collocations(docs, top=25, least=3).collect()) == expected(rows, 25, 3)
+
+
 def test_no_documents(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
