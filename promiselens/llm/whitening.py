@@ -116,7 +116,8 @@ def whiten(vectors: DataFrame, components: int = COMPONENTS, *, id_column: str =
     turn = spark.sparkContext.parallelize([((0, 0), Matrices.dense(*onto.shape, onto.ravel("F")))], 1)
     projected = blocks.multiply(BlockMatrix(turn, size, len(strongest)))
     error = np.abs(_covariance(projected, count) - np.eye(len(strongest))).max()
-    whitened = callMLlibFunc("getIndexedRows", projected.toIndexedRowMatrix()._java_matrix_wrapper._java_model)
+    numbered = projected.toIndexedRowMatrix()  # Spark forgets the matrix as soon as Python holds no reference to it
+    whitened = callMLlibFunc("getIndexedRows", numbered._java_matrix_wrapper._java_model)
     found = whitened.select(F.col("index").alias("row"), vector_to_array("vector").alias("whitened"))
     return Whitened(told.join(found, "row").drop("row"), count, (values[strongest] / values.sum()).tolist(), float(error))
 

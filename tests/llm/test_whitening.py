@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import gc
+import time
+
 import numpy as np
 
 from promiselens.llm import whitening
@@ -40,6 +43,19 @@ def test_whitened_rows_match_numpy(spark, monkeypatch):
     assert np.allclose(found.explained, values[:0:-1] / values.sum()) and found.error < 1e-9
 
 
+def test_matrix_is_held_while_its_rows_are_read(spark, monkeypatch):
+    read = whitening.callMLlibFunc
+
+    def after_a_while(*args):
+        gc.collect()
+        time.sleep(1)  # Spark may forget a matrix without references only a little later
+        return read(*args)
+
+    monkeypatch.setattr(whitening, "callMLlibFunc", after_a_while)
+    found = whiten(_vectors(spark, [(k, [float(k), float(k * k % 7)]) for k in range(20)]))
+    assert found.rows.count() == 20
+
+
 def test_vectors_without_variance(spark):
     for rows in ([], [(1, [1.0, 2.0])], [(1, [1.0, 2.0]), (2, [1.0, 2.0])], [(1, None)], [(1, [])]):
         found = whiten(_vectors(spark, rows))
