@@ -8,6 +8,8 @@ attribution is one projection inside generated code.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -106,73 +108,50 @@ def warehouse_delay_signals(lines: DataFrame, cfg: PromiseConfig) -> DataFrame:
 
 # ---------------------------------------------------------------- attaching causes
 
-def row_key_causes(po_rows: DataFrame, flags: DataFrame) -> DataFrame:
-    """Per non-null row key: the sets of (lag, code) pairs and of each collateral flag value.
+def row_key_flags(flags: DataFrame) -> DataFrame:
+    """Each pair of collateral flags of every row key, as ``f_`` columns; one row per key unless its lines disagree.
 
-    One aggregation over both inputs replaces three separate joins.  The sets
-    are small by construction (a flag set holds at most 0 and 1; a lag set one
-    pair per distinct lag), so the grouped rows stay bounded even for a
-    dominant key.
+    A flag is 0 or 1, so its smallest and largest value are all it has.
     """
-    keep = None
-    for k in ROW_KEY:
-        c = F.col(k).isNotNull()
-        keep = c if keep is None else keep & c
-    null_long = F.lit(None).cast("bigint")
-    p = po_rows.where(keep).select(
-        *ROW_KEY,
-        F.struct(F.col("reservation_lag").alias("lag"), F.col("po_delay_cause").alias("code")).alias("_p"),
-        null_long.alias("_s"), null_long.alias("_i"),
-    )
-    f = flags.where(keep).select(
-        *ROW_KEY,
-        F.lit(None).cast("struct<lag:bigint,code:bigint>").alias("_p"),
-        F.col("collateral_stockout").alias("_s"), F.col("collateral_it").alias("_i"),
-    )
-    return p.unionByName(f).groupBy(*ROW_KEY).agg(
-        F.collect_set("_p").alias("_p_set"),
-        F.collect_set("_s").alias("_s_set"),
-        F.collect_set("_i").alias("_i_set"),
-    )
+    names = ["collateral_stockout", "collateral_it"]
+    found = flags.groupBy(*[F.col(k).alias(f"f_{k}") for k in ROW_KEY]).agg(
+        *[F.array(F.min(n), F.max(n)).alias(n) for n in names])
+    for n in names:
+        found = found.withColumn(n, F.explode(F.array_distinct(n)))
+    return found
+
+
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """The row key and the whole ``line`` of each staged line without exact copies, dealt to tasks and sorted by row key.
+
+    Taking the first of equal lines makes Spark group by sorting, which the joins
+    on the row key need anyway, and not in a hash table that would hold a task's
+    lines once more.  As one value, a line is passed on without touching its columns.
+    """
+    whole = lines.select(*ROW_KEY, F.struct(*LINE_COLUMNS).alias("line")).repartition(*ROW_KEY)
+    return whole.groupBy(*ROW_KEY, F.col("line").alias("copies")).agg(F.first("line").alias("line")).select(*ROW_KEY, "line")
 
 
 def attach_causes(lines: DataFrame, po_rows: DataFrame, flags: DataFrame) -> DataFrame:
     """Every staged line with its reservation lag, delay code and collateral flags.
 
-    ``po_rows`` holds (row key, lag, code) and ``flags`` (row key, both
+    ``po_rows`` holds distinct (row key, lag, code) and ``flags`` (row key, both
     collateral flags) per line.  All match on the row key with plain
     equality, so a null container id gets nulls rather than 0.  A row key
     with several values gives one row per combination, and exact copies
     collapse.
 
-    Copies are removed from the staged lines before the join: the cause sets
-    per row key hold distinct values, so each distinct line expands into
-    distinct rows and no distinct is needed after the join.  The join then
-    has no consumer that needs its row-key partitioning, which leaves
-    adaptive execution free to split the partition of a dominant row key.
+    Whole lines are shuffled once: copies are removed where the row key takes
+    them, and both joins find them there.  A row key is one article in one parcel
+    of an order, so even a very large order is spread over many tasks.
     """
-    causes = row_key_causes(po_rows, flags)
-    c = causes.select(*[F.col(k).alias(f"c_{k}") for k in ROW_KEY], "_p_set", "_s_set", "_i_set")
-    base = lines.select(*LINE_COLUMNS).distinct()
-    # The cause sets hold no null key part, so null-safe equality matches
-    # exactly what plain equality would; it also gives the aggregated side
-    # its own shuffle, which adaptive execution needs to split a hot key.
-    cond = None
-    for k in ROW_KEY:
-        e = base[k].eqNullSafe(c[f"c_{k}"])
-        cond = e if cond is None else cond & e
-    joined = base.join(c, cond, "left")
-    exploded = (
-        joined.withColumn("_p", F.explode_outer("_p_set"))
-        .withColumn("collateral_stockout", F.explode_outer("_s_set"))
-        .withColumn("collateral_it", F.explode_outer("_i_set"))
-    )
-    return exploded.select(
-        *LINE_COLUMNS,
-        F.col("order_line_count").alias("lines_in_order"),
-        F.col("_p.lag").alias("reservation_lag"),
-        F.col("_p.code").alias("po_delay_cause"),
-        "collateral_stockout", "collateral_it",
+    base = distinct_lines(lines)
+    lags = po_rows.select(*[F.col(k).alias(f"p_{k}") for k in ROW_KEY], "reservation_lag", "po_delay_cause")
+    same = lambda prefix: reduce(Column.__and__, [F.col(k) == F.col(f"{prefix}{k}") for k in ROW_KEY])
+    return base.join(lags, same("p_"), "left").join(row_key_flags(flags), same("f_"), "left").select(
+        "line.*",
+        F.col("line.order_line_count").alias("lines_in_order"),
+        "reservation_lag", "po_delay_cause", "collateral_stockout", "collateral_it",
     )
 
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import types as T
 
+from promiselens.config import PromiseConfig
 from promiselens.plans import jobs
 from promiselens.plans.promise import PromisePlan
 from promiselens.sources.tables import SchemaMismatch, check_schema, read_inputs
@@ -57,6 +59,20 @@ def test_reports_shuffle_no_stored_fact_rows(spark, small_dir):
     assert sorted(map(str, found.collect())) == sorted(map(str, jobs.carrier_lateness(spark, small_dir, table=target).collect()))
 
 
+def test_whole_lines_are_shuffled_once_to_be_labelled(spark, small_dir):
+    broadcasts = {k: spark.conf.get(k, None) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")}
+    for k in broadcasts:
+        spark.conf.set(k, "-1")
+    try:
+        labelled = PromisePlan(read_inputs(spark, small_dir), PromiseConfig(AS_OF, WINDOW_MONTHS)).labelled
+        text = spark._jvm.PythonSQLUtils.explainString(labelled._jdf.queryExecution(), "formatted")
+    finally:
+        for k, v in broadcasts.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    shuffled = re.findall(r"\) Exchange\nInput \[(\d+)\]: (.*)", text)
+    assert sum(int(n) > 50 or " line#" in columns for n, columns in shuffled) == 1
+
+
 def test_stored_plan_reads_back_intermediates(spark, small_dir):
     plan = jobs.plan_for(spark, small_dir, AS_OF, WINDOW_MONTHS)
     assert plan.run_folder is not None
