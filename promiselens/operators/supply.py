@@ -51,7 +51,7 @@ def line_enrichment(lines: DataFrame, reservations: DataFrame, cadence: DataFram
         F.col("line_no").alias("r_line_no"),
         F.col("article").alias("r_article"),
         "reserved_at", "reservation_id",
-    )
+    ).hint("merge")  # a stored table is many times larger in a broadcast than its files, and can't spill there
     cad = cadence.select(
         F.col("store_no").alias("k_store_no"),
         F.col("supplier").alias("k_supplier"),

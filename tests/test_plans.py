@@ -73,6 +73,13 @@ def test_whole_lines_are_shuffled_once_to_be_labelled(spark, small_dir):
     assert sum(int(n) > 50 or " line#" in columns for n, columns in shuffled) == 1
 
 
+def test_stored_reservations_are_not_held_whole_in_memory(spark, small_dir, lazy_plan, scratch):
+    lazy_plan.first_reservation.write.parquet(f"{scratch}/reservations")
+    first = spark.read.parquet(f"{scratch}/reservations")
+    text = _plan_text(PromisePlan(lazy_plan.inputs, lazy_plan.cfg, first).enriched)
+    assert text.count("SortMergeJoin") == 1
+
+
 def test_stored_plan_reads_back_intermediates(spark, small_dir):
     plan = jobs.plan_for(spark, small_dir, AS_OF, WINDOW_MONTHS)
     assert plan.run_folder is not None
