@@ -8,6 +8,7 @@ attribution is one projection inside generated code.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -108,50 +109,58 @@ def warehouse_delay_signals(lines: DataFrame, cfg: PromiseConfig) -> DataFrame:
 
 # ---------------------------------------------------------------- attaching causes
 
-def row_key_flags(flags: DataFrame) -> DataFrame:
-    """Each pair of collateral flags of every row key, as ``f_`` columns; one row per key unless its lines disagree.
+def has_row_key() -> Column:
+    """Whether no part of the row key is null, as a line needs to have causes attached."""
+    return reduce(Column.__and__, [F.col(k).isNotNull() for k in ROW_KEY])
 
-    A flag is 0 or 1, so its smallest and largest value are all it has.
+
+def row_key_flags(flags: DataFrame, of_order: Sequence[str] = ()) -> DataFrame:
+    """Each pair of collateral flags of every row key ``f_key``; one row per key unless its lines disagree.
+
+    A flag is 0 or 1, so its smallest and largest value are all it has.  A row key
+    with a null part has null flags, but keeps the columns ``of_order``.
     """
     names = ["collateral_stockout", "collateral_it"]
-    found = flags.groupBy(*[F.col(k).alias(f"f_{k}") for k in ROW_KEY]).agg(
-        *[F.array(F.min(n), F.max(n)).alias(n) for n in names])
+    known = {n: F.when(has_row_key(), F.col(n)) for n in names}
+    found = flags.groupBy(F.struct(*ROW_KEY).alias("f_key")).agg(
+        *[F.array(F.min(c), F.max(c)).alias(n) for n, c in known.items()], *[F.max(c).alias(c) for c in of_order])
     for n in names:
         found = found.withColumn(n, F.explode(F.array_distinct(n)))
     return found
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """The row key and the whole ``line`` of each staged line without exact copies, dealt to tasks and sorted by row key.
+    """The row ``key`` and the whole ``line`` of each staged line without exact copies, dealt to tasks and sorted by row key.
 
     Taking the first of equal lines makes Spark group by sorting, which the joins
     on the row key need anyway, and not in a hash table that would hold a task's
     lines once more.  As one value, a line is passed on without touching its columns.
     """
-    whole = lines.select(*ROW_KEY, F.struct(*LINE_COLUMNS).alias("line")).repartition(*ROW_KEY)
-    return whole.groupBy(*ROW_KEY, F.col("line").alias("copies")).agg(F.first("line").alias("line")).select(*ROW_KEY, "line")
+    whole = lines.select(F.struct(*ROW_KEY).alias("key"), F.struct(*LINE_COLUMNS).alias("line")).repartition("key")
+    return whole.groupBy("key", F.col("line").alias("copies")).agg(F.first("line").alias("line")).select("key", "line")
 
 
-def attach_causes(lines: DataFrame, po_rows: DataFrame, flags: DataFrame) -> DataFrame:
+def attach_causes(lines: DataFrame, po_rows: DataFrame, flags: DataFrame, of_order: Sequence[str] = ()) -> DataFrame:
     """Every staged line with its reservation lag, delay code and collateral flags.
 
     ``po_rows`` holds distinct (row key, lag, code) and ``flags`` (row key, both
-    collateral flags) per line.  All match on the row key with plain
-    equality, so a null container id gets nulls rather than 0.  A row key
-    with several values gives one row per combination, and exact copies
-    collapse.
+    collateral flags) per line.  A row key with a null part, such as a null
+    container id, gets nulls rather than 0.  A row key with several values gives
+    one row per combination, and exact copies collapse.  ``of_order`` names further
+    columns of ``flags``, equal for all lines of an order; every line gets them.
 
     Whole lines are shuffled once: copies are removed where the row key takes
     them, and both joins find them there.  A row key is one article in one parcel
-    of an order, so even a very large order is spread over many tasks.
+    of an order, so even a very large order is spread over many tasks.  As one
+    value, keys with null parts are equal too.
     """
     base = distinct_lines(lines)
-    lags = po_rows.select(*[F.col(k).alias(f"p_{k}") for k in ROW_KEY], "reservation_lag", "po_delay_cause")
-    same = lambda prefix: reduce(Column.__and__, [F.col(k) == F.col(f"{prefix}{k}") for k in ROW_KEY])
-    return base.join(lags, same("p_"), "left").join(row_key_flags(flags), same("f_"), "left").select(
+    lags = po_rows.where(has_row_key()).select(F.struct(*ROW_KEY).alias("p_key"), "reservation_lag", "po_delay_cause")
+    found = row_key_flags(flags, of_order)
+    return base.join(lags, F.col("key") == F.col("p_key"), "left").join(found, F.col("key") == F.col("f_key"), "left").select(
         "line.*",
         F.col("line.order_line_count").alias("lines_in_order"),
-        "reservation_lag", "po_delay_cause", "collateral_stockout", "collateral_it",
+        "reservation_lag", "po_delay_cause", "collateral_stockout", "collateral_it", *of_order,
     )
 
 

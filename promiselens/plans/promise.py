@@ -21,11 +21,12 @@ import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from promiselens.config import PromiseConfig
 from promiselens.operators import attribution, calendar, collateral, orders, reservations, supply
 from promiselens.sources.files import delete_folder
-from promiselens.sources.schemas import FACT_COLUMNS, FACT_VIEW_COLUMNS, LINE_ID
+from promiselens.sources.schemas import FACT_COLUMNS, FACT_VIEW_COLUMNS, LINE_ID, ORDER_KEY
 from promiselens.sources.tables import Inputs
 
 ENRICH_COLUMNS = ["store", "order_no", "order_date", "line_no", "article", "supplier",
@@ -140,6 +141,30 @@ class PromisePlan:
         """Full fact rows: the 57 staged columns then the 14 derived ones."""
         return self.tagged.withColumns(orders.kpi_columns()).select(*FACT_COLUMNS)
 
+    @cached_property
+    def loaded_rows(self) -> DataFrame:
+        """The same rows as ``fact_rows``, for a load that takes all their columns once.
+
+        Late orders are found before whole lines are put together, and reach them
+        with the collateral flags.  So whole lines are shuffled once and stored only
+        by the load.
+        """
+        flags = self._stored("flags", self.flags)
+        windowed = orders.rolling_window(self.inputs.lines, self.cfg)
+        # Only lines marked as the customer's choice can be blamed on it, so the others need no causes here.
+        marked = F.coalesce(F.col("customer_choice") == 1, F.lit(False))
+        columns = [*ORDER_KEY, "late", "cancelled"]
+        code = attribution.responsibility_column(self.cfg).alias("responsibility")
+        choices = attribution.attach_causes(windowed.where(marked), self.po_rows, flags).select(*columns, code)
+        others = windowed.where(~marked).select(*columns, F.lit(None).cast("string").alias("responsibility"))
+        late = orders.late_orders(choices.unionByName(others))
+        tagged = orders.tag_late_orders(flags, late).withColumn("late_order", F.col("late_order_uid").isNotNull())
+        lines = attribution.attach_causes(windowed, self.po_rows, tagged, ["late_order"])
+        uid = orders.order_uid()
+        return lines.withColumn("responsibility", code).withColumns({
+            **orders.kpi_columns(), "order_uid": uid, "late_order_uid": F.when(F.col("late_order"), uid),
+        }).select(*FACT_COLUMNS)
+
     @cached_property
     def fact(self) -> DataFrame:
         """The fact rows in their returned columns."""

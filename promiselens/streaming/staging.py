@@ -107,7 +107,7 @@ class StagingStream:
             for name, build in self.outputs.items():
                 self.tables[name].write_version(batch_id, touched, build(plan))
             if self.fact is not None:
-                revise_orders(self.fact, plan.fact_rows, touched, f"{self.folder}#{batch_id}")
+                revise_orders(self.fact, plan.loaded_rows, touched, f"{self.folder}#{batch_id}")
                 if len(self.fact.live()) > MOST_RUNS:
                     compact(self.fact)
         finally:

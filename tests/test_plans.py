@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from promiselens.config import PromiseConfig
@@ -73,6 +75,23 @@ def test_whole_lines_are_shuffled_once_to_be_labelled(spark, small_dir):
     assert sum(int(n) > 50 or " line#" in columns for n, columns in shuffled) == 1
 
 
+def test_a_load_shuffles_whole_lines_once(spark, small_dir, scratch):
+    inputs = read_inputs(spark, small_dir)
+    # Made-up parcels: some lines lose their container, article or order number.
+    lines = inputs.lines.withColumns({c: F.when(F.pmod(F.xxhash64("order_no", "line_no"), F.lit(n)) != 0, F.col(c))
+                                      for c, n in (("container_uid", 3), ("article", 5), ("order_no", 7))})
+    plan = PromisePlan(inputs.with_lines(lines), PromiseConfig(AS_OF, WINDOW_MONTHS), store=scratch)
+    rows = plan.loaded_rows
+    text = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[(\d+)\]: (.*)", text)
+    assert rows.columns == plan.fact_rows.columns
+    assert Counter(map(tuple, rows.collect())) == Counter(map(tuple, plan.fact_rows.collect()))
+    assert rows.where("late_order_uid is not null and container_uid is null").count() > 0
+    # One shuffle for all lines, one for the few that customers may have delayed.
+    assert sum(int(n) > 50 or " line#" in columns for n, columns in shuffled) <= 2
+    assert not any("/labelled/" in f for f in rows.inputFiles())
+
+
 def test_stored_reservations_are_not_held_whole_in_memory(spark, small_dir, lazy_plan, scratch):
     lazy_plan.first_reservation.write.parquet(f"{scratch}/reservations")
     first = spark.read.parquet(f"{scratch}/reservations")
