@@ -37,8 +37,8 @@ FLAG_COLUMNS = ["store", "order_no", "order_date", "article", "container_no", "c
 class PromisePlan:
     """Every step of one promise-fact run over fixed inputs and settings.
 
-    With a ``store`` folder, the two results read by several later steps
-    (the per-line delay codes and the lines to be tagged) are written once as
+    With a ``store`` folder, the results read by several later steps (the per-line
+    delay codes, a load's collateral flags, a report's labelled lines) are written once as
     Parquet, to a new folder of this run below it, and read back.  This cuts
     their lineage: later steps and retries after a lost executor start from
     the stored table instead of recomputing the snapshot joins and sibling
